@@ -26,7 +26,10 @@ FROM p
 WHERE j IS NOT NULL AND json_type(j, '$.amount') IS NOT NULL AND json_type(j, '$.time') IS NOT NULL"""
 
 TRANSACTIONS_REJECTED_SQL = _PARSED + """
-SELECT seq, ts, key, value FROM p
+SELECT seq, ts, key, value,
+       CASE WHEN j IS NULL THEN 'not a JSON object'
+            WHEN json_type(j, '$.amount') IS NULL THEN 'no amount field' ELSE 'no time field' END AS reason
+FROM p
 WHERE j IS NULL OR json_type(j, '$.amount') IS NULL OR json_type(j, '$.time') IS NULL"""
 
 ACCOUNT_BALANCES_SQL = "WITH t AS (" + TRANSACTIONS_DECODED_SQL + """)
@@ -46,3 +49,6 @@ JSON_FIELD_OR_DEFAULT_SQL = """
 SELECT DISTINCT seq, coalesce(value::JSON ->> '$.name', '') AS name
 FROM account_transactions
 WHERE value IS NOT NULL AND json_valid(value) AND json_type(value::JSON) = 'OBJECT'"""
+
+# Published records read back: every log position once, copied unchanged.
+TRANSACTION_PUBLISH_SQL = "SELECT DISTINCT seq, ts, key, value FROM account_transactions"

@@ -12,7 +12,8 @@ WHERE value IS NOT NULL AND contains(value, ',') AND length(value) > 3
 _U = "WITH u AS (" + COLOUR_UPDATES_SQL + ")\n"
 
 COLOUR_LINES_REJECTED_SQL = r"""
-SELECT seq, ts, value FROM colour_lines
+SELECT seq, ts, value, CASE WHEN value IS NULL THEN 'null line' ELSE 'no colour field' END AS reason
+FROM colour_lines
 WHERE value IS NULL
    OR (contains(value, ',') AND length(value) > 3 AND regexp_full_match(value, '[^,]*,,*'))
 """

@@ -35,8 +35,21 @@ _V = "WITH v AS (" + VALID_RATING_ACTIONS_SQL + ")\n"
 
 RATING_ACTIONS_DECODED_SQL = _V + "SELECT seq, ts, user_id, book_id, rating, rating_int FROM v"
 
-RATING_ACTIONS_REJECTED_SQL = _V + """
-SELECT r.seq, r.ts, r.value FROM rating_actions r ANTI JOIN v USING (seq)"""
+RATING_ACTIONS_REJECTED_SQL = _V + r"""
+, r AS (
+  SELECT a.seq, a.ts, a.value,
+         CASE WHEN a.value IS NOT NULL AND json_valid(a.value) THEN a.value::JSON END AS j
+  FROM rating_actions a ANTI JOIN v USING (seq)
+)
+SELECT seq, ts, value,
+       CASE WHEN value IS NULL THEN 'null value'
+            WHEN j IS NULL OR json_type(j) <> 'OBJECT' THEN 'not a JSON object'
+            WHEN coalesce(json_type(j, '$.user_id') NOT IN ('VARCHAR', 'BIGINT', 'UBIGINT', 'DOUBLE', 'HUGEINT'), true)
+              THEN 'user_id missing or not a string or number'
+            WHEN coalesce(json_type(j, '$.book_id') NOT IN ('VARCHAR', 'BIGINT', 'UBIGINT', 'DOUBLE', 'HUGEINT'), true)
+              THEN 'book_id missing or not a string or number'
+            ELSE 'rating not a number' END AS reason
+FROM r"""
 
 USER_RATINGS_SQL = _V + """
 SELECT seq, user_id || '-' || book_id AS key, user_id, book_id, rating,

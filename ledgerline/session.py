@@ -32,14 +32,17 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     Stored tables, stream checkpoints and lineage cuts all live below it, so
-    they survive the loss of any executor.  Raises when the setting is absent:
-    a machine-local fallback would not be visible to the whole cluster.
+    they survive the loss of any executor.  When the setting is absent, a
+    folder below the session's warehouse directory (the cluster's shared table
+    storage) is used and recorded as the setting.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
+        warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+        root = f"{warehouse}/_ledgerline_checkpoints"
+        spark.conf.set("spark.checkpoint.dir", root)
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
 
