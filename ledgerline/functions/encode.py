@@ -12,6 +12,5 @@ def long_to_bytes(n: Column) -> Column:
 
 
 def bytes_to_long(b: Column) -> Column:
-    """Inverse of ``long_to_bytes``."""
-    u = F.conv(F.hex(b), 16, 10).cast("decimal(20,0)")
-    return F.when(u >= F.lit(2 ** 63), u - F.lit(2 ** 64)).otherwise(u).cast("bigint")
+    """Inverse of ``long_to_bytes`` (a negative target base reads the value as signed)."""
+    return F.conv(F.hex(b), 16, -10).cast("bigint")
