@@ -105,51 +105,79 @@ def in_range(df: DataFrame, bounds: tuple[int, int], order_col: str = "seq") ->
     return df.filter(F.col(order_col).between(bounds[0], bounds[1]))
 
 
-class Publisher:
-    """Bulk publishing of a log in numbered batches, each record once.
+class BatchLog:
+    """Numbered batches of rows, each replaceable by a retry.
 
-    Within a batch, copies of a position are written once; across batches, a
-    position published by a lower-numbered batch is not written again.  A
-    retried batch is written to a new attempt folder and replaces the earlier
-    attempt when committed.
+    ``write(n, rows)`` puts the rows in a fresh attempt folder and commits it
+    with a ledger row; ``read()`` returns the latest committed attempt of every
+    batch, with its number in ``batch_id``.  A streaming sink built on it is
+    exactly-once: a micro-batch re-run after a failure replaces its own output.
     """
 
-    def __init__(self, spark: SparkSession, root: str, schema: str, key: str = "seq"):
+    def __init__(self, spark: SparkSession, root: str, schema: str | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
         self.schema = schema
-        self.key = key
 
     def _ledger(self) -> list:
-        df = _read_or_none(self.spark, f"{self.root}/_ledger", "batch INT, commit_no BIGINT, path STRING")
+        df = _read_or_none(self.spark, f"{self.root}/_ledger", "batch BIGINT, commit_no BIGINT, path STRING")
         return [] if df is None else df.collect()
 
-    def _committed(self) -> dict[int, str]:
+    def committed(self) -> dict[int, str]:
         latest: dict[int, tuple[int, str]] = {}
         for r in self._ledger():
             if r["batch"] not in latest or r["commit_no"] > latest[r["batch"]][0]:
                 latest[r["batch"]] = (r["commit_no"], r["path"])
         return {b: p for b, (_, p) in latest.items()}
 
+    def read(self, below: int | None = None) -> DataFrame:
+        """Rows of the committed batches (numbered below ``below``), with ``batch_id``."""
+        reader = self.spark.read.schema(self.schema) if self.schema else self.spark.read
+        parts = [reader.parquet(p).withColumn("batch_id", F.lit(b).cast("bigint"))
+                 for b, p in sorted(self.committed().items()) if below is None or b < below]
+        if not parts:
+            if self.schema is None:
+                raise ValueError(f"no committed batch below {self.root} and no schema to describe it")
+            return self.spark.createDataFrame([], self.schema + ", batch_id BIGINT")
+        out = parts[0]
+        for part in parts[1:]:
+            out = out.unionByName(part)
+        return out
+
+    def write(self, batch: int, rows: DataFrame) -> str:
+        """Write batch number ``batch`` to a fresh attempt folder and commit it."""
+        path = f"{self.root}/batch={batch:09d}/attempt={uuid.uuid4().hex[:12]}"
+        rows.write.mode("errorifexists").parquet(path)
+        commit_no = max((r["commit_no"] for r in self._ledger()), default=0) + 1
+        (self.spark.createDataFrame([(batch, commit_no, path)], "batch BIGINT, commit_no BIGINT, path STRING")
+         .coalesce(1).write.mode("append").parquet(f"{self.root}/_ledger"))
+        return path
+
+
+class Publisher(BatchLog):
+    """Bulk publishing of a log in numbered batches, each record once.
+
+    Within a batch, copies of a position are written once; across batches, a
+    position published by a lower-numbered batch is not written again.  A
+    retried batch is written to a new attempt folder and replaces the earlier
+    attempt when committed.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, schema: str, key: str = "seq"):
+        super().__init__(spark, root, schema)
+        self.key = key
+
     def published(self, below: int | None = None) -> DataFrame:
         """Published records of the committed batches (those numbered below ``below``)."""
-        paths = [p for b, p in sorted(self._committed().items()) if below is None or b < below]
-        if not paths:
-            return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(*paths)
+        return self.read(below).drop("batch_id")
 
     def publish(self, batch: int, records: DataFrame) -> str:
         """Write batch number ``batch`` and commit it; returns its attempt folder."""
         fresh = records.dropDuplicates([self.key])
-        earlier = self.published(below=batch)
         bounds = fresh.agg(F.min(self.key), F.max(self.key)).first()
         if bounds[0] is not None:
             # Only earlier positions that can collide are read (pushed down to the scan).
-            earlier = earlier.filter(F.col(self.key).between(bounds[0], bounds[1])).select(self.key)
+            earlier = (self.published(below=batch)
+                       .filter(F.col(self.key).between(bounds[0], bounds[1])).select(self.key))
             fresh = fresh.join(earlier, self.key, "left_anti")
-        path = f"{self.root}/batch={batch:06d}/attempt={uuid.uuid4().hex[:12]}"
-        fresh.write.mode("errorifexists").parquet(path)
-        commit_no = max((r["commit_no"] for r in self._ledger()), default=0) + 1
-        (self.spark.createDataFrame([(batch, commit_no, path)], "batch INT, commit_no BIGINT, path STRING")
-         .coalesce(1).write.mode("append").parquet(f"{self.root}/_ledger"))
-        return path
+        return self.write(batch, fresh)

@@ -1,0 +1,81 @@
+"""Keyed state for retraction on a stream.
+
+``latest_value_deltas`` keeps, per key, the last applied ``seq`` and value
+and turns each newer record into signed deltas: the value it replaces with
+sign -1, then its own value with sign +1 unless it is a delete.  Records at
+or below the stored ``seq`` are ignored, so a replayed micro-batch emits
+nothing twice.  Every record emits its deltas, not only a batch's last, so
+results do not depend on how records are cut into micro-batches.
+"""
+
+from __future__ import annotations
+
+import sys
+from collections.abc import Callable, Iterator
+
+import pandas as pd
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame
+from pyspark.sql.streaming.state import GroupStateTimeout
+
+# The state function runs in Python workers; ship its code with the task.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+def _delta_function(keys: list[str], values: list[str], present: str, order_col: str) -> Callable:
+    def step(key: tuple, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+        rows = pd.concat(list(batches), ignore_index=True).sort_values(order_col, kind="stable")
+        if state.exists:
+            last_seq, *current = state.get
+        else:
+            last_seq, current = None, [None] * len(values)
+        if last_seq is not None:
+            rows = rows[rows[order_col] > last_seq]
+        if rows.empty:
+            yield pd.DataFrame(columns=[order_col, "sign", *keys, *values])
+            return
+        rows = rows.reset_index(drop=True)
+        vals = rows[values].astype(object).where(rows[values].notna(), None)
+        live = vals[present].notna()
+        # The key's value after each record: the record's own, or nothing after a delete.
+        after = vals.copy()
+        after.loc[~live, :] = None
+        before = after.shift(1).astype(object)
+        before.iloc[0] = current
+        before = before.where(before.notna(), None)
+        seqs = rows[order_col].to_numpy()
+        had = before[present].notna().to_numpy()
+        now = live.to_numpy()
+        # Positional selection only: an empty frame must stay empty.
+        minus = before.loc[had].reset_index(drop=True)
+        minus.insert(0, "sign", -1)
+        minus.insert(0, order_col, seqs[had])
+        plus = vals.loc[now].reset_index(drop=True)
+        plus.insert(0, "sign", 1)
+        plus.insert(0, order_col, seqs[now])
+        out = pd.concat([minus, plus], ignore_index=True).sort_values([order_col, "sign"], kind="stable")
+        for i, k in enumerate(keys):
+            out[k] = key[i]
+        last = after.iloc[-1].tolist()
+        state.update((int(rows[order_col].iloc[-1]), *[None if pd.isna(v) else v for v in last]))
+        yield out[[order_col, "sign", *keys, *values]].reset_index(drop=True)
+    return step
+
+
+def latest_value_deltas(stream: DataFrame, keys: list[str], values: dict[str, str], present: str,
+                        order_col: str = "seq") -> DataFrame:
+    """Append-only stream of signed deltas from a changelog stream.
+
+    ``values`` maps each carried column to its Spark SQL type; a record whose
+    ``present`` column is NULL deletes its key.  Output columns:
+    ``order_col, sign, *keys, *values``.
+    """
+    names = list(values)
+    key_types = {f.name: f.dataType.simpleString() for f in stream.schema.fields if f.name in keys}
+    out_schema = ", ".join([f"{order_col} BIGINT", "sign INT"] + [f"{k} {key_types[k]}" for k in keys]
+                           + [f"{n} {t}" for n, t in values.items()])
+    state_schema = ", ".join([f"last_{order_col} BIGINT"] + [f"{n} {t}" for n, t in values.items()])
+    selected = stream.select(order_col, *keys, *names)
+    return selected.groupBy(*keys).applyInPandasWithState(
+        _delta_function(keys, names, present, order_col), out_schema, state_schema, "append",
+        GroupStateTimeout.NoTimeout)
