@@ -2,6 +2,7 @@
 
 from ledgerline.functions.encode import bytes_to_long, long_to_bytes
 from ledgerline.functions.json import (
+    expand_decoded,
     is_decimal_text,
     is_object,
     is_text_or_number,
@@ -18,7 +19,7 @@ from ledgerline.functions.text import contains_and_longer, delimited_field, lowe
 from ledgerline.functions.timefmt import epoch_millis, from_epoch_millis, utc_clock, window_label
 
 __all__ = [
-    "bytes_to_long", "contains_and_longer", "delimited_field", "epoch_millis", "from_epoch_millis",
+    "bytes_to_long", "contains_and_longer", "expand_decoded", "delimited_field", "epoch_millis", "from_epoch_millis",
     "is_decimal_text", "is_object", "is_text_or_number", "json_kind", "json_string", "lenient_long",
     "long_to_bytes", "lower_text", "number_text", "parse_object", "safe_divide", "split_on_space",
     "text_or_default", "to_json_object", "truncate_to_long", "utc_clock", "window_label",

@@ -11,7 +11,7 @@ and arrays as compact JSON.  Declaring it as VARIANT keeps its JSON type.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 CORRUPT = "_corrupt"
@@ -39,6 +39,16 @@ def parse_object(value: Column | str, fields: str) -> Column:
                        f"{fields}, {CORRUPT} STRING", STRICT_JSON)
 
 
+def expand_decoded(df: DataFrame, keep: list[str], fields: list[Column]) -> DataFrame:
+    """Project ``keep`` plus the decoded ``fields``, expanded through a generator.
+
+    Filters on decoded fields (validity, say) then stay above the one parse:
+    pushed below a projection, the optimizer would copy the parse into every
+    reference of the filter and run it in the scan stage.
+    """
+    return df.select(*keep, F.inline(F.array(F.struct(*fields))))
+
+
 def is_object(parsed: Column) -> Column:
     """True where ``parse_object`` found a well-formed JSON object."""
     return parsed.isNotNull() & parsed[CORRUPT].isNull()

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.functions.json import is_object, lenient_long, parse_object, text_or_default
+from ledgerline.functions.json import expand_decoded, is_object, lenient_long, parse_object, text_or_default
 from ledgerline.operators.keyed_scan import SeqBlocks, running_totals
 from ledgerline.operators.records import stream_fold
 from ledgerline.sources.logs import read_log
@@ -35,8 +35,8 @@ def decode_transactions(log: DataFrame) -> DataFrame:
     reason = (F.when(~is_object(F.col("_p")), F.lit("not a JSON object"))
               .when(amount.isNull(), F.lit("no amount field"))
               .when(time.isNull(), F.lit("no time field")))
-    return parsed.select("seq", "ts", "key", "value", lenient_long(amount).alias("amount"),
-                         lenient_long(time).alias("time"), reason.alias("reason"))
+    return expand_decoded(parsed, ["seq", "ts", "key", "value"], [
+        lenient_long(amount).alias("amount"), lenient_long(time).alias("time"), reason.alias("reason")])
 
 
 def once_per_seq(df: DataFrame) -> DataFrame:
@@ -88,8 +88,9 @@ def field_or_default(log: DataFrame, field: str = "name", default: str = "") ->
     """A top-level field's text per log position, ``default`` when absent or null;
     records that are not JSON objects give no row."""
     parsed = log.select("seq", parse_object(F.col("value"), f"`{field}` STRING").alias("_p"))
-    rows = parsed.filter(is_object(F.col("_p")))
-    return once_per_seq(rows.select("seq", text_or_default(F.col(f"_p.{field}"), default).alias(field)))
+    decoded = expand_decoded(parsed, ["seq"], [
+        text_or_default(F.col(f"_p.{field}"), default).alias(field), is_object(F.col("_p")).alias("_ok")])
+    return once_per_seq(decoded.filter(F.col("_ok")).select("seq", field))
 
 
 def _log(spark: SparkSession, base_dir: str) -> DataFrame:

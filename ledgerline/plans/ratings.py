@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerline.functions.json import (
+    expand_decoded,
     is_decimal_text,
     is_object,
     is_text_or_number,
@@ -61,9 +62,9 @@ def decode_actions(actions: DataFrame) -> DataFrame:
               .when(~is_text_or_number(value, "user_id", uid), F.lit("user_id missing or not a string or number"))
               .when(~is_text_or_number(value, "book_id", bid), F.lit("book_id missing or not a string or number"))
               .when(rating.isNotNull() & ~is_decimal_text(rating), F.lit("rating not a number")))
-    return parsed.select("seq", "ts", "value", uid.alias("user_id"), bid.alias("book_id"),
-                         rating.alias("rating"), truncate_to_long(rating).alias("rating_int"),
-                         reason.alias("reason"))
+    return expand_decoded(parsed, ["seq", "ts", "value"], [
+        uid.alias("user_id"), bid.alias("book_id"), rating.alias("rating"),
+        truncate_to_long(rating).alias("rating_int"), reason.alias("reason")])
 
 
 def valid_actions(actions: DataFrame) -> DataFrame:
@@ -84,7 +85,8 @@ def counted_book_actions(actions: DataFrame) -> DataFrame:
     parsed = actions.select("seq", "value", parse_object(value, "book_id STRING").alias("_p"))
     bid = F.col("_p.book_id")
     ok = value.isNotNull() & is_object(F.col("_p")) & is_text_or_number(value, "book_id", bid)
-    return parsed.filter(ok).select("seq", bid.alias("book_id"))
+    decoded = expand_decoded(parsed, ["seq"], [bid.alias("book_id"), ok.alias("_ok")])
+    return decoded.filter(F.col("_ok")).select("seq", "book_id")
 
 
 # ---------------------------------------------------------------- changelog
