@@ -72,26 +72,34 @@ def live_group_stats(changes: DataFrame, row_keys: list[str], group: str, order_
     Equal to summing ``signed_deltas`` per group, computed from the latest row
     per key instead: a group is listed when any upsert ever reached it, and
     counts only keys whose latest change is a live row of that group.  Two
-    map-side-combining aggregations, no ordered scan.  ``group`` must be one of
-    ``row_keys`` (rows never move between groups).
+    map-side-combining hash aggregations (the per-key values are fixed-width),
+    no ordered scan.  ``group`` must be one of ``row_keys`` (rows never move
+    between groups).
     """
     w = weight if weight is not None else F.lit(0)
+    live = present.isNotNull()
     per_key = changes.groupBy(*row_keys).agg(
-        F.max_by(F.struct(present.alias("p"), w.alias("w")), F.col(order_col)).alias("_cur"),
-        F.max(present.isNotNull()).alias("_ever"))
+        F.max_by(live.cast("int"), F.col(order_col)).alias("_live"),
+        F.max_by(w, F.col(order_col)).alias("_w"),
+        F.max(live).alias("_ever"))
     stats = per_key.groupBy(group).agg(
-        F.count("_cur.p").alias("count"),
-        F.coalesce(F.sum(F.when(F.col("_cur.p").isNotNull(), F.col("_cur.w"))), F.lit(0)).cast("bigint").alias("sum"),
+        F.sum("_live").cast("bigint").alias("count"),
+        F.coalesce(F.sum(F.when(F.col("_live") == 1, F.col("_w"))), F.lit(0)).cast("bigint").alias("sum"),
         F.max("_ever").alias("_ever"))
     return stats.filter(F.col("_ever")).drop("_ever")
 
 
 def live_value_counts(changes: DataFrame, row_keys: list[str], order_col: str, value: str) -> DataFrame:
     """Live rows per value of ``value`` (which may move between values), keeping
-    at 0 every value that any upsert ever held."""
-    current = latest_per_key(changes, row_keys, order_col, [value]).filter(F.col(value).isNotNull())
-    ever = changes.filter(F.col(value).isNotNull()).select(value, F.lit(0).alias("_c"))
-    now = current.select(value, F.lit(1).alias("_c"))
+    at 0 every value that any upsert ever held.
+
+    One aggregation per (key, value) feeds both the list of values ever held
+    and the latest value per key, so the input is decoded and shuffled once.
+    """
+    held = changes.groupBy(*row_keys, value).agg(F.max(order_col).alias("_last"))
+    current = held.groupBy(*row_keys).agg(F.max_by(value, "_last").alias(value))
+    ever = held.filter(F.col(value).isNotNull()).select(value, F.lit(0).alias("_c"))
+    now = current.filter(F.col(value).isNotNull()).select(value, F.lit(1).alias("_c"))
     return ever.unionByName(now).groupBy(value).agg(F.sum("_c").cast("bigint").alias("count"))
 
 

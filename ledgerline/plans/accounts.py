@@ -40,7 +40,7 @@ def decode_transactions(log: DataFrame) -> DataFrame:
 
 
 def once_per_seq(df: DataFrame) -> DataFrame:
-    """Keep one copy of each log position; copies are identical by contract.
+    """Keep one copy of each log position (``seq``), whatever its other columns.
 
     The deduplication combines map-side, so a position replayed very many
     times is collapsed before the shuffle.

@@ -13,6 +13,7 @@ from __future__ import annotations
 import sys
 from collections.abc import Callable, Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
@@ -23,42 +24,35 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 def _delta_function(keys: list[str], values: list[str], present: str, order_col: str) -> Callable:
+    columns = [order_col, "sign", *keys, *values]
+    live_at = values.index(present)
+
     def step(key: tuple, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-        rows = pd.concat(list(batches), ignore_index=True).sort_values(order_col, kind="stable")
+        chunks = list(batches)
+        rows = chunks[0] if len(chunks) == 1 else pd.concat(chunks, ignore_index=True)
+        seqs = rows[order_col].tolist()
+        vals = list(zip(*[[None if pd.isna(v) else v for v in rows[c].tolist()] for c in values]))
+        last_seq, current = None, None
         if state.exists:
             last_seq, *current = state.get
-        else:
-            last_seq, current = None, [None] * len(values)
+            if current[live_at] is None:
+                current = None
+        out = []
+        # A key sees few records per micro-batch; walk them in seq order.
+        for i in sorted(range(len(seqs)), key=seqs.__getitem__):
+            seq = seqs[i]
+            if last_seq is not None and seq <= last_seq:
+                continue
+            if current is not None:
+                out.append((seq, -1, *key, *current))
+            current = list(vals[i]) if vals[i][live_at] is not None else None
+            if current is not None:
+                out.append((seq, 1, *key, *current))
+            last_seq = seq
         if last_seq is not None:
-            rows = rows[rows[order_col] > last_seq]
-        if rows.empty:
-            yield pd.DataFrame(columns=[order_col, "sign", *keys, *values])
-            return
-        rows = rows.reset_index(drop=True)
-        vals = rows[values].astype(object).where(rows[values].notna(), None)
-        live = vals[present].notna()
-        # The key's value after each record: the record's own, or nothing after a delete.
-        after = vals.copy()
-        after.loc[~live, :] = None
-        before = after.shift(1).astype(object)
-        before.iloc[0] = current
-        before = before.where(before.notna(), None)
-        seqs = rows[order_col].to_numpy()
-        had = before[present].notna().to_numpy()
-        now = live.to_numpy()
-        # Positional selection only: an empty frame must stay empty.
-        minus = before.loc[had].reset_index(drop=True)
-        minus.insert(0, "sign", -1)
-        minus.insert(0, order_col, seqs[had])
-        plus = vals.loc[now].reset_index(drop=True)
-        plus.insert(0, "sign", 1)
-        plus.insert(0, order_col, seqs[now])
-        out = pd.concat([minus, plus], ignore_index=True).sort_values([order_col, "sign"], kind="stable")
-        for i, k in enumerate(keys):
-            out[k] = key[i]
-        last = after.iloc[-1].tolist()
-        state.update((int(rows[order_col].iloc[-1]), *[None if pd.isna(v) else v for v in last]))
-        yield out[[order_col, "sign", *keys, *values]].reset_index(drop=True)
+            state.update((int(last_seq), *(current if current is not None else [None] * len(values))))
+        if out:
+            yield pd.DataFrame(np.array(out, dtype=object), columns=columns)
     return step
 
 
