@@ -23,6 +23,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerline.session import checkpoint_root
+
 BLOCK = "_blk"
 
 # A block never needs to be smaller than this many rows: one task scans a
@@ -64,11 +66,15 @@ class SeqBlocks:
         return self.count <= 1
 
 
-def _null_safe_join(left: DataFrame, right: DataFrame, cols: list[str], how: str) -> DataFrame:
-    l, r = left.alias("_l"), right.alias("_r")
-    cond = [F.col(f"_l.{c}").eqNullSafe(F.col(f"_r.{c}")) for c in cols]
-    keep = [F.col(f"_l.{c}") for c in left.columns] + [F.col(f"_r.{c}") for c in right.columns if c not in cols]
-    return l.join(r, cond, how).select(*keep)
+def _materialize(df: DataFrame) -> DataFrame:
+    """Checkpoint scanned rows to the shared checkpoint folder.
+
+    Both scan levels read them, so upstream work (payload decoding) runs once,
+    the rows keep their partitioning for the join back, and a lost executor
+    does not send the whole lineage to be recomputed.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
 
 
 def running_totals(df: DataFrame, keys: list[str], order: list[str], blocks: SeqBlocks,
@@ -78,31 +84,41 @@ def running_totals(df: DataFrame, keys: list[str], order: list[str], blocks: Seq
 
     ``inclusive`` counts the current row; otherwise only rows before it.
     Running sums start at 0; running maxima are NULL until a row contributes.
+    ``keys`` must not be NULL.
     """
     sums, maxes = sums or {}, maxes or {}
+    names = [*sums, *maxes]
     base = df.columns
     d = df.withColumn(BLOCK, blocks.column(order_col))
     for n, c in {**sums, **maxes}.items():
         d = d.withColumn(f"_v_{n}", c)
-    end = Window.currentRow if inclusive else -1
-    w = Window.partitionBy(*keys, BLOCK).orderBy(*order).rowsBetween(Window.unboundedPreceding, end)
-    local = d.select(*base, BLOCK,
-                     *[F.sum(f"_v_{n}").over(w).alias(f"_l_{n}") for n in sums],
-                     *[F.max(f"_v_{n}").over(w).alias(f"_l_{n}") for n in maxes])
+    w = Window.partitionBy(*keys, BLOCK).orderBy(*order)
+    upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    before = w.rowsBetween(Window.unboundedPreceding, -1)
+    frame = upto if inclusive else before
+    local = d.select(
+        *base, BLOCK,
+        *[F.sum(f"_v_{n}").over(frame).alias(f"_l_{n}") for n in sums],
+        *[F.max(f"_v_{n}").over(frame).alias(f"_l_{n}") for n in maxes],
+        *[F.sum(f"_v_{n}").over(upto).alias(f"_b_{n}") for n in sums],
+        *[F.max(f"_v_{n}").over(upto).alias(f"_b_{n}") for n in maxes],
+        F.lead(F.lit(1)).over(w).isNull().alias("_last"))
     if blocks.single:
         return local.select(*base,
                             *[F.coalesce(F.col(f"_l_{n}"), F.lit(0)).alias(n) for n in sums],
                             *[F.col(f"_l_{n}").alias(n) for n in maxes])
-    totals = d.groupBy(*keys, BLOCK).agg(*[F.sum(f"_v_{n}").alias(f"_t_{n}") for n in sums],
-                                         *[F.max(f"_v_{n}").alias(f"_t_{n}") for n in maxes])
+    local = _materialize(local)
+    # Block totals are the inclusive running values at each block's last row;
+    # taking them from the scanned rows keeps the scan's partitioning.
+    totals = local.filter(F.col("_last")).select(*keys, BLOCK, *[F.col(f"_b_{n}") for n in names])
     wb = Window.partitionBy(*keys).orderBy(BLOCK).rowsBetween(Window.unboundedPreceding, -1)
     prefix = totals.select(*keys, BLOCK,
-                           *[F.sum(f"_t_{n}").over(wb).alias(f"_p_{n}") for n in sums],
-                           *[F.max(f"_t_{n}").over(wb).alias(f"_p_{n}") for n in maxes])
+                           *[F.sum(f"_b_{n}").over(wb).alias(f"_p_{n}") for n in sums],
+                           *[F.max(f"_b_{n}").over(wb).alias(f"_p_{n}") for n in maxes])
     if not keys:
         # One row per block: the block count bounds this side's size.
         prefix = F.broadcast(prefix)
-    joined = _null_safe_join(local, prefix, [*keys, BLOCK], "left")
+    joined = local.join(prefix, [*keys, BLOCK], "left")
     return joined.select(
         *base,
         *[(F.coalesce(F.col(f"_p_{n}"), F.lit(0)) + F.coalesce(F.col(f"_l_{n}"), F.lit(0))).alias(n)
@@ -114,20 +130,23 @@ def previous_values(df: DataFrame, keys: list[str], order_col: str, blocks: SeqB
                     values: dict[str, Column], out: str = "previous") -> DataFrame:
     """Add ``out``: a struct of ``values`` taken from the previous row of the same
     key in ``order_col`` order (NULL for a key's first row).  ``order_col`` must be
-    unique within a key."""
+    unique within a key and ``keys`` must not be NULL."""
     base = df.columns
     d = (df.withColumn(BLOCK, blocks.column(order_col))
          .withColumn("_cur", F.struct(*[c.alias(n) for n, c in values.items()])))
     w = Window.partitionBy(*keys, BLOCK).orderBy(order_col)
-    local = d.select(*base, BLOCK, F.lag("_cur").over(w).alias("_prev_in"),
-                     (F.row_number().over(w) == 1).alias("_first"))
+    local = d.select(*base, BLOCK, "_cur", F.lag("_cur").over(w).alias("_prev_in"),
+                     (F.row_number().over(w) == 1).alias("_first"),
+                     F.lead(F.lit(1)).over(w).isNull().alias("_last"))
     if blocks.single:
         return local.select(*base, F.col("_prev_in").alias(out))
-    lasts = d.groupBy(*keys, BLOCK).agg(F.max_by("_cur", order_col).alias("_last"))
+    local = _materialize(local)
+    # Each block's last row carries into the key's next block.
+    lasts = local.filter(F.col("_last")).select(*keys, BLOCK, F.col("_cur").alias("_tail"))
     wb = Window.partitionBy(*keys).orderBy(BLOCK)
-    carry = lasts.select(*keys, BLOCK, F.lag("_last").over(wb).alias("_carry"))
+    carry = lasts.select(*keys, BLOCK, F.lag("_tail").over(wb).alias("_carry"))
     if not keys:
         carry = F.broadcast(carry)
-    joined = _null_safe_join(local, carry, [*keys, BLOCK], "left")
+    joined = local.join(carry, [*keys, BLOCK], "left")
     return joined.select(*base, F.when(F.col("_first"), F.col("_carry"))
                          .otherwise(F.col("_prev_in")).alias(out))
