@@ -9,7 +9,7 @@ themselves; a group emptied by deletes stays, at zero.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.functions.numeric import safe_divide
@@ -93,14 +93,16 @@ def live_value_counts(changes: DataFrame, row_keys: list[str], order_col: str, v
     """Live rows per value of ``value`` (which may move between values), keeping
     at 0 every value that any upsert ever held.
 
-    One aggregation per (key, value) feeds both the list of values ever held
-    and the latest value per key, so the input is decoded and shuffled once.
+    One aggregation per (key, value) keeps the last position at which each key
+    held each value; a window over a key's few (key, value) rows marks the
+    value it holds now.  The input is decoded and shuffled once, and a window
+    group holds one row per distinct value of a key, never the key's records.
     """
     held = changes.groupBy(*row_keys, value).agg(F.max(order_col).alias("_last"))
-    current = held.groupBy(*row_keys).agg(F.max_by(value, "_last").alias(value))
-    ever = held.filter(F.col(value).isNotNull()).select(value, F.lit(0).alias("_c"))
-    now = current.filter(F.col(value).isNotNull()).select(value, F.lit(1).alias("_c"))
-    return ever.unionByName(now).groupBy(value).agg(F.sum("_c").cast("bigint").alias("count"))
+    latest = F.max("_last").over(Window.partitionBy(*row_keys))
+    marked = held.withColumn("_now", (F.col("_last") == latest).cast("int"))
+    return (marked.filter(F.col(value).isNotNull())
+            .groupBy(value).agg(F.sum("_now").cast("bigint").alias("count")))
 
 
 def average(sum_col: Column, count_col: Column) -> Column:
