@@ -5,7 +5,8 @@ from __future__ import annotations
 import pytest
 
 from compare import compare, duck_connection
-from ledgerline.plans import accounts, accounts_sql, colours, colours_sql, ratings, ratings_sql, upserts, words, words_sql
+from ledgerline.plans import (accounts, accounts_sql, colours, colours_sql, quality, quality_sql, ratings, ratings_sql,
+                              upserts, words, words_sql)
 
 CASES = [
     (ratings, ratings_sql, ["rating_actions_decoded", "rating_actions_rejected", "user_ratings", "current_ratings",
@@ -18,6 +19,7 @@ CASES = [
     (colours, colours_sql, ["colour_updates", "colour_lines_rejected", "current_colours", "colour_counts",
                             "colour_deltas", "colour_count_history"]),
     (words, words_sql, ["word_tokens", "word_count", "text_lines_rejected"]),
+    (quality, quality_sql, ["quarantine_summary"]),
     (accounts, accounts_sql, ["transactions_decoded", "transactions_rejected", "account_balances",
                               "account_balance_history", "transaction_replays", "json_field_or_default"]),
 ]
