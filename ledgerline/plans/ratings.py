@@ -25,7 +25,6 @@ from ledgerline.functions.json import (
 from ledgerline.functions.timefmt import window_label
 from ledgerline.operators.changelog import (
     average,
-    latest_per_key,
     live_group_stats,
     live_value_counts,
     read_as_table,

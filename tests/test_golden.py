@@ -7,9 +7,10 @@ import pytest
 from ledgerline.functions.encode import bytes_to_long, long_to_bytes
 from ledgerline.operators.keyed_scan import SeqBlocks
 from ledgerline.plans import accounts, colours, ratings, words
-from logs import at, make_log
+from logs import make_log
 from pyspark.sql import functions as F
 
+# Made-up rating actions for the tests.
 RATING_ROWS = [
     (0, 1, None, '{"user_id":"u1","book_id":"b1","rating":5}'),
     (1, 10, None, '{"user_id":"u2","book_id":"b1","rating":3}'),
@@ -19,7 +20,7 @@ RATING_ROWS = [
     (5, 50, None, '{"user_id":"u3","book_id":"b3"}'),
     (6, 5, None, '{"user_id":"u1","book_id":"b3","rating":4}'),
     (7, 61, None, '{"user_id":"u4","book_id":"b2","rating":4.5}'),
-    # Odd rows: each is quarantined, not fatal.
+    # Made-up corrupted rows for the test: each is quarantined, not fatal.
     (8, 62, None, None),
     (9, 63, None, '{oops'),
     (10, 64, None, '[{"user_id":"u1","book_id":"b1","rating":1}]'),
@@ -137,6 +138,7 @@ def test_colour_choices(spark):
 
 
 def test_account_balances(spark):
+    # Made-up transactions, including a replay, a keyless and a corrupted record.
     log = make_log(spark, [
         (0, 0, "ann", '{"name":"ann","amount":10,"time":1000}'),
         (1, 1, "bob", '{"name":"bob","amount":5,"time":2000}'),

@@ -7,6 +7,7 @@ from ledgerline.session import new_run_dir
 from ledgerline.sources.stored import Publisher, VersionedTable
 from logs import make_log
 
+# Made-up transactions for the tests.
 TXNS = [
     (0, 0, "ann", '{"amount":10,"time":1000}'),
     (1, 1, "ann", '{"amount":30,"time":3000}'),

@@ -61,6 +61,7 @@ def test_windowed_and_colour_streams_equal_batch(spark, segments):
 
 
 def test_balance_app_counts_replays_once(spark):
+    # Made-up transactions: a replayed position, a quoted amount and a keyless record.
     base = _write_tables(spark, account_transactions=[
         (0, 0, "ann", '{"name":"ann","amount":10,"time":1000}'),
         (1, 1, "ann", '{"name":"ann","amount":30,"time":3000}'),
