@@ -68,3 +68,20 @@ def read_kafka_stream(spark: SparkSession, bootstrap: str, topic: str) -> DataFr
         F.col("key").cast("string").alias("key"),
         F.col("value").cast("string").alias("value"),
     )
+
+
+def write_kafka_stream(df: DataFrame, bootstrap: str, topic: str, checkpoint: str, output_mode: str = "update"):
+    """Publish a stream of ``key, value`` rows to a Kafka topic.
+
+    ``value`` may be text or bytes (8-byte counts, JSON text).  Kafka's sink is
+    at-least-once; for exactly-once results publish through a ``BatchLog`` or
+    make consumers read keyed records as a latest-value table.  Needs the Kafka
+    connector on the classpath.
+    """
+    out = df.select(F.col("key").cast("string").alias("key"), F.col("value").alias("value"))
+    return (out.writeStream.format("kafka")
+            .option("kafka.bootstrap.servers", bootstrap)
+            .option("topic", topic)
+            .option("checkpointLocation", checkpoint)
+            .outputMode(output_mode)
+            .start())
