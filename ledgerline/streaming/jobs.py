@@ -31,7 +31,7 @@ from ledgerline.plans import accounts, colours, ratings, words
 from ledgerline.session import new_run_dir
 from ledgerline.sources.logs import read_log
 from ledgerline.sources.stored import BatchLog
-from ledgerline.streaming.runner import DEFAULT_SEGMENTS, run_over_log, source_stream
+from ledgerline.streaming.runner import DEFAULT_SEGMENTS, Stage, run_over_log, source_stream
 from ledgerline.streaming.state import latest_value_deltas
 
 # Lateness bound of the watermarked windowed counts.
@@ -235,32 +235,41 @@ def colour_counts_stream(spark: SparkSession, base_dir: str, segments: int = DEF
 
 # ---------------------------------------------------------------- end-to-end applications
 
-def word_count_app(spark: SparkSession, base_dir: str, segments: int = DEFAULT_SEGMENTS) -> DataFrame:
+def word_count_app_stages() -> list[tuple[str, Stage]]:
     """Word-count job: lines in, each word's count out as an 8-byte big-endian value."""
     def counts(s, d):
         c = words.count_words(source_stream(s, d))
         return update_sink(c.select(F.col("word").alias("key"), long_to_bytes(F.col("count")).alias("value")),
                            d, "word-count-output")
-    stages = [("quarantine", lambda s, d: append_sink(words.rejected_lines(source_stream(s, d)), d, "rejected")),
-              ("counts", counts)]
-    run_dir = _run(spark, base_dir, words.TABLE, "word-count-app", stages, segments)
+    return [("quarantine", lambda s, d: append_sink(words.rejected_lines(source_stream(s, d)), d, "rejected")),
+            ("counts", counts)]
+
+
+def word_count_app(spark: SparkSession, base_dir: str, segments: int = DEFAULT_SEGMENTS) -> DataFrame:
+    """The word-count job run over a log; the last record written per word."""
+    run_dir = _run(spark, base_dir, words.TABLE, "word-count-app", word_count_app_stages(), segments)
     return final_updates(spark, run_dir, "word-count-output", ["key"])
 
 
-def most_read_books_app(spark: SparkSession, base_dir: str, segments: int = DEFAULT_SEGMENTS) -> DataFrame:
+def most_read_books_app_stages() -> list[tuple[str, Stage]]:
     """Most-read-books job: every action counted per book, published as text."""
     def counts(s, d):
         c = ratings.counted_book_actions(source_stream(s, d)).groupBy("book_id").agg(F.count(F.lit(1)).alias("n"))
         return update_sink(c.select(F.col("book_id").alias("key"), number_text(F.col("n")).alias("value")),
                            d, "book-action-counts")
-    run_dir = _run(spark, base_dir, ratings.TABLE, "most-read-books-app", [("counts", counts)], segments)
+    return [("counts", counts)]
+
+
+def most_read_books_app(spark: SparkSession, base_dir: str, segments: int = DEFAULT_SEGMENTS) -> DataFrame:
+    """The most-read-books job run over a log; the last record written per book."""
+    run_dir = _run(spark, base_dir, ratings.TABLE, "most-read-books-app", most_read_books_app_stages(), segments)
     return final_updates(spark, run_dir, "book-action-counts", ["key"])
 
 
 COLOUR_CHANGELOG_SCHEMA = "seq BIGINT, key STRING, value STRING"
 
 
-def favourite_colour_app(spark: SparkSession, base_dir: str, segments: int = DEFAULT_SEGMENTS) -> DataFrame:
+def favourite_colour_app_stages() -> list[tuple[str, Stage]]:
     """Favourite-colour job: choices published as a changelog keyed by user, read
     back as a table, users per colour published as 8-byte values."""
     def updates(s, d):
@@ -275,13 +284,17 @@ def favourite_colour_app(spark: SparkSession, base_dir: str, segments: int = DEF
         return update_sink(c.select(F.col("value").alias("key"), long_to_bytes(F.col("n")).alias("value")),
                            d, "favourite-colour-counts")
 
-    stages = [("quarantine", lambda s, d: append_sink(colours.rejected_lines(source_stream(s, d)), d, "rejected")),
-              ("updates", updates), ("counts", counts)]
-    run_dir = _run(spark, base_dir, colours.TABLE, "favourite-colour-app", stages, segments)
+    return [("quarantine", lambda s, d: append_sink(colours.rejected_lines(source_stream(s, d)), d, "rejected")),
+            ("updates", updates), ("counts", counts)]
+
+
+def favourite_colour_app(spark: SparkSession, base_dir: str, segments: int = DEFAULT_SEGMENTS) -> DataFrame:
+    """The favourite-colour job run over a log; the last record written per colour."""
+    run_dir = _run(spark, base_dir, colours.TABLE, "favourite-colour-app", favourite_colour_app_stages(), segments)
     return final_updates(spark, run_dir, "favourite-colour-counts", ["key"])
 
 
-def account_balance_app(spark: SparkSession, base_dir: str, segments: int = DEFAULT_SEGMENTS) -> DataFrame:
+def account_balance_app_stages() -> list[tuple[str, Stage]]:
     """Exactly-once balance job: each position folded once into count, balance and
     latest time per key, published as JSON; a re-run micro-batch replaces itself."""
     def balances(s, d):
@@ -295,8 +308,12 @@ def account_balance_app(spark: SparkSession, base_dir: str, segments: int = DEFA
         bad = accounts.decode_transactions(source_stream(s, d)).filter(F.col("reason").isNotNull())
         return append_sink(bad.select("seq", "ts", "key", "value", "reason"), d, "rejected")
 
-    stages = [("quarantine", quarantine), ("balances", balances)]
-    run_dir = _run(spark, base_dir, accounts.TABLE, "account-balance-app", stages, segments)
+    return [("quarantine", quarantine), ("balances", balances)]
+
+
+def account_balance_app(spark: SparkSession, base_dir: str, segments: int = DEFAULT_SEGMENTS) -> DataFrame:
+    """The balance job run over a log; the last record written per key."""
+    run_dir = _run(spark, base_dir, accounts.TABLE, "account-balance-app", account_balance_app_stages(), segments)
     return final_updates(spark, run_dir, "account-status-json", ["key"])
 
 
@@ -304,7 +321,11 @@ USER_RATINGS_SCHEMA = "seq BIGINT, key STRING, user_id STRING, book_id STRING, r
 DELTAS_SCHEMA = "seq BIGINT, sign INT, user_id STRING, book_id STRING, rating STRING, rating_int BIGINT"
 
 
-def rating_stats_app(spark: SparkSession, base_dir: str, segments: int = DEFAULT_SEGMENTS) -> DataFrame:
+RATING_STATS_OUTPUTS = ["rating-counts-windowed", "all-ratings-distribution", "user-rating-stats",
+                        "book-rating-stats"]
+
+
+def rating_stats_app_stages() -> list[tuple[str, Stage]]:
     """Rating-statistics job: the user-ratings changelog, windowed action counts,
     and retracting counts, sums and averages per rating, user and book, each
     published as text records under its topic."""
@@ -341,7 +362,7 @@ def rating_stats_app(spark: SparkSession, base_dir: str, segments: int = DEFAULT
             return update_sink(out, d, prefix)
         return stage
 
-    stages = [
+    return [
         ("quarantine", quarantine), ("changelog", changelog), ("windows", windows), ("deltas", deltas),
         ("by_rating", by_rating),
         ("by_user", by_group("user_id", "user-rating-stats", {
@@ -349,10 +370,13 @@ def rating_stats_app(spark: SparkSession, base_dir: str, segments: int = DEFAULT
         ("by_book", by_group("book_id", "book-rating-stats", {
             "book-rating-counts": "count", "book-rating-averages": "average"})),
     ]
-    run_dir = _run(spark, base_dir, ratings.TABLE, "rating-stats-app", stages, segments)
+
+
+def rating_stats_app(spark: SparkSession, base_dir: str, segments: int = DEFAULT_SEGMENTS) -> DataFrame:
+    """The rating-statistics job run over a log; the last record per topic and key."""
+    run_dir = _run(spark, base_dir, ratings.TABLE, "rating-stats-app", rating_stats_app_stages(), segments)
     keys = ["topic", "key", "window_start"]
-    outputs = [final_updates(spark, run_dir, name, keys) for name in
-               ["rating-counts-windowed", "all-ratings-distribution", "user-rating-stats", "book-rating-stats"]]
+    outputs = [final_updates(spark, run_dir, name, keys) for name in RATING_STATS_OUTPUTS]
     result = outputs[0]
     for o in outputs[1:]:
         result = result.unionByName(o)

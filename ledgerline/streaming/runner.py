@@ -14,7 +14,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from ledgerline.sources.logs import read_log_stream
 from ledgerline.sources.stored import in_range, seq_ranges
@@ -44,6 +44,23 @@ def run_stage(spark: SparkSession, run_dir: str, name: str, stage: Stage) -> Non
         raise RuntimeError(f"stage {name} failed: {error}")
 
 
+def start_stages(spark: SparkSession, run_dir: str, stages: list[tuple[str, Stage]],
+                 trigger: str = "10 seconds") -> list[StreamingQuery]:
+    """Run stages continuously on files landing in ``source_folder(run_dir)``.
+
+    Each stage keeps its checkpoint below ``run_dir`` and so resumes where it
+    stopped after a restart.  Stages that read another stage's output pick it
+    up on their next trigger.
+    """
+    queries = []
+    for name, stage in stages:
+        queries.append(stage(spark, run_dir)
+                       .option("checkpointLocation", f"{run_dir}/checkpoints/{name}")
+                       .trigger(processingTime=trigger)
+                       .start())
+    return queries
+
+
 def deliver_segment(log: DataFrame, run_dir: str, bounds: tuple[int, int]) -> None:
     """Append one seq range of the log to the source folder."""
     in_range(log, bounds).write.mode("append").parquet(source_folder(run_dir))

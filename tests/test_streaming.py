@@ -11,7 +11,7 @@ from ledgerline.plans import accounts, colours, ratings
 from ledgerline.session import new_run_dir
 from ledgerline.sources.stored import BatchLog, seq_ranges
 from ledgerline.streaming import jobs
-from ledgerline.streaming.runner import deliver_segment, run_stage, source_stream
+from ledgerline.streaming.runner import deliver_segment, run_stage, source_folder, source_stream, start_stages
 from ledgerline.streaming.state import _delta_function
 from logs import make_log
 from test_golden import RATING_ROWS
@@ -134,3 +134,20 @@ def test_delta_state_ignores_replayed_records():
     out = next(step(("u",), iter([replay]), state))
     assert list(zip(out.seq, out.sign, out.colour)) == [(3, -1, "red")]
     assert state.value == (3, None)
+
+
+def test_app_runs_continuously_on_a_landing_folder(spark):
+    run_dir = new_run_dir(spark, "continuous")
+    make_log(spark, [(0, 0, None, "A a b"), (1, 1, None, None), (2, 2, None, "b  c")]).write.parquet(
+        source_folder(run_dir))
+    queries = start_stages(spark, run_dir, jobs.word_count_app_stages(), trigger="1 second")
+    try:
+        for q in queries:
+            q.processAllAvailable()
+    finally:
+        for q in queries:
+            q.stop()
+    got = {r.key: int.from_bytes(r.value, "big", signed=True)
+           for r in jobs.final_updates(spark, run_dir, "word-count-output", ["key"]).collect()}
+    assert got == {"a": 2, "b": 2, "": 1, "c": 1}
+    assert [r.seq for r in jobs.appended(spark, run_dir, "rejected").collect()] == [1]
