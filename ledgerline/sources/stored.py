@@ -14,6 +14,7 @@ committed attempt per batch number, so a retried batch replaces itself.
 
 from __future__ import annotations
 
+import json
 import math
 import uuid
 from collections.abc import Callable
@@ -21,6 +22,7 @@ from collections.abc import Callable
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 LEDGER_SCHEMA = "batch_id STRING, version BIGINT, path STRING, extra_path STRING, committed_at TIMESTAMP"
 
@@ -130,15 +132,28 @@ class BatchLog:
                 latest[r["batch"]] = (r["commit_no"], r["path"])
         return {b: p for b, (_, p) in latest.items()}
 
+    def record_schema(self, schema: StructType) -> None:
+        """Remember the row schema, so an output with no committed batch reads as empty."""
+        self.spark.createDataFrame([(schema.json(),)], "schema STRING").coalesce(1).write.mode("ignore").parquet(
+            f"{self.root}/_schema")
+
+    def _recorded_schema(self) -> StructType | None:
+        df = _read_or_none(self.spark, f"{self.root}/_schema", "schema STRING")
+        rows = [] if df is None else df.collect()
+        return StructType.fromJson(json.loads(rows[0]["schema"])) if rows else None
+
     def read(self, below: int | None = None) -> DataFrame:
         """Rows of the committed batches (numbered below ``below``), with ``batch_id``."""
+        if self.schema is None:
+            self.schema = self._recorded_schema()
         reader = self.spark.read.schema(self.schema) if self.schema else self.spark.read
         parts = [reader.parquet(p).withColumn("batch_id", F.lit(b).cast("bigint"))
                  for b, p in sorted(self.committed().items()) if below is None or b < below]
         if not parts:
             if self.schema is None:
                 raise ValueError(f"no committed batch below {self.root} and no schema to describe it")
-            return self.spark.createDataFrame([], self.schema + ", batch_id BIGINT")
+            empty = self.spark.createDataFrame([], self.schema)
+            return empty.withColumn("batch_id", F.lit(None).cast("bigint"))
         out = parts[0]
         for part in parts[1:]:
             out = out.unionByName(part)

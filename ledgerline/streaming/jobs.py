@@ -47,6 +47,7 @@ def output_dir(run_dir: str, name: str) -> str:
 def update_sink(df: DataFrame, run_dir: str, name: str) -> DataStreamWriter:
     """Changed rows of each micro-batch into an exactly-once ``BatchLog``."""
     root = output_dir(run_dir, name)
+    BatchLog(df.sparkSession, root).record_schema(df.schema)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         BatchLog(batch.sparkSession, root).write(batch_id, batch)

@@ -61,15 +61,18 @@ def start_stages(spark: SparkSession, run_dir: str, stages: list[tuple[str, Stag
     return queries
 
 
-def deliver_segment(log: DataFrame, run_dir: str, bounds: tuple[int, int]) -> None:
-    """Append one seq range of the log to the source folder."""
-    in_range(log, bounds).write.mode("append").parquet(source_folder(run_dir))
+def deliver_segment(log: DataFrame, run_dir: str, bounds: tuple[int, int] | None) -> None:
+    """Append one seq range of the log (all of it when ``bounds`` is None) to the source folder."""
+    (log if bounds is None else in_range(log, bounds)).write.mode("append").parquet(source_folder(run_dir))
 
 
 def run_over_log(spark: SparkSession, log: DataFrame, run_dir: str, stages: list[tuple[str, Stage]],
                  segments: int = DEFAULT_SEGMENTS) -> None:
-    """Deliver ``log`` in ``segments`` seq ranges, running all stages after each."""
-    for bounds in seq_ranges(log, segments):
+    """Deliver ``log`` in ``segments`` seq ranges, running all stages after each.
+
+    An empty log is delivered as one empty segment, so every output exists.
+    """
+    for bounds in seq_ranges(log, segments) or [None]:
         deliver_segment(log, run_dir, bounds)
         for name, stage in stages:
             run_stage(spark, run_dir, name, stage)

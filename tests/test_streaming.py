@@ -151,3 +151,8 @@ def test_app_runs_continuously_on_a_landing_folder(spark):
            for r in jobs.final_updates(spark, run_dir, "word-count-output", ["key"]).collect()}
     assert got == {"a": 2, "b": 2, "": 1, "c": 1}
     assert [r.seq for r in jobs.appended(spark, run_dir, "rejected").collect()] == [1]
+
+
+def test_empty_log_gives_empty_results(spark):
+    base = _write_tables(spark, rating_actions=[])
+    assert jobs.book_rating_counts_stream(spark, base).count() == 0
