@@ -31,7 +31,7 @@ from ledgerline.plans import accounts, colours, ratings, words
 from ledgerline.session import new_run_dir
 from ledgerline.sources.logs import read_log
 from ledgerline.sources.stored import BatchLog
-from ledgerline.streaming.runner import DEFAULT_SEGMENTS, Stage, run_over_log, source_stream
+from ledgerline.streaming.runner import DEFAULT_SEGMENTS, Step, run_over_log, source_stream
 from ledgerline.streaming.state import latest_value_deltas
 
 # Lateness bound of the watermarked windowed counts.
@@ -157,17 +157,17 @@ def rating_counts_windowed_watermarked(spark: SparkSession, base_dir: str,
 
 def colour_updates_stream(spark: SparkSession, base_dir: str, segments: int = DEFAULT_SEGMENTS) -> DataFrame:
     """Append-only changelog of valid colour choices (and its quarantine)."""
-    stages = [("choices", lambda s, d: append_sink(colours.parse_choices(source_stream(s, d)), d, "choices")),
-              ("rejected", lambda s, d: append_sink(colours.rejected_lines(source_stream(s, d)), d, "rejected"))]
+    stages = [[("choices", lambda s, d: append_sink(colours.parse_choices(source_stream(s, d)), d, "choices")),
+               ("rejected", lambda s, d: append_sink(colours.rejected_lines(source_stream(s, d)), d, "rejected"))]]
     run_dir = _run(spark, base_dir, colours.TABLE, "colour-updates-stream", stages, segments)
     return appended(spark, run_dir, "choices")
 
 
 def user_ratings_stream(spark: SparkSession, base_dir: str, segments: int = DEFAULT_SEGMENTS) -> DataFrame:
     """Append-only user-ratings changelog (and its quarantine)."""
-    stages = [("changelog", lambda s, d: append_sink(
-                  ratings.ratings_changelog(ratings.valid_actions(source_stream(s, d))), d, "changelog")),
-              ("rejected", lambda s, d: append_sink(ratings.rejected_actions(source_stream(s, d)), d, "rejected"))]
+    stages = [[("changelog", lambda s, d: append_sink(
+                   ratings.ratings_changelog(ratings.valid_actions(source_stream(s, d))), d, "changelog")),
+               ("rejected", lambda s, d: append_sink(ratings.rejected_actions(source_stream(s, d)), d, "rejected"))]]
     run_dir = _run(spark, base_dir, ratings.TABLE, "user-ratings-stream", stages, segments)
     return appended(spark, run_dir, "changelog")
 
@@ -236,14 +236,14 @@ def colour_counts_stream(spark: SparkSession, base_dir: str, segments: int = DEF
 
 # ---------------------------------------------------------------- end-to-end applications
 
-def word_count_app_stages() -> list[tuple[str, Stage]]:
+def word_count_app_stages() -> list[Step]:
     """Word-count job: lines in, each word's count out as an 8-byte big-endian value."""
     def counts(s, d):
         c = words.count_words(source_stream(s, d))
         return update_sink(c.select(F.col("word").alias("key"), long_to_bytes(F.col("count")).alias("value")),
                            d, "word-count-output")
-    return [("quarantine", lambda s, d: append_sink(words.rejected_lines(source_stream(s, d)), d, "rejected")),
-            ("counts", counts)]
+    return [[("quarantine", lambda s, d: append_sink(words.rejected_lines(source_stream(s, d)), d, "rejected")),
+             ("counts", counts)]]
 
 
 def word_count_app(spark: SparkSession, base_dir: str, segments: int = DEFAULT_SEGMENTS) -> DataFrame:
@@ -252,7 +252,7 @@ def word_count_app(spark: SparkSession, base_dir: str, segments: int = DEFAULT_S
     return final_updates(spark, run_dir, "word-count-output", ["key"])
 
 
-def most_read_books_app_stages() -> list[tuple[str, Stage]]:
+def most_read_books_app_stages() -> list[Step]:
     """Most-read-books job: every action counted per book, published as text."""
     def counts(s, d):
         c = ratings.counted_book_actions(source_stream(s, d)).groupBy("book_id").agg(F.count(F.lit(1)).alias("n"))
@@ -270,7 +270,7 @@ def most_read_books_app(spark: SparkSession, base_dir: str, segments: int = DEFA
 COLOUR_CHANGELOG_SCHEMA = "seq BIGINT, key STRING, value STRING"
 
 
-def favourite_colour_app_stages() -> list[tuple[str, Stage]]:
+def favourite_colour_app_stages() -> list[Step]:
     """Favourite-colour job: choices published as a changelog keyed by user, read
     back as a table, users per colour published as 8-byte values."""
     def updates(s, d):
@@ -285,8 +285,9 @@ def favourite_colour_app_stages() -> list[tuple[str, Stage]]:
         return update_sink(c.select(F.col("value").alias("key"), long_to_bytes(F.col("n")).alias("value")),
                            d, "favourite-colour-counts")
 
-    return [("quarantine", lambda s, d: append_sink(colours.rejected_lines(source_stream(s, d)), d, "rejected")),
-            ("updates", updates), ("counts", counts)]
+    return [[("quarantine", lambda s, d: append_sink(colours.rejected_lines(source_stream(s, d)), d, "rejected")),
+             ("updates", updates)],
+            ("counts", counts)]
 
 
 def favourite_colour_app(spark: SparkSession, base_dir: str, segments: int = DEFAULT_SEGMENTS) -> DataFrame:
@@ -295,7 +296,7 @@ def favourite_colour_app(spark: SparkSession, base_dir: str, segments: int = DEF
     return final_updates(spark, run_dir, "favourite-colour-counts", ["key"])
 
 
-def account_balance_app_stages() -> list[tuple[str, Stage]]:
+def account_balance_app_stages() -> list[Step]:
     """Exactly-once balance job: each position folded once into count, balance and
     latest time per key, published as JSON; a re-run micro-batch replaces itself."""
     def balances(s, d):
@@ -309,7 +310,7 @@ def account_balance_app_stages() -> list[tuple[str, Stage]]:
         bad = accounts.decode_transactions(source_stream(s, d)).filter(F.col("reason").isNotNull())
         return append_sink(bad.select("seq", "ts", "key", "value", "reason"), d, "rejected")
 
-    return [("quarantine", quarantine), ("balances", balances)]
+    return [[("quarantine", quarantine), ("balances", balances)]]
 
 
 def account_balance_app(spark: SparkSession, base_dir: str, segments: int = DEFAULT_SEGMENTS) -> DataFrame:
@@ -326,7 +327,7 @@ RATING_STATS_OUTPUTS = ["rating-counts-windowed", "all-ratings-distribution", "u
                         "book-rating-stats"]
 
 
-def rating_stats_app_stages() -> list[tuple[str, Stage]]:
+def rating_stats_app_stages() -> list[Step]:
     """Rating-statistics job: the user-ratings changelog, windowed action counts,
     and retracting counts, sums and averages per rating, user and book, each
     published as text records under its topic."""
@@ -364,12 +365,13 @@ def rating_stats_app_stages() -> list[tuple[str, Stage]]:
         return stage
 
     return [
-        ("quarantine", quarantine), ("changelog", changelog), ("windows", windows), ("deltas", deltas),
-        ("by_rating", by_rating),
-        ("by_user", by_group("user_id", "user-rating-stats", {
-            "user-rating-counts": "count", "user-rating-sums": "sum", "user-rating-averages": "average"})),
-        ("by_book", by_group("book_id", "book-rating-stats", {
-            "book-rating-counts": "count", "book-rating-averages": "average"})),
+        [("quarantine", quarantine), ("changelog", changelog), ("windows", windows)],
+        ("deltas", deltas),
+        [("by_rating", by_rating),
+         ("by_user", by_group("user_id", "user-rating-stats", {
+             "user-rating-counts": "count", "user-rating-sums": "sum", "user-rating-averages": "average"})),
+         ("by_book", by_group("book_id", "book-rating-stats", {
+             "book-rating-counts": "count", "book-rating-averages": "average"}))],
     ]
 
 

@@ -20,6 +20,8 @@ from ledgerline.sources.logs import read_log_stream
 from ledgerline.sources.stored import in_range, seq_ranges
 
 Stage = Callable[[SparkSession, str], DataStreamWriter]
+# A step is one named stage, or a list of independent stages run side by side.
+Step = tuple[str, Stage] | list[tuple[str, Stage]]
 DEFAULT_SEGMENTS = 3
 
 
@@ -32,19 +34,37 @@ def source_stream(spark: SparkSession, run_dir: str, files_per_trigger: int | No
     return read_log_stream(spark, source_folder(run_dir), files_per_trigger)
 
 
-def run_stage(spark: SparkSession, run_dir: str, name: str, stage: Stage) -> None:
-    """Start one stage from its checkpoint, consume what is available, stop."""
-    writer = stage(spark, run_dir)
-    query = (writer.option("checkpointLocation", f"{run_dir}/checkpoints/{name}")
-             .trigger(availableNow=True)
-             .start())
+def _start_available(spark: SparkSession, run_dir: str, name: str, stage: Stage) -> StreamingQuery:
+    return (stage(spark, run_dir).option("checkpointLocation", f"{run_dir}/checkpoints/{name}")
+            .trigger(availableNow=True).start())
+
+
+def _finish(name: str, query: StreamingQuery) -> None:
     query.awaitTermination()
     error = query.exception()
     if error is not None:
         raise RuntimeError(f"stage {name} failed: {error}")
 
 
-def start_stages(spark: SparkSession, run_dir: str, stages: list[tuple[str, Stage]],
+def run_stage(spark: SparkSession, run_dir: str, name: str, stage: Stage) -> None:
+    """Start one stage from its checkpoint, consume what is available, stop."""
+    _finish(name, _start_available(spark, run_dir, name, stage))
+
+
+def run_step(spark: SparkSession, run_dir: str, step: Step) -> None:
+    """Run one stage, or several independent stages concurrently, to the end of the input."""
+    group = step if isinstance(step, list) else [step]
+    started = [(name, _start_available(spark, run_dir, name, stage)) for name, stage in group]
+    for name, query in started:
+        _finish(name, query)
+
+
+def flatten(steps: list[Step]) -> list[tuple[str, Stage]]:
+    """All stages of a list of steps, in order."""
+    return [st for step in steps for st in (step if isinstance(step, list) else [step])]
+
+
+def start_stages(spark: SparkSession, run_dir: str, stages: list[Step],
                  trigger: str = "10 seconds") -> list[StreamingQuery]:
     """Run stages continuously on files landing in ``source_folder(run_dir)``.
 
@@ -53,7 +73,7 @@ def start_stages(spark: SparkSession, run_dir: str, stages: list[tuple[str, Stag
     up on their next trigger.
     """
     queries = []
-    for name, stage in stages:
+    for name, stage in flatten(stages):
         queries.append(stage(spark, run_dir)
                        .option("checkpointLocation", f"{run_dir}/checkpoints/{name}")
                        .trigger(processingTime=trigger)
@@ -66,13 +86,13 @@ def deliver_segment(log: DataFrame, run_dir: str, bounds: tuple[int, int] | None
     (log if bounds is None else in_range(log, bounds)).write.mode("append").parquet(source_folder(run_dir))
 
 
-def run_over_log(spark: SparkSession, log: DataFrame, run_dir: str, stages: list[tuple[str, Stage]],
+def run_over_log(spark: SparkSession, log: DataFrame, run_dir: str, stages: list[Step],
                  segments: int = DEFAULT_SEGMENTS) -> None:
-    """Deliver ``log`` in ``segments`` seq ranges, running all stages after each.
+    """Deliver ``log`` in ``segments`` seq ranges, running all steps after each.
 
     An empty log is delivered as one empty segment, so every output exists.
     """
     for bounds in seq_ranges(log, segments) or [None]:
         deliver_segment(log, run_dir, bounds)
-        for name, stage in stages:
-            run_stage(spark, run_dir, name, stage)
+        for step in stages:
+            run_step(spark, run_dir, step)
