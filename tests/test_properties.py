@@ -50,3 +50,44 @@ def test_changelog_matches_model(spark, actions, block_rows):
     assert got == deltas
     assert {r.user_id: r["count"] for r in ratings.group_stats(valid, "user_id").collect()} == counts
     assert {r.rating: r["count"] for r in ratings.distribution(valid).collect()} == dist
+
+
+CHOICE = st.tuples(st.sampled_from(["ann", "bob", "", "Ann"]),
+                   st.sampled_from(["red", "green", "blue", "Red", "yellow", "", " red"]))
+
+
+@settings(max_examples=5, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(CHOICE, min_size=1, max_size=25))
+def test_colour_counts_match_model(spark, choices):
+    from ledgerline.plans import colours
+
+    lines = [(seq, seq, None, f"{user},{colour}") for seq, (user, colour) in enumerate(choices)]
+    current, ever = {}, set()
+    for user, colour in choices:
+        if len(f"{user},{colour}") > 3 and colour in ("red", "green", "blue"):
+            current[user] = colour
+            ever.add(colour)
+    expected = {c: sum(1 for v in current.values() if v == c) for c in ever}
+    got = {r.colour: r["count"] for r in colours.counts_per_colour(colours.parse_choices(make_log(spark, lines))).collect()}
+    assert got == expected
+
+
+TXN = st.tuples(st.sampled_from(["c1", "c2", "C1"]), st.integers(-50, 100), st.integers(-5, 5000))
+
+
+@settings(max_examples=5, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(TXN, min_size=1, max_size=20), st.lists(st.integers(0, 19), max_size=6))
+def test_balances_count_each_position_once(spark, txns, replays):
+    from ledgerline.plans import accounts
+
+    rows = [(seq, seq, key, json.dumps({"amount": amount, "time": time}))
+            for seq, (key, amount, time) in enumerate(txns)]
+    # Replayed copies are identical in every column, delivered later in the log.
+    rows += [rows[i] for i in replays if i < len(rows)]
+    model = {}
+    for key, amount, time in txns:
+        count, balance, latest = model.get(key, (1, 0, 0))
+        model[key] = (count + 1, balance + amount, max(latest, time))
+    got = {r.key: (r["count"], r.balance, r.time) for r in
+           accounts.balances(accounts.transactions(make_log(spark, rows))).collect()}
+    assert got == model
