@@ -192,6 +192,16 @@ def top_books(actions: DataFrame, n: int = 10) -> DataFrame:
     return top.select(F.row_number().over(w).cast("int").alias("rank"), "book_id", "count")
 
 
+def top_rated(valid: DataFrame, n: int = 10, min_ratings: int = 5) -> DataFrame:
+    """The ``n`` books with the highest current average among books with at least
+    ``min_ratings`` current ratings, by average, then count, then book_id."""
+    stats = group_stats(valid, "book_id").filter(F.col("count") >= min_ratings)
+    order = [F.col("average").desc(), F.col("count").desc(), F.col("book_id").asc()]
+    top = stats.orderBy(*order).limit(n)
+    return top.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"),
+                      "book_id", "count", "average")
+
+
 def book_action_history(actions: DataFrame, blocks: SeqBlocks) -> DataFrame:
     """Running action count per book after every counted action, in seq order."""
     counted = counted_book_actions(actions)
@@ -325,6 +335,11 @@ def top_read_books(spark: SparkSession, base_dir: str) -> DataFrame:
     return top_books(_log(spark, base_dir))
 
 
+def top_rated_books(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Ten best-rated books with at least five current ratings, ranked."""
+    return top_rated(_valid(spark, base_dir))
+
+
 def book_action_count_history(spark: SparkSession, base_dir: str) -> DataFrame:
     """Running action count per book, per counted action."""
     return book_action_history(_log(spark, base_dir), _blocks(spark, base_dir))

@@ -170,3 +170,10 @@ CANONICAL_RATING_JSON_SQL = _V + """
 SELECT seq, '{"user_id":' || to_json(user_id) || ',"book_id":' || to_json(book_id)
             || ',"rating":' || coalesce(rating, 'null') || '}' AS json
 FROM v"""
+
+# Ten best-rated books among those with at least five current ratings.
+TOP_RATED_BOOKS_SQL = "WITH s AS (" + BOOK_RATING_SUMMARY_SQL + """)
+SELECT (row_number() OVER (ORDER BY average DESC, count DESC, book_id COLLATE "C" ASC))::INTEGER AS rank,
+       book_id, count, average
+FROM s WHERE count >= 5
+ORDER BY rank LIMIT 10"""

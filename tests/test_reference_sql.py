@@ -14,7 +14,7 @@ CASES = [
                             "user_rating_sums", "user_rating_averages", "user_rating_summary", "book_rating_counts",
                             "book_rating_sums", "book_rating_averages", "book_rating_summary",
                             "rating_counts_windowed", "rating_key_collisions", "late_rating_actions",
-                            "canonical_rating_json", "book_action_counts", "top_read_books",
+                            "canonical_rating_json", "book_action_counts", "top_read_books", "top_rated_books",
                             "book_action_count_history", "book_rating_count_history"]),
     (colours, colours_sql, ["colour_updates", "colour_lines_rejected", "current_colours", "colour_counts",
                             "colour_deltas", "colour_count_history"]),
