@@ -13,7 +13,7 @@ from ledgerline.sources.stored import BatchLog, seq_ranges
 from ledgerline.streaming import jobs
 from ledgerline.streaming.runner import deliver_segment, run_stage, source_folder, source_stream, start_stages
 from ledgerline.streaming.state import _delta_function
-from logs import make_log
+from logs import at, make_log
 from test_golden import RATING_ROWS
 
 
@@ -156,3 +156,21 @@ def test_app_runs_continuously_on_a_landing_folder(spark):
 def test_empty_log_gives_empty_results(spark):
     base = _write_tables(spark, rating_actions=[])
     assert jobs.book_rating_counts_stream(spark, base).count() == 0
+
+
+def test_watermark_drops_actions_older_than_a_day(spark):
+    day = 86400
+    # Made-up actions: the second segment brings one action 2 days and one 12 hours behind.
+    base = _write_tables(spark, rating_actions=[
+        (0, 0, None, '{"user_id":"u1","book_id":"b1","rating":4}'),
+        (1, 2 * day, None, '{"user_id":"u2","book_id":"b1","rating":5}'),
+        (10, 0 + 10, None, '{"user_id":"u3","book_id":"b1","rating":4}'),
+        (11, 1.5 * day, None, '{"user_id":"u4","book_id":"b1","rating":3}'),
+    ])
+    got = {(r.rating, r.window_start): r["count"]
+           for r in jobs.rating_counts_windowed_watermarked(spark, base, segments=2).collect()}
+    unbounded = {(r.rating, r.window_start): r["count"]
+                 for r in jobs.rating_counts_windowed_stream(spark, base, segments=2).collect()}
+    assert sum(unbounded.values()) == 4
+    assert sum(got.values()) == 3
+    assert ("4", at(0)) in got and got[("4", at(0))] == 1 and unbounded[("4", at(0))] == 2
