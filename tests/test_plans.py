@@ -40,3 +40,14 @@ def test_scans_prune_columns(spark, base):
 def test_counts_combine_before_the_shuffle(spark, base):
     plan = _plan(ratings.book_action_counts(spark, base))
     assert "partial_count" in plan
+
+
+def test_spread_only_thin_inputs(spark, tmp_path):
+    from ledgerline.sources.logs import RECORD_SCHEMA, read_log
+
+    cores = spark.sparkContext.defaultParallelism
+    rows = [(i, None, None, f"line {i}") for i in range(4 * cores)]
+    spark.createDataFrame(rows, RECORD_SCHEMA).coalesce(1).write.parquet(str(tmp_path / "thin.parquet"))
+    spark.createDataFrame(rows, RECORD_SCHEMA).repartition(2 * cores).write.parquet(str(tmp_path / "wide.parquet"))
+    assert "RoundRobinPartitioning" in _plan(read_log(spark, str(tmp_path), "thin"))
+    assert "RoundRobinPartitioning" not in _plan(read_log(spark, str(tmp_path), "wide"))
