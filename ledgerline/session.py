@@ -6,8 +6,12 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-# Settings every job relies on: UTC time, adaptive execution, no web UI.
+# Settings every job relies on: UTC time, adaptive execution, no web UI, and
+# streaming state in RocksDB (off-heap, spills to disk) since retraction keeps
+# one state row per key.
 DEFAULT_CONF = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
