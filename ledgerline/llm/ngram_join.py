@@ -5,8 +5,8 @@
    certainly unique n-grams has no links and only keeps its count.
 2. Texts with equal n-gram sets form one class, represented by its smallest id.
 3. Linked sets share one of their first n-grams in any fixed order, so classes
-   meet per n-gram of that prefix.  Each class is first compared with the
-   smallest id it meets, which collapses large groups of near copies.
+   meet per n-gram of that prefix.  Each class is first compared with the one
+   it meets most often, which joins most near copies.
 4. Classes that meet and are still apart go into signature trees: nodes hold
    the OR of their members' token bitmaps and their range of sizes.  A dual
    traversal drops node pairs whose largest possible overlap is too small or
@@ -229,18 +229,25 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
                 yield pa.RecordBatch.from_arrays([pa.array(first), pa.array(np.full(len(first), node))], ["token", "id"])
 
     meets = nodes.mapInArrow(prefixes, "token LONG, id LONG")
-    hubs = meets.groupBy("token").agg(F.min("id").alias("a"), F.max("id").alias("last")).filter("a < last")
-    star = stored(_linked(meets.join(hubs, "token").filter("id <> a").select("a", F.col("id").alias("b")).distinct(),
-                          nodes, percent), "links")
-    labels = star.groupBy("b").agg(F.min("a").alias("label"))
-
-    # All but the smallest member of each group, which has been compared with the others.
-    rest = (meets.join(hubs.select("token", "a"), "token").filter("id <> a")
-            .join(labels, F.col("id") == F.col("b"), "left")
-            .select("token", "id", F.coalesce("label", "id").alias("label")))
-    apart = (rest.groupBy("token").agg(F.min("label").alias("low"), F.max("label").alias("high"),
-                                       F.count(F.lit(1)).alias("members")).filter("low < high")
-             .select("token", F.ceil(F.col("members") / BLOCK).cast("int").alias("blocks")))
+    shared = stored(meets.join(meets.groupBy("token").agg(F.count(F.lit(1)).alias("members")).filter("members > 1"), "token"),
+                    "meetings")
+    # One partner per class.  Every group names its member with most company, which in a family of
+    # edited copies is the least edited one; each class takes the one named to it most often.
+    company = shared.groupBy("id").agg(F.sum("members").alias("company"))
+    hubs = shared.join(company, "id").groupBy("token").agg(F.max_by("id", "company").alias("a"))
+    partners = (shared.join(hubs, "token").filter("id <> a").groupBy("a", "id").agg(F.count(F.lit(1)).alias("n"))
+                .groupBy("id").agg(F.max_by("a", "n").alias("a")).select("a", F.col("id").alias("b")))
+    star = stored(_linked(partners, nodes, percent), "links")
+    labels = components(star).withColumnRenamed("id", "b")
+
+    labelled = (shared.join(labels, F.col("id") == F.col("b"), "left")
+                .select("token", "members", "id", F.coalesce("component", "id").alias("label")))
+    # Groups still apart; of those with the same members, one is enough.
+    apart = (labelled.groupBy("token").agg(
+        F.min("label").alias("low"), F.max("label").alias("high"), F.first("members").alias("members"),
+        F.bit_xor(F.xxhash64("id")).alias("x"), F.bit_xor(F.xxhash64("id", F.lit(1))).alias("y")).filter("low < high")
+        .groupBy("members", "x", "y").agg(F.min("token").alias("token"))
+        .select("token", F.ceil(F.col("members") / BLOCK).cast("int").alias("blocks")))
 
     def signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -250,7 +257,7 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
                  pa.array([_bitmap(x) for x in own], pa.binary())], ["id", "size", "bitmap"])
 
     # A group of several blocks is compared block by block: each member goes to its block's row and column of cells.
-    cells = (rest.join(apart, "token").join(nodes.mapInArrow(signatures, "id LONG, size LONG, bitmap BINARY"), "id")
+    cells = (labelled.join(apart, "token").join(nodes.mapInArrow(signatures, "id LONG, size LONG, bitmap BINARY"), "id")
              .withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
              .select("token", F.least("block", "other").alias("row"), F.greatest("block", "other").alias("col"),

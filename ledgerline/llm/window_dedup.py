@@ -1,10 +1,10 @@
 """Removal of word windows that an earlier document already has.
 
 A count-min sketch over all texts first tells which windows may repeat; only
-those are then grouped exactly, by a 128-bit hash of their words.  The sketch
-counts one anchor per window, the smallest hash among its shorter windows:
-equal windows share their anchor, so its count is never below the window's and
-no repeated window is lost, while neighbouring windows mostly share a cell.
+those are then grouped exactly, by a 96-bit hash of their words.  The sketch
+counts two anchors per window, the smallest and the largest hash among its shorter
+windows: equal windows share their anchors, so neither count is below the window's
+and no repeated window is lost, while neighbouring windows mostly share a cell.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,16 +21,19 @@ from ledgerline.llm.repeat_sketch import maybe_repeated, repeated_elements
 from ledgerline.llm.texts import utf8, window_hashes, word_hashes
 
 
-def _anchors(hashes: np.ndarray, window: int) -> np.ndarray:
-    """Per window, the smallest hash among the windows of half its length in it."""
+def _anchors(hashes: np.ndarray, window: int) -> list[np.ndarray]:
+    """Per window, the smallest and the largest hash among the windows of half its length in it."""
     short = window // 2 + 1
     small = window_hashes(hashes, short)
     m = max(len(hashes) - window + 1, 0)
-    out = small[:m].copy()
-    for j in range(1, window - short + 1):
-        np.minimum(out, small[j:j + m], out=out)
-    # The smallest of several hashes is no longer uniform; spread it over all cells.
-    return (out ^ (out >> np.uint64(31))) * np.uint64(0xBF58476D1CE4E5B9)
+    out = []
+    for small in (small, ~small):
+        least = small[:m].copy()
+        for j in range(1, window - short + 1):
+            np.minimum(least, small[j:j + m], out=least)
+        # The smallest of several hashes is no longer uniform; spread it over all cells.
+        out.append((least ^ (least >> np.uint64(31))) * np.uint64(0xBF58476D1CE4E5B9))
+    return out
 
 
 def remove_repeated_windows(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
@@ -44,28 +48,37 @@ def remove_repeated_windows(docs: DataFrame, doc_id: str = "doc_id", text: str =
     """
     docs = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"),
                        F.xxhash64(F.col(text)).alias("version"))
-    known = docs.filter("doc_id IS NOT NULL")
     sketch = repeated_elements(
-        known, "text", lambda t: np.unique(_anchors(word_hashes(t.split()), window)), per_byte=0.06)
+        docs.filter("doc_id IS NOT NULL"), "text",
+        lambda t: np.unique(np.concatenate(_anchors(word_hashes(t.split()), window))), per_byte=0.12)
+
+    # All windows of a whole copy start in the first document with that text, so only the first is cut into windows.
+    keys = docs.select("doc_id", "version", F.xxhash64("text", F.lit(1)).alias("check")).filter("doc_id IS NOT NULL")
+    firsts = keys.groupBy("version", "check").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
+    copies = (keys.join(firsts.filter("first < last"), ["version", "check"]).filter("doc_id > first")
+              .select("doc_id", "version", F.lit(True).alias("copy")).distinct())
+    marked = docs.join(copies, ["doc_id", "version"], "left")
 
     def candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows, found = [], [[np.empty(0, np.uint64)], [np.empty(0, np.uint64)], [np.empty(0, np.int32)]]
-            for value in utf8(batch, "text"):
-                hashes = word_hashes(value.split())
-                at = np.flatnonzero(maybe_repeated(sketch.value, _anchors(hashes, window)))
+            rows, found = [], [[np.empty(0, np.uint64)], [np.empty(0, np.int32)], [np.empty(0, np.int32)]]
+            skip = pc.or_(batch.column("copy").is_valid(), batch.column("doc_id").is_null()).to_pylist()
+            for value, skipped in zip(utf8(batch, "text"), skip):
+                hashes = word_hashes([] if skipped else value.split())
+                low, high = _anchors(hashes, window)
+                at = np.flatnonzero(maybe_repeated(sketch.value, low) & maybe_repeated(sketch.value, high))
                 rows.append(len(at))
                 if len(at):
-                    for column, values in zip(found, (window_hashes(hashes, window)[at],
-                                                      window_hashes(hashes, window, 1)[at], at.astype(np.int32))):
+                    second = window_hashes(hashes, window, 1)[at].astype(np.uint32).view(np.int32)
+                    for column, values in zip(found, (window_hashes(hashes, window)[at], second, at.astype(np.int32))):
                         column.append(values)
             a, b, at = map(np.concatenate, found)
             row = pa.array(np.repeat(np.arange(len(rows)), rows))
             yield pa.RecordBatch.from_arrays(
-                [pa.array(a.view(np.int64)), pa.array(b.view(np.int64)), batch.column("doc_id").take(row),
+                [pa.array(a.view(np.int64)), pa.array(b), batch.column("doc_id").take(row),
                  batch.column("version").take(row), pa.array(at)], ["a", "b", "doc_id", "version", "start"])
 
-    windows = known.mapInArrow(candidates, "a LONG, b LONG, doc_id LONG, version LONG, start INT")
+    windows = marked.mapInArrow(candidates, "a LONG, b INT, doc_id LONG, version LONG, start INT")
     shared = (windows.groupBy("a", "b").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
               .filter("first < last").select("a", "b", "first"))
     starts = (windows.join(shared, ["a", "b"]).filter("doc_id > first")
@@ -74,9 +87,11 @@ def remove_repeated_windows(docs: DataFrame, doc_id: str = "doc_id", text: str =
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
-            for value, repeated in zip(utf8(batch, "text"), batch.column("starts")):
+            for value, copy, repeated in zip(utf8(batch, "text"), batch.column("copy"), batch.column("starts")):
                 words = value.split()
-                if repeated.is_valid:
+                if copy.is_valid:
+                    kept = words if len(words) < window else []
+                elif repeated.is_valid:
                     edge = np.zeros(len(words) + 1, np.int32)
                     at = repeated.values.to_numpy(zero_copy_only=False)
                     edge[at] += 1
@@ -91,5 +106,5 @@ def remove_repeated_windows(docs: DataFrame, doc_id: str = "doc_id", text: str =
                 [batch.column("doc_id"), pa.array(n, pa.int64()), pa.array(gone, pa.int64()),
                  pa.array(kept, pa.binary()).cast(pa.string())], ["doc_id", "n_words", "n_removed", "kept"])
 
-    return docs.join(starts, ["doc_id", "version"], "left").select("doc_id", "text", "starts").mapInArrow(
+    return marked.join(starts, ["doc_id", "version"], "left").select("doc_id", "text", "copy", "starts").mapInArrow(
         cut, "doc_id LONG, n_words LONG, n_removed LONG, kept STRING")
