@@ -52,7 +52,7 @@ class SignatureTree:
     """Members ordered by size in a binary tree, level by level from the leaves."""
 
     def __init__(self, ids: np.ndarray, sizes: np.ndarray, labels: np.ndarray, bitmaps: np.ndarray):
-        order = np.lexsort((ids, sizes))
+        self.order = order = np.lexsort((ids, sizes))
         self.ids, self.sizes, self.labels, self.bitmaps = ids[order], sizes[order], labels[order], bitmaps[order]
         starts = np.arange(0, len(ids), LEAF)
         at = lambda f, x: f.reduceat(x, starts, axis=0)
@@ -118,7 +118,11 @@ def _tree_pairs(rows: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.Rec
     """Rows sorted by cell; each cell holds one block of a group, or two to be compared."""
     def tree(t: pa.Table) -> SignatureTree:
         bits = np.frombuffer(b"".join(t.column("bitmap").to_pylist()), np.uint64).reshape(len(t), -1)
-        return SignatureTree(t.column("id").to_numpy(), t.column("size").to_numpy(), t.column("label").to_numpy(), bits)
+        out = SignatureTree(t.column("id").to_numpy(), t.column("size").to_numpy(), t.column("label").to_numpy(), bits)
+        groups = np.empty(len(t), object)
+        groups[:] = [np.frombuffer(g, np.int64) for g in t.column("groups").to_pylist()]
+        out.groups = groups[out.order]
+        return out
 
     def joined(parts: list[pa.RecordBatch]) -> pa.RecordBatch:
         t = pa.Table.from_batches(parts)
@@ -130,6 +134,10 @@ def _tree_pairs(rows: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.Rec
             left, right = tree(t.filter(pa.array(side == 0))), tree(t.filter(pa.array(side == 1)))
         if one_block or 0 < side.sum() < len(side):
             i, j = left.pairs(right, percent)
+            # Two members may meet in many groups; only the first group they share names them.
+            here = t.column("token")[0].as_py()
+            first = [np.intersect1d(x, y, assume_unique=True)[0] == here for x, y in zip(left.groups[i], right.groups[j])]
+            i, j = i[np.array(first, bool)], j[np.array(first, bool)]
             a, b = left.ids[i], right.ids[j]
         return pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], ["a", "b"])
 
@@ -256,13 +264,21 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
                 [batch.column("id"), pa.array([len(x) for x in own], pa.int64()),
                  pa.array([_bitmap(x) for x in own], pa.binary())], ["id", "size", "bitmap"])
 
+    def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            groups = [np.sort(np.array(g, np.int64)).tobytes() for g in batch.column("groups").to_pylist()]
+            yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(groups, pa.binary())], ["id", "groups"])
+
+    members = stored(labelled.join(apart, "token"), "apart")
+    groups = (members.groupBy("id").agg(F.collect_list("token").alias("groups"))
+              .mapInArrow(packed, "id LONG, groups BINARY"))
     # A group of several blocks is compared block by block: each member goes to its block's row and column of cells.
-    cells = (labelled.join(apart, "token").join(nodes.mapInArrow(signatures, "id LONG, size LONG, bitmap BINARY"), "id")
+    cells = (members.join(nodes.mapInArrow(signatures, "id LONG, size LONG, bitmap BINARY").join(groups, "id"), "id")
              .withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
              .select("token", F.least("block", "other").alias("row"), F.greatest("block", "other").alias("col"),
                      F.when(F.col("block") > F.col("other"), 1).otherwise(0).alias("side"),
-                     "id", "size", "label", "bitmap"))
+                     "id", "size", "label", "bitmap", "groups"))
     pairs = (cells.repartition("token", "row", "col").sortWithinPartitions("token", "row", "col")
              .mapInArrow(lambda rows: _tree_pairs(rows, percent), "a LONG, b LONG").distinct())
     links = star.union(_linked(pairs, nodes, percent))
