@@ -26,17 +26,20 @@ STRICT_JSON = {
 
 # A decimal number written as text: optional sign, digits with an optional
 # fraction, optional exponent.
-DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 
 def parse_object(value: Column | str, fields: str) -> Column:
     """Parse ``value`` as a JSON object holding the declared top-level ``fields``.
 
     The result is NULL for empty text; otherwise a struct whose corrupt column
-    is set when the text is not a well-formed JSON object.
+    is set when the text is not one well-formed JSON object.
     """
-    return F.from_json(F.col(value) if isinstance(value, str) else value,
-                       f"{fields}, {CORRUPT} STRING", STRICT_JSON)
+    text = F.col(value) if isinstance(value, str) else value
+    # The parser stops at the end of the first value; as an array, the text must hold exactly one.
+    values = F.json_array_length(F.concat(F.lit("["), text, F.lit("]")))
+    alone = F.when(F.coalesce(values, F.lit(2)) <= 1, text).when(text.isNotNull(), F.lit("["))
+    return F.from_json(alone, f"{fields}, {CORRUPT} STRING", STRICT_JSON)
 
 
 def expand_decoded(df: DataFrame, keep: list[str], fields: list[Column]) -> DataFrame:
@@ -91,7 +94,8 @@ def lenient_long(variant: Column) -> Column:
     the same way, true as 1; false, null and anything else as 0.
     """
     return F.coalesce(variant.try_cast("bigint"),
-                      variant.try_cast("double").try_cast("bigint"),
+                      F.when(is_decimal_text(F.trim(variant.try_cast("string"))),
+                             variant.try_cast("double").try_cast("bigint")),
                       F.lit(0).cast("bigint"))
 
 

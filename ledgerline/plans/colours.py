@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from ledgerline.functions.text import contains_and_longer
 from ledgerline.operators.changelog import latest_per_key, live_value_counts, signed_deltas
 from ledgerline.operators.keyed_scan import SeqBlocks, running_totals
+from ledgerline.session import store_table
 from ledgerline.sources.logs import read_log
 
 TABLE = "colour_lines"
@@ -83,7 +84,7 @@ def _log(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def colour_updates(spark: SparkSession, base_dir: str) -> DataFrame:
     """Valid favourite-colour choices."""
-    return parse_choices(_log(spark, base_dir))
+    return store_table(parse_choices(_log(spark, base_dir)), "colour-updates")
 
 
 def colour_lines_rejected(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -31,6 +31,7 @@ from ledgerline.operators.changelog import (
     signed_deltas,
 )
 from ledgerline.operators.keyed_scan import SeqBlocks, previous_values, running_totals
+from ledgerline.session import store_table
 from ledgerline.sources.logs import read_log
 
 TABLE = "rating_actions"
@@ -107,14 +108,15 @@ def current_rating_table(valid: DataFrame) -> DataFrame:
 
 def rating_deltas_of(valid: DataFrame, blocks: SeqBlocks) -> DataFrame:
     """Signed changes to grouped aggregates: ``seq, sign, user_id, book_id, rating, rating_int``."""
-    deltas = signed_deltas(valid, PAIR, "seq", blocks,
+    needed = valid.select("seq", *PAIR, "rating", "rating_int")  # no payload goes through the ordered scan
+    deltas = signed_deltas(needed, PAIR, "seq", blocks,
                            {"rating": F.col("rating"), "rating_int": F.col("rating_int")}, present="rating")
     return deltas.select("seq", "sign", *PAIR, "rating", "rating_int")
 
 
 def change_kinds(valid: DataFrame, blocks: SeqBlocks) -> DataFrame:
     """Each action's effect on the current table: insert, update, delete or noop_delete."""
-    with_prev = previous_values(valid, PAIR, "seq", blocks, {"rating": F.col("rating")})
+    with_prev = previous_values(valid.select("seq", *PAIR, "rating"), PAIR, "seq", blocks, {"rating": F.col("rating")})
     prev = F.col("previous.rating")
     rating = F.col("rating")
     kind = (F.when(prev.isNull() & rating.isNotNull(), "insert")
@@ -241,8 +243,8 @@ def rating_actions_rejected(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def user_ratings(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The user-ratings changelog keyed by ``user-book``."""
-    return ratings_changelog(_valid(spark, base_dir))
+    """The user-ratings changelog keyed by ``user-book``, written once as a table."""
+    return store_table(ratings_changelog(_valid(spark, base_dir)), "user-ratings")
 
 
 def current_ratings(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -251,8 +253,8 @@ def current_ratings(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def rating_deltas(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Signed rating changes."""
-    return rating_deltas_of(_valid(spark, base_dir), _blocks(spark, base_dir))
+    """Signed rating changes, written once for the grouped results."""
+    return store_table(rating_deltas_of(_valid(spark, base_dir), _blocks(spark, base_dir)), "rating-deltas")
 
 
 def rating_change_kinds(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -63,12 +63,8 @@ def merge_word_batch(table: VersionedTable, batch_id: str, lines: DataFrame) ->
 
 
 def _merge_all(log: DataFrame, table: VersionedTable, merge, batches: int) -> DataFrame:
-    ranges = seq_ranges(log, batches)
-    for i, bounds in enumerate(ranges):
+    for i, bounds in enumerate(seq_ranges(log, batches)):
         merge(table, f"batch-{i:06d}", in_range(log, bounds))
-    if ranges:
-        # Merging the last batch again must change nothing.
-        merge(table, f"batch-{len(ranges) - 1:06d}", in_range(log, ranges[-1]))
     return table.current()
 
 
@@ -98,13 +94,7 @@ def publish_log(log: DataFrame, publisher: Publisher, batches: int = DEFAULT_BAT
 
 
 def transaction_publish(spark: SparkSession, base_dir: str, batches: int = DEFAULT_BATCHES) -> DataFrame:
-    """The transaction log published in bulk; a retried batch and a re-run add nothing."""
+    """The transaction log published in numbered batches, each of which replaces itself on a retry."""
     log = read_log(spark, base_dir, accounts.TABLE)
     publisher = Publisher(spark, new_run_dir(spark, "published-transactions"), RECORD_SCHEMA)
-    publish_log(log, publisher, batches)
-    ranges = seq_ranges(log, batches)
-    if ranges:
-        # A retry of one batch and a re-run of the whole job replace, never add.
-        publisher.publish(0, in_range(log, ranges[0]))
-        publish_log(log, publisher, batches)
-    return publisher.published()
+    return publish_log(log, publisher, batches)

@@ -27,11 +27,12 @@ def test_ids_are_strings_or_numbers_even_when_they_look_like_json(spark):
 
 
 def test_objects_and_number_text(spark):
-    values = ['{"r":1e1}', '{"r":4.50}', '{"r":"4"}', "[1]", "null", "{oops", "{'r':1}", '{"r":NaN}', '{"r":1} tail']
+    values = ['{"r":1e1}', '{"r":4.50}', '{"r":"4"}', "[1]", "null", "{oops", "{'r':1}", '{"r":NaN}', '{"r":1} tail',
+              '{"r":1}{"r":2}', '{"r":1},{"r":2}', ' {"r":1} ']
     df = spark.createDataFrame([(v,) for v in values], "value string")
     rows = df.select(parse_object(F.col("value"), "r STRING").alias("p")).select(
         is_object(F.col("p")).alias("obj"), F.col("p.r").alias("r")).collect()
-    assert [r.obj for r in rows] == [True, True, True, False, False, False, False, False, True]
+    assert [r.obj for r in rows] == [True, True, True, False, False, False, False, False, False, False, False, True]
     assert [r.r for r in rows[:3]] == ["10.0", "4.5", "4"]
 
 
@@ -45,3 +46,10 @@ def test_number_readings(spark):
     js = spark.createDataFrame([(a,) for a in amounts], "value string")
     got = [r.a for r in js.select(lenient_long(parse_object(F.col("value"), "a VARIANT")["a"]).alias("a")).collect()]
     assert got == [7, -3, 45, 45, 1, 0, 0, 0, 0, 2500000000]
+
+
+def test_numbers_with_other_text_are_no_numbers(spark):
+    df = spark.createDataFrame([("4",), ("4\n",), ("4.5",), ("45d",), ("1e1",)], "t string")
+    assert [r[0] for r in df.select(is_decimal_text(F.col("t"))).collect()] == [True, False, True, False, True]
+    values = F.from_json(F.concat(F.lit('{"a":"'), F.col("t"), F.lit('"}')), "a VARIANT")["a"]
+    assert [r[0] for r in df.filter("t <> '4\n'").select(lenient_long(values)).collect()] == [4, 4, 0, 10]
