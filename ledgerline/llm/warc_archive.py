@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm.texts import utf8
+from ledgerline.llm.texts import stored, utf8
 
 OPENING = b"WARC/1.1\r\n"
 CHUNK_BYTES = 65_536
@@ -59,8 +59,9 @@ def write_archives(pages: DataFrame, path: str, page_id: str = "page_id", url: s
     pages = pages.select(F.col(page_id).cast("long").alias("page_id"), F.col(url).cast("string").alias("url"),
                          F.col(html).alias("html"),
                          F.sha1(F.coalesce(F.col(html), F.lit("")).cast("binary")).alias("sha1"))
-    first = (pages.filter(F.coalesce(F.octet_length("html"), F.lit(0)) >= min_bytes)
-             .groupBy("sha1").agg(F.min("page_id").alias("first"), F.count(F.lit(1)).alias("n")).filter("n > 1"))
+    # As a table its size is known, so Spark moves the payloads only where copies are too many to broadcast.
+    first = stored(pages.filter(F.coalesce(F.octet_length("html"), F.lit(0)) >= min_bytes).groupBy("sha1")
+                   .agg(F.min("page_id").alias("first"), F.count(F.lit(1)).alias("n")).filter("n > 1"), "copies")
     pages = pages.join(first, "sha1", "left").select(
         "page_id", "url", "html", base32_digest(F.col("sha1")).alias("digest"),
         F.when(F.col("page_id") != F.col("first"), F.col("first")).alias("refers_to"),
