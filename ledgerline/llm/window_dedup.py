@@ -47,15 +47,16 @@ def remove_repeated_windows(docs: DataFrame, doc_id: str = "doc_id", text: str =
     left whole and affects no other row.
     """
     docs = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"),
-                       F.xxhash64(F.col(text)).alias("version"))
+                       F.hash(F.col(text)).alias("version"))
     sketch = repeated_elements(
         docs.filter("doc_id IS NOT NULL"), "text",
         lambda t: np.unique(np.concatenate(_anchors(word_hashes(t.split()), window))), per_byte=0.12)
 
     # All windows of a whole copy start in the first document with that text, so only the first is cut into windows.
-    keys = docs.select("doc_id", "version", F.xxhash64("text", F.lit(1)).alias("check")).filter("doc_id IS NOT NULL")
-    firsts = keys.groupBy("version", "check").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
-    copies = (keys.join(firsts.filter("first < last"), ["version", "check"]).filter("doc_id > first")
+    keys = docs.select("doc_id", "version", F.xxhash64("text").alias("x"), F.xxhash64("text", F.lit(1)).alias("y")).filter(
+        "doc_id IS NOT NULL")
+    firsts = keys.groupBy("x", "y").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
+    copies = (keys.join(firsts.filter("first < last"), ["x", "y"]).filter("doc_id > first")
               .select("doc_id", "version", F.lit(True).alias("copy")).distinct())
     marked = docs.join(copies, ["doc_id", "version"], "left")
 
@@ -78,7 +79,7 @@ def remove_repeated_windows(docs: DataFrame, doc_id: str = "doc_id", text: str =
                 [pa.array(a.view(np.int64)), pa.array(b), batch.column("doc_id").take(row),
                  batch.column("version").take(row), pa.array(at)], ["a", "b", "doc_id", "version", "start"])
 
-    windows = marked.mapInArrow(candidates, "a LONG, b INT, doc_id LONG, version LONG, start INT")
+    windows = marked.mapInArrow(candidates, "a LONG, b INT, doc_id LONG, version INT, start INT")
     shared = (windows.groupBy("a", "b").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
               .filter("first < last").select("a", "b", "first"))
     starts = (windows.join(shared, ["a", "b"]).filter("doc_id > first")
