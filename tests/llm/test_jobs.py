@@ -83,7 +83,11 @@ def test_each_source_comes_near_its_target(spark):
     for source in {r.source for r in got}:
         own = [r for r in got if r.source == source]
         assert all(r.size == len(re.findall(r"[^\x20\x09-\x0D]+", r.text or "")) and 0 <= r.uses <= 3 for r in own)
-        assert abs(sum(r.size * r.uses for r in own) - own[0].target) <= 0.5 * max(r.size for r in own) + 1
+        # Rows that repeat an id are used alike, so together they are the smallest step.
+        steps = Counter()
+        for r in own:
+            steps[r.doc_id] += r.size
+        assert abs(sum(r.size * r.uses for r in own) - own[0].target) <= 0.5 * max(steps.values()) + 1
     empty = source_mix.mix(df.limit(0), F.array("source"), source_mix.word_count("text"), F.col("doc_id"))
     assert empty.collect() == []
 
