@@ -10,12 +10,13 @@
 4. Classes that meet and are still apart go into signature trees: nodes hold
    the OR of their members' token bitmaps and their range of sizes.  A dual
    traversal drops node pairs whose largest possible overlap is too small or
-   whose members are linked already; what remains is compared exactly.
+   whose members are linked already; pairs left over face bitmaps as wide as
+   their sets, and what remains is compared exactly.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -42,12 +43,17 @@ def least_overlap(size: int, percent: int) -> int:
     return -(-size * percent // 100)
 
 
-def _bitmap(tokens: np.ndarray) -> bytes:
-    bits = np.zeros(BITMAP_BYTES * 8, np.uint8)
-    bits[tokens % np.uint64(BITMAP_BYTES * 8)] = 1
+def _bitmap(tokens: np.ndarray, n_bits: int = BITMAP_BYTES * 8) -> bytes:
+    bits = np.zeros(n_bits, np.uint8)
+    bits[tokens % np.uint64(n_bits)] = 1
     return np.packbits(bits).tobytes()
 
 
+def _wide_bitmap(tokens: np.ndarray) -> bytes:
+    """A bitmap of at least eight bits per element, its width a power of two."""
+    return _bitmap(tokens, 1 << max(6, (8 * len(tokens) - 1).bit_length()))
+
+
 class SignatureTree:
     """Members ordered by size in a binary tree, level by level from the leaves."""
 
@@ -156,22 +162,36 @@ def _tree_pairs(rows: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.Rec
         yield joined(held)
 
 
-def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs whose sets are similar enough, by exact intersection."""
+def _compared(pairs: DataFrame, sets: DataFrame, value: str,
+              keep: Callable[[np.ndarray, int, np.ndarray, int], bool]) -> DataFrame:
+    """The pairs whose two ends pass ``keep(value, size, value, size)``, values read as 64-bit words."""
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ok = []
-            for x, y in zip(batch.column("x").to_pylist(), batch.column("y").to_pylist()):
-                x, y = np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)
-                common = len(np.intersect1d(x, y, assume_unique=True))
-                ok.append(100 * common >= percent * (len(x) + len(y) - common))
+            ends = zip(*[batch.column(c).to_pylist() for c in ("x", "nx", "y", "ny")])
+            ok = [keep(np.frombuffer(x, np.uint64), nx, np.frombuffer(y, np.uint64), ny) for x, nx, y, ny in ends]
             yield batch.select(["a", "b"]).filter(pa.array(ok, pa.bool_()))
 
-    size = F.octet_length("tokens")
-    both = (pairs.join(sets.select(F.col("id").alias("a"), F.col("tokens").alias("x"), size.alias("nx")), "a")
-            .join(sets.select(F.col("id").alias("b"), F.col("tokens").alias("y"), size.alias("ny")), "b")
-            .filter(f"100 * least(nx, ny) >= {percent} * greatest(nx, ny)"))
-    return both.select("a", "b", "x", "y").mapInArrow(compare, "a LONG, b LONG")
+    both = (pairs.join(sets.select(F.col("id").alias("a"), F.col(value).alias("x"), F.col("size").alias("nx")), "a")
+            .join(sets.select(F.col("id").alias("b"), F.col(value).alias("y"), F.col("size").alias("ny")), "b"))
+    return both.select("a", "b", "x", "nx", "y", "ny").mapInArrow(compare, "a LONG, b LONG")
+
+
+def _may_link(pairs: DataFrame, signatures: DataFrame, percent: int) -> DataFrame:
+    """The pairs that bitmaps as wide as their sets leave possible; they take an eighth of the sets' bytes."""
+    def keep(x: np.ndarray, nx: int, y: np.ndarray, ny: int) -> bool:
+        width = min(len(x), len(y))
+        x, y = (np.bitwise_or.reduce(bits.reshape(-1, width)) for bits in (x, y))
+        most = min(nx - np.bitwise_count(x & ~y).sum(dtype=int), ny - np.bitwise_count(y & ~x).sum(dtype=int))
+        return bool((100 + percent) * most >= percent * (nx + ny))
+    return _compared(pairs, signatures, "wide", keep)
+
+
+def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs whose sets are similar enough, by exact intersection."""
+    def keep(x: np.ndarray, nx: int, y: np.ndarray, ny: int) -> bool:
+        common = len(np.intersect1d(x, y, assume_unique=True))
+        return 100 * common >= percent * (nx + ny - common)
+    return _compared(pairs, sets, "tokens", keep)
 
 
 def components(edges: DataFrame) -> DataFrame:
@@ -223,27 +243,35 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
 
     sets = stored(docs.mapInArrow(sets_of, "doc_id LONG, n_shingles LONG, tokens BINARY")
                   .withColumn("class", F.when(F.col("doc_id").isNotNull(), F.sha2("tokens", 256))), "sets")
-    ids = sets.filter("class IS NOT NULL").groupBy("class").agg(F.min("doc_id").alias("id"))
-    classes = stored(sets.join(ids, "class").filter("doc_id = id").dropDuplicates(["class"])
+    classes = stored(sets.filter("class IS NOT NULL").groupBy("class")
+                     .agg(F.min("doc_id").alias("id"), F.first("tokens").alias("tokens"))
                      .select(F.monotonically_increasing_id().alias("class_no"), "id", "tokens", "class"), "classes")
     # A repeated id may stand for several sets; they are told apart by number and joined by id at the end.
-    nodes = classes.select(F.col("class_no").alias("id"), "tokens")
+    nodes = classes.select(F.col("class_no").alias("id"), "tokens",
+                           (F.octet_length("tokens") / 8).cast("long").alias("size"))
 
     def prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for node, value in zip(batch.column("id").to_pylist(), batch.column("tokens").to_pylist()):
                 own = np.frombuffer(value, np.int64)
                 first = own[:len(own) - least_overlap(len(own), percent) + 1]
-                yield pa.RecordBatch.from_arrays([pa.array(first), pa.array(np.full(len(first), node))], ["token", "id"])
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(first), pa.array(np.full(len(first), node)), pa.array(np.full(len(first), len(own), np.int32))],
+                    ["token", "id", "size"])
 
-    meets = nodes.mapInArrow(prefixes, "token LONG, id LONG")
+    meets = nodes.mapInArrow(prefixes, "token LONG, id LONG, size INT")
     shared = stored(meets.join(meets.groupBy("token").agg(F.count(F.lit(1)).alias("members")).filter("members > 1"), "token"),
                     "meetings")
-    # One partner per class.  Every group names its member with most company, which in a family of
-    # edited copies is the least edited one; each class takes the one named to it most often.
+    # One partner per class.  Every group names, for each order of size, its member with most company, which in a
+    # family of edited copies is the least edited one; each class takes the one of fitting size named to it most often.
+    shared = shared.withColumn("order", F.floor(F.log2("size")))
     company = shared.groupBy("id").agg(F.sum("members").alias("company"))
-    hubs = shared.join(company, "id").groupBy("token").agg(F.max_by("id", "company").alias("a"))
-    partners = (shared.join(hubs, "token").filter("id <> a").groupBy("a", "id").agg(F.count(F.lit(1)).alias("n"))
+    hubs = (shared.join(company, "id").groupBy("token", "order")
+            .agg(F.max_by(F.struct(F.col("id").alias("a"), F.col("size").alias("a_size")), "company").alias("hub"))
+            .select("token", "order", "hub.*"))
+    partners = (shared.join(hubs, ["token", "order"])
+                .filter(f"id <> a AND 100 * least(size, a_size) >= {percent} * greatest(size, a_size)")
+                .groupBy("a", "id").agg(F.count(F.lit(1)).alias("n"))
                 .groupBy("id").agg(F.max_by("a", "n").alias("a")).select("a", F.col("id").alias("b")))
     star = stored(_linked(partners, nodes, percent), "links")
     labels = components(star).withColumnRenamed("id", "b")
@@ -257,23 +285,24 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
         .groupBy("members", "x", "y").agg(F.min("token").alias("token"))
         .select("token", F.ceil(F.col("members") / BLOCK).cast("int").alias("blocks")))
 
-    def signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def bitmaps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             own = [np.frombuffer(x, np.uint64) for x in batch.column("tokens").to_pylist()]
             yield pa.RecordBatch.from_arrays(
-                [batch.column("id"), pa.array([len(x) for x in own], pa.int64()),
-                 pa.array([_bitmap(x) for x in own], pa.binary())], ["id", "size", "bitmap"])
+                [batch.column("id"), batch.column("size"), pa.array([_bitmap(x) for x in own], pa.binary()),
+                 pa.array([_wide_bitmap(x) for x in own], pa.binary())], ["id", "size", "bitmap", "wide"])
 
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             groups = [np.sort(np.array(g, np.int64)).tobytes() for g in batch.column("groups").to_pylist()]
             yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(groups, pa.binary())], ["id", "groups"])
 
+    signatures = nodes.mapInArrow(bitmaps, "id LONG, size LONG, bitmap BINARY, wide BINARY")
     members = stored(labelled.join(apart, "token"), "apart")
     groups = (members.groupBy("id").agg(F.collect_list("token").alias("groups"))
               .mapInArrow(packed, "id LONG, groups BINARY"))
     # A group of several blocks is compared block by block: each member goes to its block's row and column of cells.
-    cells = (members.join(nodes.mapInArrow(signatures, "id LONG, size LONG, bitmap BINARY").join(groups, "id"), "id")
+    cells = (members.join(signatures.drop("wide").join(groups, "id"), "id")
              .withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
              .select("token", F.least("block", "other").alias("row"), F.greatest("block", "other").alias("col"),
@@ -281,14 +310,16 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
                      "id", "size", "label", "bitmap", "groups"))
     pairs = (cells.repartition("token", "row", "col").sortWithinPartitions("token", "row", "col")
              .mapInArrow(lambda rows: _tree_pairs(rows, percent), "a LONG, b LONG").distinct())
-    links = star.union(_linked(pairs, nodes, percent))
+    possible = stored(_may_link(stored(pairs, "pairs"), signatures, percent), "possible-pairs")
+    links = star.union(_linked(possible, nodes, percent))
 
     name = classes.select(F.col("class_no"), "id")
     named = (links.join(name.select(F.col("class_no").alias("a"), F.col("id").alias("x")), "a")
              .join(name.select(F.col("class_no").alias("b"), F.col("id").alias("y")), "b")
              .select(F.col("x").alias("a"), F.col("y").alias("b")))
     # Copies whose id also stands for other sets link those sets' groups.
-    same = sets.join(ids, "class").select(F.col("id").alias("a"), F.col("doc_id").alias("b")).filter("a <> b")
+    same = (sets.select("class", F.col("doc_id").alias("b")).join(classes.select("class", F.col("id").alias("a")), "class")
+            .select("a", "b").filter("a <> b"))
     groups = components(named.union(same))
     return (sets.join(groups, F.col("doc_id") == F.col("id"), "left")
             .select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id")))
