@@ -11,8 +11,7 @@ scan in two levels:
    exclusive prefix is joined back as the block's carry-in.
 
 Block summaries come from ordinary aggregations, which combine map-side, so
-no stage holds more than one block of any key.  When the whole log fits in a
-single block the second level is skipped and the plan is one window.
+no stage holds more than one block of any key.  Logs of every size take this path.
 """
 
 from __future__ import annotations
@@ -28,42 +27,50 @@ from ledgerline.session import checkpoint_root
 BLOCK = "_blk"
 
 # A block never needs to be smaller than this many rows: one task scans a
-# million rows in well under a second, so smaller logs keep a single window.
+# million rows in well under a second.
 MIN_BLOCK_ROWS = 1 << 20
+# Ranges of equal row counts; gaps in the ordering column unbalance one range at most.
+RANGES = 64
 
 
 @dataclass(frozen=True)
 class SeqBlocks:
-    """Contiguous ranges of the ordering column: ``(seq - low) div width``."""
+    """Ranges of the ordering column with about equal row counts, each cut evenly into ``pieces`` blocks."""
 
-    low: int
-    width: int
-    count: int
+    starts: tuple[int, ...]
+    end: int
+    pieces: int
 
     @staticmethod
     def of(df: DataFrame, order_col: str = "seq", min_block_rows: int = MIN_BLOCK_ROWS) -> "SeqBlocks":
-        """Choose blocks for ``df`` from the bounds and size of its order column.
+        """Choose blocks for ``df`` from the size and quantiles of its order column.
 
-        Blocks hold about ``max(min_block_rows, sqrt(n))`` rows on evenly spread
-        logs, so both scan levels stay near ``sqrt(n)`` rows per group at any
-        scale.  Only one summary row reaches the driver.
+        Blocks hold about ``max(min_block_rows, sqrt(n))`` rows, so both scan
+        levels stay near ``sqrt(n)`` rows per group at any scale.  Only one
+        summary row reaches the driver.
         """
-        row = df.agg(F.min(order_col).alias("lo"), F.max(order_col).alias("hi"),
-                     F.count(F.lit(1)).alias("n")).first()
-        if row is None or row["n"] == 0 or row["lo"] is None:
-            return SeqBlocks(0, 1, 1)
-        lo, hi, n = int(row["lo"]), int(row["hi"]), int(row["n"])
-        rows_per_block = max(min_block_rows, math.isqrt(n))
-        count = max(1, math.ceil(n / rows_per_block))
-        width = max(1, math.ceil((hi - lo + 1) / count))
-        return SeqBlocks(lo, width, math.ceil((hi - lo + 1) / width))
+        row = df.agg(F.min(order_col).alias("low"), F.max(order_col).alias("high"), F.count(order_col).alias("n"),
+                     F.percentile_approx(order_col, [i / RANGES for i in range(1, RANGES)], 10_000).alias("cuts")).first()
+        if not row["n"]:
+            return SeqBlocks((0,), 0, 1)
+        blocks = math.ceil(row["n"] / max(min_block_rows, math.isqrt(row["n"])))
+        ranges = min(blocks, RANGES)
+        cuts = {int(row["cuts"][RANGES * i // ranges - 1]) + 1 for i in range(1, ranges)}
+        low, high = int(row["low"]), int(row["high"])
+        return SeqBlocks((low, *sorted(c for c in cuts if low < c <= high)), high, math.ceil(blocks / ranges))
 
     def column(self, order_col: str = "seq") -> Column:
-        return F.floor((F.col(order_col) - F.lit(self.low)) / F.lit(self.width)).cast("bigint")
+        """The block number of a row, ascending with the order column."""
+        value = F.col(order_col)
+        bounds = [*self.starts, self.end + 1]
 
-    @property
-    def single(self) -> bool:
-        return self.count <= 1
+        def block(first: int, last: int) -> Column:
+            if first == last:
+                width = math.ceil((bounds[first + 1] - bounds[first]) / self.pieces)
+                return F.lit(first * self.pieces) + F.floor((value - F.lit(bounds[first])) / F.lit(width))
+            middle = (first + last + 1) // 2
+            return F.when(value < bounds[middle], block(first, middle - 1)).otherwise(block(middle, last))
+        return block(0, len(self.starts) - 1).cast("bigint")
 
 
 def _materialize(df: DataFrame) -> DataFrame:
@@ -103,10 +110,6 @@ def running_totals(df: DataFrame, keys: list[str], order: list[str], blocks: Seq
         *[F.sum(f"_v_{n}").over(upto).alias(f"_b_{n}") for n in sums],
         *[F.max(f"_v_{n}").over(upto).alias(f"_b_{n}") for n in maxes],
         F.lead(F.lit(1)).over(w).isNull().alias("_last"))
-    if blocks.single:
-        return local.select(*base,
-                            *[F.coalesce(F.col(f"_l_{n}"), F.lit(0)).alias(n) for n in sums],
-                            *[F.col(f"_l_{n}").alias(n) for n in maxes])
     local = _materialize(local)
     # Block totals are the inclusive running values at each block's last row;
     # taking them from the scanned rows keeps the scan's partitioning.
@@ -115,9 +118,6 @@ def running_totals(df: DataFrame, keys: list[str], order: list[str], blocks: Seq
     prefix = totals.select(*keys, BLOCK,
                            *[F.sum(f"_b_{n}").over(wb).alias(f"_p_{n}") for n in sums],
                            *[F.max(f"_b_{n}").over(wb).alias(f"_p_{n}") for n in maxes])
-    if not keys:
-        # One row per block: the block count bounds this side's size.
-        prefix = F.broadcast(prefix)
     joined = local.join(prefix, [*keys, BLOCK], "left")
     return joined.select(
         *base,
@@ -138,15 +138,11 @@ def previous_values(df: DataFrame, keys: list[str], order_col: str, blocks: SeqB
     local = d.select(*base, BLOCK, "_cur", F.lag("_cur").over(w).alias("_prev_in"),
                      (F.row_number().over(w) == 1).alias("_first"),
                      F.lead(F.lit(1)).over(w).isNull().alias("_last"))
-    if blocks.single:
-        return local.select(*base, F.col("_prev_in").alias(out))
     local = _materialize(local)
     # Each block's last row carries into the key's next block.
     lasts = local.filter(F.col("_last")).select(*keys, BLOCK, F.col("_cur").alias("_tail"))
     wb = Window.partitionBy(*keys).orderBy(BLOCK)
     carry = lasts.select(*keys, BLOCK, F.lag("_tail").over(wb).alias("_carry"))
-    if not keys:
-        carry = F.broadcast(carry)
     joined = local.join(carry, [*keys, BLOCK], "left")
     return joined.select(*base, F.when(F.col("_first"), F.col("_carry"))
                          .otherwise(F.col("_prev_in")).alias(out))

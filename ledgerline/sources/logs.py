@@ -17,24 +17,9 @@ def log_path(base_dir: str, table: str) -> str:
     return f"{base_dir.rstrip('/')}/{table}.parquet"
 
 
-def read_log(spark: SparkSession, base_dir: str, table: str, spread: bool = True) -> DataFrame:
-    """Read a log table as a batch DataFrame with the record schema.
-
-    With ``spread``, a log stored in fewer splits than the cluster has cores
-    (a single large row group, say) is redistributed round-robin so that
-    payload decoding runs on every core.  Logs already read in enough splits
-    are left as they are: no shuffle is added at scale.
-    """
-    df = spark.read.schema(RECORD_SCHEMA).parquet(log_path(base_dir, table))
-    return spread_thin_input(df) if spread else df
-
-
-def spread_thin_input(df: DataFrame) -> DataFrame:
-    """Round-robin ``df`` over all cores when it arrives in fewer partitions."""
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+def read_log(spark: SparkSession, base_dir: str, table: str) -> DataFrame:
+    """Read a log table as a batch DataFrame with the record schema."""
+    return spark.read.schema(RECORD_SCHEMA).parquet(log_path(base_dir, table))
 
 
 def read_log_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None,
@@ -50,26 +35,34 @@ def read_log_stream(spark: SparkSession, path: str, max_files_per_trigger: int |
     return reader.load(path)
 
 
-def read_kafka_stream(spark: SparkSession, bootstrap: str, topic: str) -> DataFrame:
-    """Read a Kafka topic from its earliest offset in the record shape.
+def kafka_records(raw: DataFrame) -> DataFrame:
+    """The record shape of rows with a Kafka source's columns.
 
-    ``seq`` is the offset, which orders records within a partition; keep each
-    key in one partition (the producer's default) so that "latest" is well
-    defined.  Needs the Kafka connector on the classpath.
+    Offsets repeat across partitions, so ``seq`` holds the offset with the
+    partition in its lowest 16 bits: no two records of a topic share it, and it
+    orders the records of a partition.  Keep each key in one partition (the
+    producer's default) so that "latest" is well defined.
     """
-    raw = (spark.readStream.format("kafka")
-           .option("kafka.bootstrap.servers", bootstrap)
-           .option("subscribe", topic)
-           .option("startingOffsets", "earliest")
-           .load())
     return raw.select(
-        F.col("offset").alias("seq"),
+        (F.shiftleft("offset", 16) + F.col("partition")).alias("seq"),
         F.col("timestamp").alias("ts"),
         F.col("key").cast("string").alias("key"),
         F.col("value").cast("string").alias("value"),
     )
 
 
+def read_kafka_stream(spark: SparkSession, bootstrap: str, topic: str) -> DataFrame:
+    """Read a Kafka topic from its earliest offset as ``kafka_records``.
+
+    Needs the Kafka connector on the classpath.
+    """
+    return kafka_records(spark.readStream.format("kafka")
+                         .option("kafka.bootstrap.servers", bootstrap)
+                         .option("subscribe", topic)
+                         .option("startingOffsets", "earliest")
+                         .load())
+
+
 def write_kafka_stream(df: DataFrame, bootstrap: str, topic: str, checkpoint: str, output_mode: str = "update"):
     """Publish a stream of ``key, value`` rows to a Kafka topic.
 

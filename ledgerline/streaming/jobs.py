@@ -111,7 +111,7 @@ def colour_value_counts(deltas: DataFrame) -> DataFrame:
 
 def _run(spark: SparkSession, base_dir: str, table: str, purpose: str, stages, segments: int) -> str:
     run_dir = new_run_dir(spark, purpose)
-    run_over_log(spark, read_log(spark, base_dir, table, spread=False), run_dir, stages, segments)
+    run_over_log(spark, read_log(spark, base_dir, table), run_dir, stages, segments)
     return run_dir
 
 

@@ -42,12 +42,12 @@ def test_counts_combine_before_the_shuffle(spark, base):
     assert "partial_count" in plan
 
 
-def test_spread_only_thin_inputs(spark, tmp_path):
-    from ledgerline.sources.logs import RECORD_SCHEMA, read_log
-
-    cores = spark.sparkContext.defaultParallelism
-    rows = [(i, None, None, f"line {i}") for i in range(4 * cores)]
-    spark.createDataFrame(rows, RECORD_SCHEMA).coalesce(1).write.parquet(str(tmp_path / "thin.parquet"))
-    spark.createDataFrame(rows, RECORD_SCHEMA).repartition(2 * cores).write.parquet(str(tmp_path / "wide.parquet"))
-    assert "RoundRobinPartitioning" in _plan(read_log(spark, str(tmp_path), "thin"))
-    assert "RoundRobinPartitioning" not in _plan(read_log(spark, str(tmp_path), "wide"))
+def test_ordered_scans_leave_payloads_out(spark, base, monkeypatch):
+    from ledgerline.operators import keyed_scan
+
+    scanned = []
+    materialize = keyed_scan._materialize
+    monkeypatch.setattr(keyed_scan, "_materialize", lambda df: scanned.append(df.columns) or materialize(df))
+    ratings.rating_deltas(spark, base)
+    ratings.rating_change_kinds(spark, base)
+    assert len(scanned) == 2 and not {"value", "ts", "key"} & {c for columns in scanned for c in columns}
