@@ -140,10 +140,10 @@ def group_stats(valid: DataFrame, group: str) -> DataFrame:
     return stats.select(group, "count", "sum", average(F.col("sum"), F.col("count")).alias("average"))
 
 
-def windowed_counts(valid: DataFrame) -> DataFrame:
-    """Actions per rating text (deletes under "0") per 30-second window of ``ts``."""
+def windowed_counts(valid: DataFrame, window: str = WINDOW) -> DataFrame:
+    """Actions per rating text (deletes under "0") per tumbling window of ``ts``, 30 seconds by default."""
     keyed = valid.select(F.coalesce(F.col("rating"), F.lit(DELETE_RATING)).alias("rating"), "ts")
-    counts = (keyed.groupBy("rating", F.window("ts", WINDOW).alias("w"))
+    counts = (keyed.groupBy("rating", F.window("ts", window).alias("w"))
               .agg(F.count(F.lit(1)).alias("count")))
     return counts.select("rating", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
                          window_label(F.col("rating"), F.col("w.start"), F.col("w.end")).alias("label"),

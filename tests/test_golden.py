@@ -169,3 +169,10 @@ def test_long_bytes_round_trip(spark):
     for r in out.collect():
         assert r.n == r.m and len(r.b) == 8
         assert int.from_bytes(r.b, "big", signed=True) == r.n
+
+
+def test_window_length_is_a_parameter(spark):
+    valid = ratings.valid_actions(make_log(spark, [
+        (i, 40 * i, None, '{"user_id":"u1","book_id":"b1","rating":4}') for i in range(3)]))
+    counts = ratings.windowed_counts(valid, "1 minute").collect()
+    assert sorted((r.label, r["count"]) for r in counts) == [("[4:00:00:00/00:01:00]", 2), ("[4:00:01:00/00:02:00]", 1)]
