@@ -77,13 +77,19 @@ def remove_repeated_windows(docs: DataFrame, doc_id: str = "doc_id", text: str =
             row = pa.array(np.repeat(np.arange(len(rows)), rows))
             yield pa.RecordBatch.from_arrays(
                 [pa.array(a.view(np.int64)), pa.array(b), batch.column("doc_id").take(row),
-                 batch.column("version").take(row), pa.array(at)], ["a", "b", "doc_id", "version", "start"])
+                 pa.array(batch.column("version").take(row).to_numpy().astype(np.int64) << 32 | at)],
+                ["a", "b", "doc_id", "place"])
 
-    windows = marked.mapInArrow(candidates, "a LONG, b INT, doc_id LONG, version INT, start INT")
-    shared = (windows.groupBy("a", "b").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
-              .filter("first < last").select("a", "b", "first"))
+    # `place` is the text version and the start, 32 bits each.  Both uses of the windows share one shuffle, which
+    # holds as long as they need the same rows and columns: hence the filter, `count(place)` for `count(*)`, and
+    # the version's default, without which the last join would filter one of them.
+    windows = (marked.mapInArrow(candidates, "a LONG, b INT, doc_id LONG, place LONG")
+               .filter("a IS NOT NULL AND b IS NOT NULL AND doc_id IS NOT NULL").repartition("a", "b"))
+    shared = (windows.groupBy("a", "b").agg(F.min("doc_id").alias("first"), F.count("place").alias("n"))
+              .filter("n > 1").select("a", "b", "first"))
     starts = (windows.join(shared, ["a", "b"]).filter("doc_id > first")
-              .groupBy("doc_id", "version").agg(F.collect_set("start").alias("starts")))
+              .groupBy("doc_id", F.coalesce(F.shiftright("place", 32).cast("int"), F.lit(0)).alias("version"))
+              .agg(F.collect_set(F.col("place").bitwiseAND(0xFFFFFFFF).cast("int")).alias("starts")))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
