@@ -9,10 +9,13 @@ Public License" isn't also reported as the General Public License.
 from __future__ import annotations
 
 import re
+from bisect import bisect_right
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cache
+from itertools import accumulate
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -133,15 +136,23 @@ def detections(words: bytes) -> list[tuple[int, int, str, float]]:
         return []
     present: dict[bytes, bool] = {}
     kept: list[tuple[int, int, str, float]] = []
+    starts: list[int] = []   # of the kept intervals, in order
+    reach: list[int] = []    # the furthest end of the intervals up to each start
     for rule in signature_rules():
         for k in rule.keywords:
             if k not in present:
                 present[k] = k in words
         if any(present[k] for k in rule.keywords):
+            new = []  # matches of one rule don't overlap, so only earlier rules suppress them
             for m in rule.pattern.finditer(words):
-                if not any(a <= m.start() and m.end() <= b for a, b, *_ in kept):
-                    kept.append((m.start(), m.end(), rule.label, rule.score))
-    return sorted(kept)
+                before = bisect_right(starts, m.start())
+                if not before or reach[before - 1] < m.end():
+                    new.append((m.start(), m.end(), rule.label, rule.score))
+            if new:
+                kept = sorted(kept + new)
+                starts = [a for a, *_ in kept]
+                reach = list(accumulate((b for _, b, *_ in kept), max))
+    return kept
 
 
 def scan(text: str | None) -> tuple:
@@ -158,7 +169,8 @@ def scan(text: str | None) -> tuple:
             at = words.find(wanted, at + 1)
     found = detections(words)
     labels = base | {label for _, _, label, _ in found}
-    word_at = lambda at: words.count(b" ", 0, at)
+    spaces = np.flatnonzero(np.frombuffer(words, np.uint8) == 32) if places or found else None
+    word_at = lambda at: int(np.searchsorted(spaces, at))
     return (len(split), len(places), word_at(min(places)) if places else None, word_at(max(places)) if places else None,
             ",".join(sorted(base)), ",".join(sorted(labels)), max([0.9 * bool(base), *(s for *_, s in found)]),
             [(word_at(a), label, score) for a, _, label, score in found])
