@@ -10,10 +10,12 @@ Keyless or empty records are skipped, unreadable payloads quarantined.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ledgerline.functions.checks import readable
 from ledgerline.functions.json import expand_decoded, is_object, lenient_long, parse_object, text_or_default
+from ledgerline.functions.timefmt import utc_date_of
 from ledgerline.operators.keyed_scan import SeqBlocks, running_totals
 from ledgerline.operators.records import stream_fold
 from ledgerline.sources.logs import read_log
@@ -48,12 +50,13 @@ def once_per_seq(df: DataFrame) -> DataFrame:
     return df.dropDuplicates(["seq"])
 
 
-def transactions(log: DataFrame) -> DataFrame:
+def transactions(log: DataFrame, on_error: str = "quarantine") -> DataFrame:
     """Readable transactions, one per log position: ``seq, ts, key, amount, time``.
 
+    Unreadable payloads are left out, or raise an error with ``on_error="fail"``.
     Decoding happens before deduplication so only typed columns are shuffled.
     """
-    decoded = decode_transactions(log).filter(F.col("reason").isNull())
+    decoded = decode_transactions(log).filter(readable(F.col("reason"), on_error))
     return once_per_seq(decoded.select("seq", "ts", "key", "amount", "time"))
 
 
@@ -78,6 +81,36 @@ def balance_history(txns: DataFrame, blocks: SeqBlocks, initial_count: int = INI
                           F.greatest(F.col("_t"), F.lit(time_floor)).cast("bigint").alias("time"))
 
 
+def daily_statements(txns: DataFrame) -> DataFrame:
+    """Opening balance, money in, money out and closing balance per key and UTC date of ``ts``.
+
+    Each day is summed before the balance is carried on, so a busy key is
+    one row per day in the ordered step.
+    """
+    amount = F.col("amount")
+    days = txns.groupBy("key", utc_date_of(F.col("ts")).alias("day")).agg(
+        F.count(F.lit(1)).alias("transactions"), F.sum(F.greatest(amount, F.lit(0))).alias("paid_in"),
+        (-F.sum(F.least(amount, F.lit(0)))).alias("paid_out"))
+    earlier = Window.partitionBy("key").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    net = F.col("paid_in") - F.col("paid_out")
+    return (days.withColumn("opening", F.coalesce(F.sum(net).over(earlier), F.lit(0)).cast("bigint"))
+            .select("key", "day", "transactions", "opening", "paid_in", "paid_out",
+                    (F.col("opening") + net).alias("closing")))
+
+
+def late_times(txns: DataFrame, blocks: SeqBlocks, limit_ms: int = 3_600_000) -> DataFrame:
+    """Transactions whose time field is more than ``limit_ms`` behind their record time,
+    with the latest time that the balance record of their key then holds."""
+    scanned = running_totals(txns.select("seq", "ts", "key", "time"), ["key"], ["seq"], blocks,
+                             maxes={"_latest": F.col("time")})
+    behind = F.try_subtract(F.unix_millis("ts"), F.col("time"))
+    # Only a hugely negative time takes the difference beyond 64 bits.
+    behind = F.coalesce(behind, F.when(F.col("time") < 0, F.lit((1 << 63) - 1)))
+    return scanned.select("seq", "ts", "key", "time", behind.alias("behind_ms"),
+                          F.greatest("_latest", F.lit(TIME_FLOOR)).cast("bigint").alias("latest_time")).filter(
+        F.col("behind_ms") > limit_ms)
+
+
 def replays(log: DataFrame) -> DataFrame:
     """Log positions delivered more than once, with their number of copies."""
     return (log.groupBy("seq").agg(F.count(F.lit(1)).alias("copies"))
@@ -118,6 +151,17 @@ def account_balance_history(spark: SparkSession, base_dir: str) -> DataFrame:
     return balance_history(transactions(log), SeqBlocks.of(log.select("seq")))
 
 
+def daily_account_statements(spark: SparkSession, base_dir: str) -> DataFrame:
+    """A statement per customer and day."""
+    return daily_statements(transactions(_log(spark, base_dir)))
+
+
+def late_transaction_times(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Transactions whose time field is over an hour behind their record."""
+    log = _log(spark, base_dir)
+    return late_times(transactions(log), SeqBlocks.of(log.select("seq")))
+
+
 def transaction_replays(spark: SparkSession, base_dir: str) -> DataFrame:
     """Replayed log positions."""
     return replays(_log(spark, base_dir))

@@ -52,3 +52,16 @@ WHERE value IS NOT NULL AND json_valid(value) AND json_type(value::JSON) = 'OBJE
 
 # Published records read back: every log position once, copied unchanged.
 TRANSACTION_PUBLISH_SQL = "SELECT DISTINCT seq, ts, key, value FROM account_transactions"
+
+DAILY_ACCOUNT_STATEMENTS_SQL = "WITH t AS (" + TRANSACTIONS_DECODED_SQL + """),
+d AS (
+  SELECT key, (ts AT TIME ZONE 'UTC')::DATE AS day, count(*) AS transactions,
+         sum(greatest(amount, 0))::BIGINT AS paid_in, (-sum(least(amount, 0)))::BIGINT AS paid_out
+  FROM t GROUP BY ALL
+), c AS (SELECT *, (sum(paid_in - paid_out) OVER (PARTITION BY key ORDER BY day))::BIGINT AS closing FROM d)
+SELECT key, day, transactions, closing - paid_in + paid_out AS opening, paid_in, paid_out, closing FROM c"""
+
+LATE_TRANSACTION_TIMES_SQL = "WITH t AS (" + TRANSACTIONS_DECODED_SQL + """),
+h AS (SELECT *, epoch_ms(ts) - time AS behind_ms,
+             greatest(max(time) OVER (PARTITION BY key ORDER BY seq), 0) AS latest_time FROM t)
+SELECT seq, ts, key, time, behind_ms, latest_time FROM h WHERE behind_ms > 3600000"""

@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerline.functions.checks import readable
 from ledgerline.functions.text import contains_and_longer
 from ledgerline.operators.changelog import latest_per_key, live_value_counts, signed_deltas
 from ledgerline.operators.keyed_scan import SeqBlocks, running_totals
@@ -35,9 +36,19 @@ def _no_colour_field(value):
     return value.rlike(r"^[^,]*,,*\z")
 
 
-def parse_choices(lines: DataFrame, colours: list[str] | None = None) -> DataFrame:
-    """Valid choices: ``seq, user, colour`` for lines naming an allowed colour."""
+def _fault(value):
+    return (F.when(value.isNull(), F.lit("null line"))
+            .when(contains_and_longer(value, ",", 3) & _no_colour_field(value), F.lit("no colour field")))
+
+
+def parse_choices(lines: DataFrame, colours: list[str] | None = None, on_error: str = "quarantine") -> DataFrame:
+    """Valid choices: ``seq, user, colour`` for lines naming an allowed colour.
+
+    Lines that ``rejected_lines`` reports are left out, or raise an error with ``on_error="fail"``.
+    """
     value = F.col("value")
+    if on_error != "quarantine":
+        lines = lines.filter(readable(_fault(value), on_error))
     parsed = _guarded(lines).filter(~_no_colour_field(value)).select(
         "seq", F.substring_index(value, ",", 1).alias("user"), F.split_part(value, F.lit(","), F.lit(2)).alias("colour"))
     return parsed.filter(F.col("colour").isin(*(colours or VALID_COLOURS)))
@@ -45,10 +56,7 @@ def parse_choices(lines: DataFrame, colours: list[str] | None = None) -> DataFra
 
 def rejected_lines(lines: DataFrame) -> DataFrame:
     """Quarantine: null lines and guarded lines without a colour field."""
-    value = F.col("value")
-    reason = (F.when(value.isNull(), F.lit("null line"))
-              .when(contains_and_longer(value, ",", 3) & _no_colour_field(value), F.lit("no colour field")))
-    return lines.select("seq", "ts", "value", reason.alias("reason")).filter(F.col("reason").isNotNull())
+    return lines.select("seq", "ts", "value", _fault(F.col("value")).alias("reason")).filter(F.col("reason").isNotNull())
 
 
 def current_choices(choices: DataFrame) -> DataFrame:

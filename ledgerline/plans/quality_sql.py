@@ -13,3 +13,11 @@ SELECT "table", reason, count(*) AS records FROM (
   UNION ALL SELECT 'text_lines', 'null line' FROM ({TEXT_LINES_REJECTED_SQL})
   UNION ALL SELECT 'account_transactions', reason FROM ({TRANSACTIONS_REJECTED_SQL})
 ) GROUP BY "table", reason"""
+
+# Where a run that fails on unreadable records stops in each log.
+STRICT_RUN_CHECK_SQL = " UNION ALL ".join(f"""
+SELECT '{table}' AS source, (SELECT min(seq) FROM ({rejected})) AS first_bad_seq,
+       (SELECT count(DISTINCT seq) FROM {table}
+        WHERE seq < coalesce((SELECT min(seq) FROM ({rejected})), 9223372036854775807)) AS records_before"""
+    for table, rejected in [("rating_actions", RATING_ACTIONS_REJECTED_SQL), ("colour_lines", COLOUR_LINES_REJECTED_SQL),
+                            ("text_lines", TEXT_LINES_REJECTED_SQL), ("account_transactions", TRANSACTIONS_REJECTED_SQL)])

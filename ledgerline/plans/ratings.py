@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ledgerline.functions.checks import readable
 from ledgerline.functions.json import (
     expand_decoded,
     is_decimal_text,
@@ -22,7 +23,7 @@ from ledgerline.functions.json import (
     parse_object,
     truncate_to_long,
 )
-from ledgerline.functions.timefmt import window_label
+from ledgerline.functions.timefmt import dated_window_label, window_label
 from ledgerline.operators.changelog import (
     average,
     live_group_stats,
@@ -67,9 +68,12 @@ def decode_actions(actions: DataFrame) -> DataFrame:
         truncate_to_long(rating).alias("rating_int"), reason.alias("reason")])
 
 
-def valid_actions(actions: DataFrame) -> DataFrame:
-    """Valid actions: ``seq, ts, value, user_id, book_id, rating, rating_int``."""
-    return decode_actions(actions).filter(F.col("reason").isNull()).drop("reason")
+def valid_actions(actions: DataFrame, on_error: str = "quarantine") -> DataFrame:
+    """Valid actions: ``seq, ts, value, user_id, book_id, rating, rating_int``.
+
+    Others are left out, or raise an error with ``on_error="fail"``.
+    """
+    return decode_actions(actions).filter(readable(F.col("reason"), on_error)).drop("reason")
 
 
 def rejected_actions(actions: DataFrame) -> DataFrame:
@@ -150,6 +154,12 @@ def windowed_counts(valid: DataFrame, window: str = WINDOW) -> DataFrame:
                          "count")
 
 
+def dated_windowed_counts(valid: DataFrame, window: str = WINDOW) -> DataFrame:
+    """``windowed_counts`` with the date in the label, so that no label occurs twice."""
+    label = dated_window_label(F.col("rating"), F.col("window_start"), F.col("window_end"))
+    return windowed_counts(valid, window).withColumn("label", label)
+
+
 def key_collisions(valid: DataFrame) -> DataFrame:
     """Joined ``user-book`` texts shared by two or more distinct pairs."""
     keyed = valid.select(F.concat(F.col("user_id"), F.lit("-"), F.col("book_id")).alias("key"), *PAIR)
@@ -312,6 +322,11 @@ def rating_counts_windowed(spark: SparkSession, base_dir: str) -> DataFrame:
     return windowed_counts(_valid(spark, base_dir))
 
 
+def window_counts_per_day(spark: SparkSession, base_dir: str, window: str = WINDOW) -> DataFrame:
+    """Actions per rating per window, with a label that carries the date."""
+    return dated_windowed_counts(_valid(spark, base_dir), window)
+
+
 def rating_key_collisions(spark: SparkSession, base_dir: str) -> DataFrame:
     """Joined keys shared by different pairs."""
     return key_collisions(_valid(spark, base_dir))

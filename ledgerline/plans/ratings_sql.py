@@ -177,3 +177,9 @@ SELECT (row_number() OVER (ORDER BY average DESC, count DESC, book_id COLLATE "C
        book_id, count, average
 FROM s WHERE count >= 5
 ORDER BY rank LIMIT 10"""
+
+WINDOW_COUNTS_PER_DAY_SQL = f"""
+SELECT rating, window_start, window_end,
+       '[' || rating || ':' || strftime(window_start AT TIME ZONE 'UTC', '%Y-%m-%d %H:%M:%S') || '/'
+           || strftime(window_end AT TIME ZONE 'UTC', '%Y-%m-%d %H:%M:%S') || ']' AS label, count
+FROM ({RATING_COUNTS_WINDOWED_SQL})"""

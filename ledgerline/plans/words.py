@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerline.functions.checks import readable
 from ledgerline.functions.text import lower_text, split_on_space
 from ledgerline.operators.sketches import distinct_estimate, frequent_items
 from ledgerline.sources.logs import read_log
@@ -24,9 +25,12 @@ REPORT_SHARE = 1 / 1000
 SUMMARY_COUNTERS = 4000
 
 
-def tokenize(lines: DataFrame) -> DataFrame:
-    """One row per token occurrence: ``seq, position, token``."""
-    return (lines.filter(F.col("value").isNotNull())
+def tokenize(lines: DataFrame, on_error: str = "quarantine") -> DataFrame:
+    """One row per token occurrence: ``seq, position, token``.
+
+    Lines with no value are left out, or raise an error with ``on_error="fail"``.
+    """
+    return (lines.filter(readable(F.when(F.col("value").isNull(), F.lit("null line")), on_error))
             .select("seq", F.posexplode(split_on_space(lower_text(F.col("value")))).alias("position", "token"))
             .select("seq", F.col("position").cast("int").alias("position"), "token"))
 

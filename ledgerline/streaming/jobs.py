@@ -26,7 +26,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from ledgerline.functions.encode import long_to_bytes
 from ledgerline.functions.json import to_json_object, truncate_to_long
 from ledgerline.functions.numeric import number_text
-from ledgerline.operators.changelog import average, latest_per_key
+from ledgerline.operators.changelog import average, latest_per_key, table_join
 from ledgerline.plans import accounts, colours, ratings, words
 from ledgerline.session import new_run_dir
 from ledgerline.sources.logs import read_log
@@ -226,6 +226,18 @@ def book_rating_averages_stream(spark: SparkSession, base_dir: str,
                           ["book_id"], segments).select("book_id", "average")
 
 
+def book_scoreboard(spark: SparkSession, base_dir: str, segments: int = DEFAULT_SEGMENTS) -> DataFrame:
+    """All actions of each book beside its current ratings and their average, from two tables kept on a stream."""
+    stages = [
+        ("actions", lambda s, d: update_sink(ratings.counted_book_actions(source_stream(s, d)).groupBy("book_id").agg(
+            F.count(F.lit(1)).alias("actions")), d, "actions")),
+        ("ratings", lambda s, d: update_sink(grouped_rating_stats(
+            rating_deltas_of_stream(ratings.valid_actions(source_stream(s, d))), "book_id"), d, "ratings"))]
+    run_dir = _run(spark, base_dir, ratings.TABLE, "book-scoreboard", stages, segments)
+    both = table_join(*[final_updates(spark, run_dir, name, ["book_id"]) for name, _ in stages], ["book_id"])
+    return both.select("book_id", "actions", F.col("count").alias("ratings"), "average")
+
+
 def colour_counts_stream(spark: SparkSession, base_dir: str, segments: int = DEFAULT_SEGMENTS) -> DataFrame:
     """Users per colour, retracting a user's old colour when they choose a new one."""
     stages = [("counts", lambda s, d: update_sink(

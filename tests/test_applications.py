@@ -55,6 +55,11 @@ def test_user_and_book_statistics(spark, base):
     assert _rows(jobs.book_rating_averages_stream(spark, base, 2), ["book_id", "average"]) == [("b1", 3.0), ("b2", 2.0)]
 
 
+def test_book_scoreboard(spark, base):
+    assert _rows(jobs.book_scoreboard(spark, base, 2), ["book_id", "actions", "ratings", "average"]) == [
+        ("b1", 4, 1, 3.0), ("b2", 1, 1, 2.0)]
+
+
 def test_actions_per_book(spark, base):
     assert _rows(jobs.book_action_counts_stream(spark, base, 2), ["book_id", "count"]) == [("b1", 4), ("b2", 1)]
     assert _rows(jobs.most_read_books_app(spark, base, 2), ["key", "value"]) == [("b1", "4"), ("b2", "1")]

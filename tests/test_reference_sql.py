@@ -13,15 +13,16 @@ CASES = [
                             "rating_deltas", "rating_change_kinds", "ratings_distribution", "user_rating_counts",
                             "user_rating_sums", "user_rating_averages", "user_rating_summary", "book_rating_counts",
                             "book_rating_sums", "book_rating_averages", "book_rating_summary",
-                            "rating_counts_windowed", "rating_key_collisions", "late_rating_actions",
+                            "rating_counts_windowed", "window_counts_per_day", "rating_key_collisions", "late_rating_actions",
                             "canonical_rating_json", "book_action_counts", "top_read_books", "top_rated_books",
                             "book_action_count_history", "book_rating_count_history"]),
     (colours, colours_sql, ["colour_updates", "colour_lines_rejected", "current_colours", "colour_counts",
                             "colour_deltas", "colour_count_history"]),
     (words, words_sql, ["word_tokens", "word_count", "text_lines_rejected"]),
-    (quality, quality_sql, ["quarantine_summary"]),
+    (quality, quality_sql, ["quarantine_summary", "strict_run_check"]),
     (accounts, accounts_sql, ["transactions_decoded", "transactions_rejected", "account_balances",
-                              "account_balance_history", "transaction_replays", "json_field_or_default"]),
+                              "account_balance_history", "daily_account_statements", "late_transaction_times",
+                              "transaction_replays", "json_field_or_default"]),
 ]
 PARAMS = [(mod, getattr(sqlmod, name.upper() + "_SQL"), name) for mod, sqlmod, names in CASES for name in names]
 UPSERTS = [("current_ratings_upsert", ratings_sql.CURRENT_RATINGS_SQL),
