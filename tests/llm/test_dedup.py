@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 import re
 from collections import defaultdict
 
@@ -75,7 +76,6 @@ def test_near_duplicates_equal_brute_force(spark):
 
 def test_near_duplicates_around_the_threshold(spark):
     """Chains of edits of made-up texts: many pairs lie just below or above the limit."""
-    import random
     rng = random.Random(5)
     rows = []
     for family in range(12):
@@ -114,6 +114,30 @@ def test_line_chunks_keep_the_first_copy(spark):
     assert sum(seen[d] for d in range(85, 95)) >= 9
 
 
+def test_short_passages_go_wherever_they_stand(spark):
+    """Passages of two to four long lines between other lines; a run goes only past 50 words."""
+    rng = random.Random(3)
+    line = lambda n: " ".join(f"v{rng.randrange(99999)}" for _ in range(n))
+    passages = [[line(26) for _ in range(2 + i % 3)] for i in range(30)]
+    brief = [line(25), line(25)]
+    around = lambda p: [*(line(8) for _ in range(rng.randrange(1, 5))), *p, *(line(8) for _ in range(rng.randrange(1, 5)))]
+    texts = [around(p) for p in passages] + [around(p) for p in passages]
+    # The lines of a pair also stand apart: only neighbours repeat.
+    texts += [[passages[0][0], line(8), passages[0][1]], around(passages[1] + [line(5)] + passages[2])]
+    rows = [(i, "\n".join(t)) for i, t in enumerate(texts)]
+    got = {r.row.doc_id: (r.n_removed, r.kept) for r in remove_repeated_chunks(
+        spark.createDataFrame(rows, "doc_id LONG, text STRING").repartition(5)).collect()}
+    gone = [[]] * 30 + passages + [[], passages[1] + passages[2]]
+    assert got == {i: (len(g), "\n".join(x for x in t if x not in g)) for i, (t, g) in enumerate(zip(texts, gone))}
+
+    # 50 words aren't enough for a run; with a minimum of 9 lines no chunk goes either.
+    rows = [(i, "\n".join(around(brief))) for i in range(9)]
+    brief_docs = spark.createDataFrame(rows, "doc_id LONG, text STRING")
+    assert {r.n_removed for r in remove_repeated_chunks(brief_docs, min_lines=9).collect()} == {0}
+    left = remove_repeated_chunks(brief_docs, min_lines=9, over_words=49)
+    assert sorted((r.row.doc_id, r.n_removed) for r in left.collect()) == [(i, 2 * (i > 0)) for i in range(9)]
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], SCHEMA)
     assert near_duplicates(none).collect() == []
