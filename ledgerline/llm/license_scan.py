@@ -95,16 +95,21 @@ PASSAGES = {
     "boost": r"permission is hereby granted free of charge to any person or organization obtaining a copy of the software and accompanying documentation",
 }
 
-# How a name is used, with the confidence it gives: (words before the name, score).  `NAME` is the name or identifier.
+# Identifiers that also name a school, a program or a language: "under MIT" alone doesn't tell, "licensed under MIT" does.
+OTHER_SENSES = {"mit", "isc", "zlib", "libpng", "python", "php", "ruby", "openssl", "postgresql", "ncsa"}
+
+# How a name is used, with the confidence it gives: (words before the name, score).
+# `ID` is the identifier, `NAME` the long name, `EITHER` one of them and `CLEAR` too, but for `OTHER_SENSES`.
 USES = (
-    ("spdx license identifier NAME", 1.0),
-    ("(?:licensed|released|distributed|published|available|provided) under (?:the )?(?:terms of )?(?:the )?NAME", 0.95),
-    ("(?:subject to|governed by|covered by|under) (?:the )?(?:terms of )?(?:the )?NAME", 0.85),
-    ("(?:opensource org|spdx org) licenses NAME", 0.85),
+    ("spdx license identifier ID", 1.0),
+    ("(?:licensed|released|distributed|published|available|provided) under (?:the )?(?:terms of )?(?:the )?EITHER", 0.95),
+    ("(?:subject to|governed by|covered by|under) (?:the )?(?:terms of )?(?:the )?CLEAR", 0.85),
+    ("(?:opensource org|spdx org) licenses ID", 0.85),
     ("NAME", 0.6),
 )
 KEYWORDS = (b"license", b"licence", b"licensed", b"creative commons", b"permission", b"redistribution",
-            b"public domain", b"cc0", b"free software", b"source code form", b"software is provided")
+            b"public domain", b"cc0", b"free software", b"source code form", b"software is provided",
+            b" under ", b" subject to ", b" governed by ", b" covered by ")
 
 
 @dataclass(frozen=True)
@@ -122,11 +127,16 @@ def signature_rules() -> tuple[Rule, ...]:
                                                                 b"source code form", b"as is"), 1.0)
              for label, text in PASSAGES.items()]
     for use, score in USES:
+        kind = re.search("[A-Z]+$", use)[0]
         for label, (name, spdx, own) in NAMES.items():
-            as_id = use.startswith(("spdx", "(?:opensource"))
-            words = (spdx if as_id else name).replace("V?", "(?:version|v)?")
-            keywords = (b"spdx", b"licenses") if as_id else tuple(k.encode() for k in own)
-            rules.append(Rule(label, re.compile(f" {use.replace('NAME', f'(?:{words})')}(?= )".encode()), keywords, score))
+            keywords = (b"spdx", b"licenses") if kind == "ID" else tuple(k.encode() for k in own)
+            words = spdx if kind == "ID" else name
+            if kind == "EITHER" or kind == "CLEAR" and label not in OTHER_SENSES:
+                words = f"{name}|{spdx}"
+                if head := re.match("[a-z0-9 ]*", spdx)[0].strip():  # otherwise the name's keywords cover it
+                    keywords += (f" {head}".encode(),)
+            words = words.replace("V?", "(?:version|v)?")
+            rules.append(Rule(label, re.compile(f" {use.removesuffix(kind)}(?:{words})(?= )".encode()), keywords, score))
     return tuple(rules)
 
 

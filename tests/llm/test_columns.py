@@ -65,6 +65,20 @@ def test_license_rules_suppress_what_lies_inside():
     assert found("a driving license, a mission") == []
 
 
+def test_short_license_names_count_after_a_use():
+    found = lambda text: [label for _, label, _ in scan(text)[-1]]
+    assert found("Licensed under CC BY-NC 4.0.") == ["cc-by-nc"]
+    assert found("Licensed under GPL-3.0.") == ["gpl"]
+    assert found("Released under the terms of Apache-2.0, provided under MIT.") == ["apache", "mit"]
+    assert found("The data is under ODbL-1.0 and subject to LGPL-2.1-or-later") == ["odbl", "lgpl"]
+    assert found("Licensed under the MIT License") == ["mit"]
+    assert found("She studied under MIT professors, runs it under Python 2.0 and has a license.") == []
+    for name, label in {"BSD-3-Clause": "bsd-3-clause", "0BSD": "bsd", "AGPL-3.0-only": "agpl", "MPL-2.0": "mpl", "CC0-1.0": "cc0",
+                        "PSF-2.0": "python", "PHP-3.01": "php", "MS-PL": "ms-pl", "CC-BY-SA-4.0": "cc-by-sa", "ISC": "isc",
+                        "the Unlicense": "unlicense", "CECILL-2.1": "cecill", "zlib": "zlib", "Artistic-2.0": "artistic"}.items():
+        assert found(f"It is distributed under {name}.") == [label], name
+
+
 def test_quality_counts_against_a_plain_count(spark):
     rows = documents()
     df = spark.createDataFrame(rows, SCHEMA)
