@@ -79,9 +79,9 @@ def _dictionary(parts: list[bytes], size: int) -> bytes:
 
 
 def fit(labelled: DataFrame, text: str = "text", label: str = "label", max_texts: int = 4000,
-        max_chars: int = 8192, dictionary_bytes: int = 262_144, piece_bytes: int = 256, seed: int = 7) -> CompressionModel:
+        dictionary_bytes: int = 262_144, piece_bytes: int = 256, seed: int = 7) -> CompressionModel:
     """Fit on a bounded sample of ``labelled``: ``max_texts`` texts of each class, chosen by a seeded hash,
-    each up to ``max_chars`` characters.  Half of them build the dictionaries, the rest calibrate the score.
+    each in full length.  Half of them build the dictionaries, the rest calibrate the score.
 
     Rows whose text or label is NULL are left out.  With fewer than eight texts of a class
     every score is the share of good labels.
@@ -91,7 +91,7 @@ def fit(labelled: DataFrame, text: str = "text", label: str = "label", max_texts
     samples = {}
     for value in (0, 1):
         chosen = (rows.filter(F.col("label") == value).withColumn("order", F.xxhash64("text", F.lit(seed)))
-                  .orderBy("order", "text").limit(max_texts).select(F.substring("text", 1, max_chars).alias("text")))
+                  .orderBy("order", "text").limit(max_texts).select("text"))
         samples[value] = [r[0].encode() for r in chosen.collect()]
     bad, good = samples[0], samples[1]
     share = (len(good) + 1) / (len(good) + len(bad) + 2)

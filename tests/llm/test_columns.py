@@ -13,12 +13,24 @@ import tiktoken
 from pyspark.sql import functions as F
 from samples import SCHEMA, documents, prose
 
-from ledgerline.llm import byte_bpe
+from ledgerline.llm import byte_bpe, compression_quality
 from ledgerline.llm.compression_quality import fit, quality_score
 from ledgerline.llm.license_scan import license_mentions, scan, signature_rules
 from ledgerline.llm.line_quality import clean_documents, line_quality
 
 
+@pytest.fixture
+def fitted_on(monkeypatch):
+    """The texts that dictionaries and calibration of later fits get."""
+    seen = {"dictionaries": [], "calibration": []}
+    build, measure = compression_quality._dictionary, compression_quality.size_difference
+    monkeypatch.setattr(compression_quality, "_dictionary",
+                        lambda parts, size: seen["dictionaries"].extend(parts) or build(parts, size))
+    monkeypatch.setattr(compression_quality, "size_difference",
+                        lambda text, *more: seen["calibration"].append(text) or measure(text, *more))
+    return seen
+
+
 def test_tokens_equal_tiktoken(spark):
     if "TOKENIZER_DIR" not in os.environ:
         pytest.skip("TOKENIZER_DIR is not set")
@@ -123,3 +135,10 @@ def test_compression_tells_held_out_texts_apart(spark):
     few = fit(df.limit(3))
     assert all(0 <= r[0] <= 1 for r in odd.select(quality_score(F.col("text"), few)).collect())
     assert fit(df.limit(0)).scores == (0.5,)
+
+
+def test_quality_learns_from_whole_texts(spark, fitted_on):
+    rows = [(f"t{i} " + "word " * 2000 + f"end{i}", i % 2) for i in range(40)]
+    fit(spark.createDataFrame(rows, "text STRING, label INT"))
+    ends = lambda parts: sum(len(re.findall(rb"end\d+$", x)) for x in parts)
+    assert ends(fitted_on["dictionaries"]) == ends(fitted_on["calibration"]) == 20
