@@ -80,7 +80,7 @@ def _dictionary(parts: list[bytes], size: int) -> bytes:
 
 def fit(labelled: DataFrame, text: str = "text", label: str = "label", max_texts: int = 4000,
         dictionary_bytes: int = 262_144, piece_bytes: int = 256, seed: int = 7) -> CompressionModel:
-    """Fit on a bounded sample of ``labelled``: ``max_texts`` texts of each class, chosen by a seeded hash,
+    """Fit on a bounded sample of ``labelled``: ``max_texts`` distinct texts of each class, chosen by a seeded hash,
     each in full length.  Half of them build the dictionaries, the rest calibrate the score.
 
     Rows whose text or label is NULL are left out.  With fewer than eight texts of a class
@@ -90,8 +90,9 @@ def fit(labelled: DataFrame, text: str = "text", label: str = "label", max_texts
         "text IS NOT NULL AND label IN (0, 1)")
     samples = {}
     for value in (0, 1):
-        chosen = (rows.filter(F.col("label") == value).withColumn("order", F.xxhash64("text", F.lit(seed)))
-                  .orderBy("order", "text").limit(max_texts).select("text"))
+        hashed = rows.filter(F.col("label") == value).select("text", F.xxhash64("text", F.lit(seed)).alias("order"))
+        first = hashed.select("order").distinct().orderBy("order").limit(max_texts)
+        chosen = hashed.join(F.broadcast(first), "order").select("order", "text").distinct().orderBy("order", "text").select("text")
         samples[value] = [r[0].encode() for r in chosen.collect()]
     bad, good = samples[0], samples[1]
     share = (len(good) + 1) / (len(good) + len(bad) + 2)
@@ -101,9 +102,13 @@ def fit(labelled: DataFrame, text: str = "text", label: str = "label", max_texts
                     for texts in (good, bad)]
     model = CompressionModel(*dictionaries, (0.0,), (share,), piece_bytes)
     tools = _compressors(model)
-    x = np.array([size_difference(t, *tools, piece_bytes) for t in good[1::2] + bad[1::2]])
-    y = np.r_[np.ones(len(good[1::2])), np.zeros(len(bad[1::2]))]
-    edges, scores = _calibrate(x, y)
+    # A text may carry both labels; it doesn't calibrate what it helped to build.
+    known = {*good[::2], *bad[::2]}
+    rest = [(t, y) for texts, y in ((good, 1.0), (bad, 0.0)) for t in texts[1::2] if t not in known]
+    if not rest:
+        return model
+    x = np.array([size_difference(t, *tools, piece_bytes) for t, _ in rest])
+    edges, scores = _calibrate(x, np.array([y for _, y in rest]))
     return CompressionModel(*dictionaries, edges, scores, piece_bytes)
 
 

@@ -142,3 +142,11 @@ def test_quality_learns_from_whole_texts(spark, fitted_on):
     fit(spark.createDataFrame(rows, "text STRING, label INT"))
     ends = lambda parts: sum(len(re.findall(rb"end\d+$", x)) for x in parts)
     assert ends(fitted_on["dictionaries"]) == ends(fitted_on["calibration"]) == 20
+
+
+def test_quality_samples_distinct_texts(spark, fitted_on):
+    rows = [(f"text {i}", i % 2) for i in range(60)] + [(f"text {i % 6}", i % 2) for i in range(300)] + [("text 8", 1)]
+    fit(spark.createDataFrame(rows, "text STRING, label INT"), max_texts=30)
+    built, calibrated = fitted_on["dictionaries"], fitted_on["calibration"]
+    assert len(built) == 30 and len(set(calibrated)) == len(calibrated) >= 25
+    assert not set(built) & set(calibrated)
