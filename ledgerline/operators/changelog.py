@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerline.functions.numeric import safe_divide
+from ledgerline.functions.numeric import exact_sum, safe_divide
 from ledgerline.operators.keyed_scan import SeqBlocks, previous_values
 
 
@@ -45,14 +45,20 @@ def signed_deltas(changes: DataFrame, keys: list[str], order_col: str, blocks: S
     the value columns.  An equal re-write emits both rows; deleting nothing
     emits none.
     """
-    names = list(values)
     with_prev = previous_values(changes, keys, order_col, blocks, values)
+    return deltas_between(with_prev, keys, order_col, values, present)
+
+
+def deltas_between(with_previous: DataFrame, keys: list[str], order_col: str, values: dict[str, Column],
+                   present: str) -> DataFrame:
+    """The deltas of ``signed_deltas`` for rows that carry their key's earlier values in the struct ``previous``."""
+    names = list(values)
     cur = F.struct(F.lit(1).alias("sign"), *[values[n].alias(n) for n in names])
     prev = F.struct(F.lit(-1).alias("sign"), *[F.col(f"previous.{n}").alias(n) for n in names])
     both = F.array(
         F.when(F.col(f"previous.{present}").isNotNull(), prev),
         F.when(values[present].isNotNull(), cur))
-    exploded = with_prev.select(*keys, order_col, F.explode(F.filter(both, lambda x: x.isNotNull())).alias("_d"))
+    exploded = with_previous.select(*keys, order_col, F.explode(F.filter(both, lambda x: x.isNotNull())).alias("_d"))
     return exploded.select(*keys, order_col, F.col("_d.sign").cast("int").alias("sign"),
                            *[F.col(f"_d.{n}").alias(n) for n in names if n not in keys])
 
@@ -73,7 +79,7 @@ def live_group_stats(changes: DataFrame, row_keys: list[str], group: str, order_
     per key instead: a group is listed when any upsert ever reached it, and
     counts only keys whose latest change is a live row of that group.  Two
     map-side-combining hash aggregations (the per-key values are fixed-width),
-    no ordered scan.  ``group`` must be one of ``row_keys`` (rows never move
+    no ordered scan.  ``sum`` is exact beyond 64 bits.  ``group`` must be one of ``row_keys`` (rows never move
     between groups).
     """
     w = weight if weight is not None else F.lit(0)
@@ -84,7 +90,7 @@ def live_group_stats(changes: DataFrame, row_keys: list[str], group: str, order_
         F.max(live).alias("_ever"))
     stats = per_key.groupBy(group).agg(
         F.sum("_live").cast("bigint").alias("count"),
-        F.coalesce(F.sum(F.when(F.col("_live") == 1, F.col("_w"))), F.lit(0)).cast("bigint").alias("sum"),
+        F.coalesce(F.sum(F.when(F.col("_live") == 1, exact_sum(F.col("_w")))), F.lit(0)).alias("sum"),
         F.max("_ever").alias("_ever"))
     return stats.filter(F.col("_ever")).drop("_ever")
 

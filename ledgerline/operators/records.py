@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerline.functions.numeric import exact_sum, nearest_long
+
 
 def keep_where(df: DataFrame, predicate: Column) -> DataFrame:
     """Keep records for which ``predicate`` holds (NULL counts as false)."""
@@ -62,10 +64,10 @@ def stream_count(df: DataFrame, key: str, out: str = "count") -> DataFrame:
 def stream_fold(df: DataFrame, key: str, amount: str, time: str, initial_count: int = 1,
                 time_floor: int = 0) -> DataFrame:
     """Fold records per key from a seed: count (starting at ``initial_count``),
-    64-bit sum of ``amount`` and the greatest ``time`` floored at ``time_floor``."""
+    sum of ``amount`` (the nearest 64-bit integer beyond that range) and the greatest ``time`` floored at ``time_floor``."""
     return df.groupBy(key).agg(
         (F.count(F.lit(1)) + F.lit(initial_count)).cast("bigint").alias("count"),
-        F.coalesce(F.sum(amount), F.lit(0)).cast("bigint").alias("balance"),
+        F.coalesce(nearest_long(F.sum(exact_sum(F.col(amount)))), F.lit(0)).alias("balance"),
         F.greatest(F.max(time), F.lit(time_floor)).cast("bigint").alias("time"))
 
 

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.functions.checks import readable
 from ledgerline.functions.json import expand_decoded, is_object, lenient_long, parse_object, text_or_default
+from ledgerline.functions.numeric import exact_sum, nearest_long
 from ledgerline.functions.timefmt import utc_date_of
 from ledgerline.operators.keyed_scan import SeqBlocks, running_totals
 from ledgerline.operators.records import stream_fold
@@ -75,9 +76,9 @@ def balance_history(txns: DataFrame, blocks: SeqBlocks, initial_count: int = INI
                     time_floor: int = TIME_FLOOR) -> DataFrame:
     """The balance record after every transaction, per key in seq order."""
     scanned = running_totals(txns.select("seq", "key", "amount", "time"), ["key"], ["seq"], blocks,
-                             sums={"_n": F.lit(1), "balance": F.col("amount")}, maxes={"_t": F.col("time")})
+                             sums={"_n": F.lit(1), "balance": exact_sum(F.col("amount"))}, maxes={"_t": F.col("time")})
     return scanned.select("seq", "key", (F.col("_n") + F.lit(initial_count)).cast("bigint").alias("count"),
-                          F.col("balance").cast("bigint").alias("balance"),
+                          nearest_long("balance").alias("balance"),
                           F.greatest(F.col("_t"), F.lit(time_floor)).cast("bigint").alias("time"))
 
 
@@ -87,15 +88,15 @@ def daily_statements(txns: DataFrame) -> DataFrame:
     Each day is summed before the balance is carried on, so a busy key is
     one row per day in the ordered step.
     """
-    amount = F.col("amount")
+    amount = exact_sum(F.col("amount"))
     days = txns.groupBy("key", utc_date_of(F.col("ts")).alias("day")).agg(
         F.count(F.lit(1)).alias("transactions"), F.sum(F.greatest(amount, F.lit(0))).alias("paid_in"),
         (-F.sum(F.least(amount, F.lit(0)))).alias("paid_out"))
     earlier = Window.partitionBy("key").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
     net = F.col("paid_in") - F.col("paid_out")
-    return (days.withColumn("opening", F.coalesce(F.sum(net).over(earlier), F.lit(0)).cast("bigint"))
-            .select("key", "day", "transactions", "opening", "paid_in", "paid_out",
-                    (F.col("opening") + net).alias("closing")))
+    return (days.withColumn("opening", F.coalesce(F.sum(net).over(earlier), F.lit(0)))
+            .select("key", "day", "transactions", *[nearest_long(c).alias(c) for c in ("opening", "paid_in", "paid_out")],
+                    nearest_long(F.col("opening") + net).alias("closing")))
 
 
 def late_times(txns: DataFrame, blocks: SeqBlocks, limit_ms: int = 3_600_000) -> DataFrame:

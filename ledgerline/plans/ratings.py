@@ -17,12 +17,16 @@ from ledgerline.functions.checks import readable
 from ledgerline.functions.json import (
     expand_decoded,
     is_decimal_text,
+    is_infinite_number,
     is_object,
     is_text_or_number,
+    json_number,
     json_string,
+    number_as_written,
     parse_object,
     truncate_to_long,
 )
+from ledgerline.functions.numeric import nearest_long
 from ledgerline.functions.timefmt import dated_window_label, window_label
 from ledgerline.operators.changelog import (
     average,
@@ -57,15 +61,18 @@ def decode_actions(actions: DataFrame) -> DataFrame:
     """
     value = F.col("value")
     parsed = actions.select("seq", "ts", "value", parse_object(value, RATING_PAYLOAD).alias("_p"))
-    uid, bid, rating = F.col("_p.user_id"), F.col("_p.book_id"), F.col("_p.rating")
+    decoded = expand_decoded(parsed, ["seq", "ts", "value"], [
+        *[F.col(f"_p.{c}").alias(c) for c in (*PAIR, "rating")], is_object(F.col("_p")).alias("_object")])
+    uid, bid, rating = F.col("user_id"), F.col("book_id"), F.col("rating")
     reason = (F.when(value.isNull(), F.lit("null value"))
-              .when(~is_object(F.col("_p")), F.lit("not a JSON object"))
+              .when(~F.col("_object"), F.lit("not a JSON object"))
               .when(~is_text_or_number(value, "user_id", uid), F.lit("user_id missing or not a string or number"))
               .when(~is_text_or_number(value, "book_id", bid), F.lit("book_id missing or not a string or number"))
-              .when(rating.isNotNull() & ~is_decimal_text(rating), F.lit("rating not a number")))
-    return expand_decoded(parsed, ["seq", "ts", "value"], [
-        uid.alias("user_id"), bid.alias("book_id"), rating.alias("rating"),
-        truncate_to_long(rating).alias("rating_int"), reason.alias("reason")])
+              .when(rating.isNotNull() & ~is_decimal_text(rating) & ~is_infinite_number(value, "rating", rating),
+                    F.lit("rating not a number")))
+    texts = [number_as_written(c).alias(c) for c in (*PAIR, "rating")]
+    return decoded.select("seq", "ts", "value", *texts, truncate_to_long("rating").alias("rating_int"),
+                          reason.alias("reason"))
 
 
 def valid_actions(actions: DataFrame, on_error: str = "quarantine") -> DataFrame:
@@ -89,8 +96,9 @@ def counted_book_actions(actions: DataFrame) -> DataFrame:
     parsed = actions.select("seq", "value", parse_object(value, "book_id STRING").alias("_p"))
     bid = F.col("_p.book_id")
     ok = value.isNotNull() & is_object(F.col("_p")) & is_text_or_number(value, "book_id", bid)
-    decoded = expand_decoded(parsed, ["seq"], [bid.alias("book_id"), ok.alias("_ok")])
-    return decoded.filter(F.col("_ok")).select("seq", "book_id")
+    decoded = expand_decoded(parsed, ["seq", "value"], [bid.alias("book_id"), ok.alias("_ok")])
+    return decoded.filter(F.col("_ok")).select(
+        "seq", number_as_written("book_id").alias("book_id"))
 
 
 # ---------------------------------------------------------------- changelog
@@ -141,7 +149,7 @@ def group_stats(valid: DataFrame, group: str) -> DataFrame:
     """Count, sum and average of current ratings per ``group`` (user_id or book_id)
     from one consistent state; groups emptied by deletes stay at 0 / 0.0."""
     stats = live_group_stats(valid, PAIR, group, "seq", F.col("rating"), F.col("rating_int"))
-    return stats.select(group, "count", "sum", average(F.col("sum"), F.col("count")).alias("average"))
+    return stats.select(group, "count", nearest_long("sum").alias("sum"), average(F.col("sum"), F.col("count")).alias("average"))
 
 
 def windowed_counts(valid: DataFrame, window: str = WINDOW) -> DataFrame:
@@ -188,7 +196,7 @@ def canonical_json(valid: DataFrame) -> DataFrame:
     """Each valid action re-encoded as ``{"user_id":U,"book_id":B,"rating":V}``."""
     text = F.concat(F.lit('{"user_id":'), json_string(F.col("user_id")),
                     F.lit(',"book_id":'), json_string(F.col("book_id")),
-                    F.lit(',"rating":'), F.coalesce(F.col("rating"), F.lit("null")), F.lit("}"))
+                    F.lit(',"rating":'), F.coalesce(json_number(F.col("rating")), F.lit("null")), F.lit("}"))
     return valid.select("seq", text.alias("json"))
 
 

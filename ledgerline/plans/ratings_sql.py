@@ -183,3 +183,37 @@ SELECT rating, window_start, window_end,
        '[' || rating || ':' || strftime(window_start AT TIME ZONE 'UTC', '%Y-%m-%d %H:%M:%S') || '/'
            || strftime(window_end AT TIME ZONE 'UTC', '%Y-%m-%d %H:%M:%S') || ']' AS label, count
 FROM ({RATING_COUNTS_WINDOWED_SQL})"""
+
+# Every record the rating-statistics job publishes: running results per change, and per action in its window.
+RATING_STATS_APP_HISTORY_SQL = "WITH d AS (" + RATING_DELTAS_SQL + "), a AS (" + VALID_RATING_ACTIONS_SQL + """)
+, grouped AS (
+  SELECT seq, sign, rating_int, unnest(['rating', 'user', 'book']) AS g, unnest([rating, user_id, book_id]) AS key
+  FROM d
+), running AS (
+  SELECT seq, sign, g, key, (sum(sign) OVER w)::BIGINT AS n, (sum(sign * rating_int) OVER w)::BIGINT AS total
+  FROM grouped WINDOW w AS (PARTITION BY g, key ORDER BY seq, sign ROWS UNBOUNDED PRECEDING)
+), averaged AS (
+  SELECT *, (CASE WHEN n = 0 THEN 0 ELSE total::FLOAT / n::FLOAT END)::FLOAT AS average FROM running
+), windowed AS (
+  SELECT seq, coalesce(rating, '0') AS rating, to_timestamp(((epoch_us(ts) // 1000000) // 30) * 30) AS window_start
+  FROM a
+)
+SELECT seq, sign, CASE g WHEN 'rating' THEN 'all-ratings-distribution' ELSE g || '-rating-counts' END AS topic, key,
+       NULL::TIMESTAMPTZ AS window_start, n::VARCHAR AS value FROM averaged
+UNION ALL
+SELECT seq, sign, 'user-rating-sums', key, NULL, total::VARCHAR FROM averaged WHERE g = 'user'
+UNION ALL
+SELECT seq, sign, g || '-rating-averages', key, NULL, average::VARCHAR FROM averaged WHERE g <> 'rating'
+UNION ALL
+SELECT seq, 1, 'rating-counts-windowed',
+       '[' || rating || ':' || strftime(window_start AT TIME ZONE 'UTC', '%H:%M:%S') || '/'
+           || strftime((window_start + INTERVAL 30 SECOND) AT TIME ZONE 'UTC', '%H:%M:%S') || ']',
+       window_start, (count(*) OVER (PARTITION BY rating, window_start ORDER BY seq))::VARCHAR
+FROM windowed"""
+
+RATING_STATS_APP_SQL = "WITH h AS (" + RATING_STATS_APP_HISTORY_SQL + """)
+SELECT topic, key, window_start, value FROM h
+QUALIFY row_number() OVER (PARTITION BY topic, key, window_start ORDER BY seq DESC, sign DESC) = 1"""
+
+BOOK_SCOREBOARD_SQL = "SELECT a.book_id, a.count AS actions, r.count AS ratings, r.average FROM (" + (
+    BOOK_ACTION_COUNTS_SQL) + ") a JOIN (" + BOOK_RATING_SUMMARY_SQL + ") r USING (book_id)"

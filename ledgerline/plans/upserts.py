@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerline.functions.numeric import exact_sum, nearest_long
 from ledgerline.plans import accounts, ratings, words
 from ledgerline.session import new_run_dir
 from ledgerline.sources.logs import RECORD_SCHEMA, read_log
@@ -17,7 +18,7 @@ from ledgerline.sources.stored import Publisher, VersionedTable, in_range, seq_r
 
 CURRENT_RATINGS_SCHEMA = ("user_id STRING, book_id STRING, rating STRING, rating_int BIGINT, "
                           "seq BIGINT, value STRING")
-BALANCES_SCHEMA = "key STRING, count BIGINT, balance BIGINT, time BIGINT"
+BALANCES_SCHEMA = "key STRING, count BIGINT, balance DECIMAL(38,0), time BIGINT"
 WORD_COUNTS_SCHEMA = "word STRING, count BIGINT"
 DEFAULT_BATCHES = 4
 
@@ -42,12 +43,12 @@ def merge_balance_batch(table: VersionedTable, batch_id: str, log_batch: DataFra
             # Only applied positions inside this batch's range can collide.
             applied = applied.filter(F.col("seq").between(bounds[0], bounds[1]))
         new = txns.join(applied, "seq", "left_anti")
-        delta = new.groupBy("key").agg(F.count(F.lit(1)).alias("n"), F.sum("amount").alias("balance"),
+        delta = new.groupBy("key").agg(F.count(F.lit(1)).alias("n"), F.sum(exact_sum(F.col("amount"))).alias("balance"),
                                        F.max("time").alias("time"))
         old = stored.select("key", (F.col("count") - accounts.INITIAL_COUNT).alias("n"), "balance", "time")
         state = old.unionByName(delta).groupBy("key").agg(
             (F.sum("n") + F.lit(accounts.INITIAL_COUNT)).cast("bigint").alias("count"),
-            F.sum("balance").cast("bigint").alias("balance"),
+            F.sum("balance").cast("decimal(38,0)").alias("balance"),
             F.greatest(F.max("time"), F.lit(accounts.TIME_FLOOR)).cast("bigint").alias("time"))
         return state, new.select("seq")
     return table.merge(batch_id, step)
@@ -77,7 +78,8 @@ def current_ratings_upsert(spark: SparkSession, base_dir: str, batches: int = DE
 def account_balances_upsert(spark: SparkSession, base_dir: str, batches: int = DEFAULT_BATCHES) -> DataFrame:
     """Balances maintained by merging batches of transactions, each position once."""
     table = VersionedTable(spark, new_run_dir(spark, "balances"), BALANCES_SCHEMA, extra_schema="seq BIGINT")
-    return _merge_all(read_log(spark, base_dir, accounts.TABLE), table, merge_balance_batch, batches)
+    stored = _merge_all(read_log(spark, base_dir, accounts.TABLE), table, merge_balance_batch, batches)
+    return stored.withColumn("balance", nearest_long("balance"))
 
 
 def word_count_upsert(spark: SparkSession, base_dir: str, batches: int = DEFAULT_BATCHES) -> DataFrame:
@@ -89,7 +91,7 @@ def word_count_upsert(spark: SparkSession, base_dir: str, batches: int = DEFAULT
 def publish_log(log: DataFrame, publisher: Publisher, batches: int = DEFAULT_BATCHES) -> DataFrame:
     """Publish ``log`` in numbered seq-range batches and read the result back."""
     for i, bounds in enumerate(seq_ranges(log, batches)):
-        publisher.publish(i, in_range(log, bounds))
+        publisher.publish(i, in_range(log, bounds), bounds)
     return publisher.published()
 
 

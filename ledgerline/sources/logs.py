@@ -6,10 +6,14 @@ A log is read with a declared schema, never inferred.  ``seq`` orders records
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 RECORD_SCHEMA = "seq BIGINT, ts TIMESTAMP, key STRING, value STRING"
+# Bits of ``seq`` that hold the offset of a topic's record.
+OFFSET_BITS = 48
+# Input of one micro-batch: enough to keep a large cluster busy, few enough bytes to store and retry.
+MAX_BATCH_BYTES = 64 << 30
 
 
 def log_path(base_dir: str, table: str) -> str:
@@ -22,35 +26,50 @@ def read_log(spark: SparkSession, base_dir: str, table: str) -> DataFrame:
     return spark.read.schema(RECORD_SCHEMA).parquet(log_path(base_dir, table))
 
 
-def read_log_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None,
+def read_log_stream(spark: SparkSession, path: str, max_batch_bytes: int = MAX_BATCH_BYTES,
                     fmt: str = "parquet") -> DataFrame:
-    """Read a folder of log segments as a stream, oldest segment first.
+    """Read a log file, or a folder to which log files are added, as a stream where it lies.
 
-    Each segment file becomes part of a micro-batch in arrival order, so keys
-    see their records in log order across micro-batches.
+    Files are taken in the order of their arrival, up to ``max_batch_bytes`` a
+    micro-batch, so keys see their records in log order.
     """
-    reader = spark.readStream.schema(RECORD_SCHEMA).format(fmt)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.load(path)
+    # A stream's path must name a folder; as a pattern it may also match a single file.
+    return (spark.readStream.schema(RECORD_SCHEMA).format(fmt).option("maxBytesPerTrigger", str(max_batch_bytes))
+            .load(f"{path[:-1]}[{path[-1]}]"))
 
 
 def kafka_records(raw: DataFrame) -> DataFrame:
     """The record shape of rows with a Kafka source's columns.
 
-    Offsets repeat across partitions, so ``seq`` holds the offset with the
-    partition in its lowest 16 bits: no two records of a topic share it, and it
-    orders the records of a partition.  Keep each key in one partition (the
-    producer's default) so that "latest" is well defined.
+    Offsets repeat across partitions, so ``seq`` holds the partition above the 48
+    bits of the offset: no two records of a topic share it, and it orders the
+    records of a partition.  Jobs that take the greatest ``seq`` as the latest
+    need each key in one partition (the producer's default); where a key's
+    records spread over partitions, order them by ``record_version``.
     """
     return raw.select(
-        (F.shiftleft("offset", 16) + F.col("partition")).alias("seq"),
+        (F.shiftleft(F.col("partition").cast("bigint"), OFFSET_BITS) + F.col("offset")).alias("seq"),
         F.col("timestamp").alias("ts"),
         F.col("key").cast("string").alias("key"),
         F.col("value").cast("string").alias("value"),
     )
 
 
+def topic_partition() -> Column:
+    """The partition of a record read with ``kafka_records``."""
+    return F.shiftright("seq", OFFSET_BITS).cast("int").alias("partition")
+
+
+def topic_offset() -> Column:
+    """The offset of a record read with ``kafka_records``."""
+    return F.col("seq").bitwiseAND((1 << OFFSET_BITS) - 1).alias("offset")
+
+
+def record_version() -> Column:
+    """What tells which of two records of a topic is later: time, then partition, then offset."""
+    return F.struct("ts", topic_partition(), topic_offset())
+
+
 def read_kafka_stream(spark: SparkSession, bootstrap: str, topic: str) -> DataFrame:
     """Read a Kafka topic from its earliest offset as ``kafka_records``.
 

@@ -7,14 +7,14 @@ is the commit.  A batch already in the ledger is skipped, so repeating a
 merge changes nothing, and a merge that died before its ledger row is simply
 redone: its half-written folder is never referenced.  Nothing is deleted.
 
-Publishing works the same way: each numbered batch is written to a fresh
-attempt folder and committed by a ledger row; readers take the latest
-committed attempt per batch number, so a retried batch replaces itself.
+Numbered batches (``BatchLog``) work the same way: each is written to a fresh
+attempt folder and committed by one row; readers take the latest committed
+attempt per batch number, so a retried batch replaces itself.  Streams keep
+their results and their state in tables built on them (``KeyedTable``).
 """
 
 from __future__ import annotations
 
-import json
 import math
 import uuid
 from collections.abc import Callable
@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 LEDGER_SCHEMA = "batch_id STRING, version BIGINT, path STRING, extra_path STRING, committed_at TIMESTAMP"
+COMMIT_SCHEMA = "batch_id BIGINT, attempt STRING, committed_at TIMESTAMP"
 
 
 def _read_or_none(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame | None:
@@ -110,10 +111,11 @@ def in_range(df: DataFrame, bounds: tuple[int, int], order_col: str = "seq") ->
 class BatchLog:
     """Numbered batches of rows, each replaceable by a retry.
 
-    ``write(n, rows)`` puts the rows in a fresh attempt folder and commits it
-    with a ledger row; ``read()`` returns the latest committed attempt of every
-    batch, with its number in ``batch_id``.  A streaming sink built on it is
-    exactly-once: a micro-batch re-run after a failure replaces its own output.
+    ``write(n, rows)`` puts the rows in a fresh attempt folder and then commits
+    that attempt with one row; ``read()`` sees the latest committed attempt of
+    every batch, with its number in ``batch_id``.  Batch and attempt are
+    partition columns of one table, so any number of batches is one scan, and
+    a write never looks at earlier commits.
     """
 
     def __init__(self, spark: SparkSession, root: str, schema: str | None = None):
@@ -121,52 +123,90 @@ class BatchLog:
         self.root = root.rstrip("/")
         self.schema = schema
 
-    def _ledger(self) -> list:
-        df = _read_or_none(self.spark, f"{self.root}/_ledger", "batch BIGINT, commit_no BIGINT, path STRING")
-        return [] if df is None else df.collect()
-
-    def committed(self) -> dict[int, str]:
-        latest: dict[int, tuple[int, str]] = {}
-        for r in self._ledger():
-            if r["batch"] not in latest or r["commit_no"] > latest[r["batch"]][0]:
-                latest[r["batch"]] = (r["commit_no"], r["path"])
-        return {b: p for b, (_, p) in latest.items()}
-
-    def record_schema(self, schema: StructType) -> None:
-        """Remember the row schema, so an output with no committed batch reads as empty."""
-        self.spark.createDataFrame([(schema.json(),)], "schema STRING").coalesce(1).write.mode("ignore").parquet(
-            f"{self.root}/_schema")
-
-    def _recorded_schema(self) -> StructType | None:
-        df = _read_or_none(self.spark, f"{self.root}/_schema", "schema STRING")
-        rows = [] if df is None else df.collect()
-        return StructType.fromJson(json.loads(rows[0]["schema"])) if rows else None
+    def write(self, batch: int, rows: DataFrame) -> None:
+        """Write batch number ``batch`` and commit it."""
+        attempt = f"a{uuid.uuid4().hex[:12]}"
+        rows.write.mode("errorifexists").parquet(f"{self.root}/data/batch_id={batch}/attempt={attempt}")
+        (self.spark.range(1).select(F.lit(batch).cast("bigint").alias("batch_id"), F.lit(attempt).alias("attempt"),
+                                    F.current_timestamp().alias("committed_at"))
+         .write.mode("append").parquet(f"{self.root}/commits"))
 
     def read(self, below: int | None = None) -> DataFrame:
         """Rows of the committed batches (numbered below ``below``), with ``batch_id``."""
-        if self.schema is None:
-            self.schema = self._recorded_schema()
-        reader = self.spark.read.schema(self.schema) if self.schema else self.spark.read
-        parts = [reader.parquet(p).withColumn("batch_id", F.lit(b).cast("bigint"))
-                 for b, p in sorted(self.committed().items()) if below is None or b < below]
-        if not parts:
+        commits = _read_or_none(self.spark, f"{self.root}/commits", COMMIT_SCHEMA)
+        if commits is None:
             if self.schema is None:
                 raise ValueError(f"no committed batch below {self.root} and no schema to describe it")
-            empty = self.spark.createDataFrame([], self.schema)
-            return empty.withColumn("batch_id", F.lit(None).cast("bigint"))
-        out = parts[0]
-        for part in parts[1:]:
-            out = out.unionByName(part)
-        return out
-
-    def write(self, batch: int, rows: DataFrame) -> str:
-        """Write batch number ``batch`` to a fresh attempt folder and commit it."""
-        path = f"{self.root}/batch={batch:09d}/attempt={uuid.uuid4().hex[:12]}"
-        rows.write.mode("errorifexists").parquet(path)
-        commit_no = max((r["commit_no"] for r in self._ledger()), default=0) + 1
-        (self.spark.createDataFrame([(batch, commit_no, path)], "batch BIGINT, commit_no BIGINT, path STRING")
-         .coalesce(1).write.mode("append").parquet(f"{self.root}/_ledger"))
-        return path
+            return self.spark.createDataFrame([], f"{self.schema}, batch_id BIGINT")
+        rows = self.spark.read.parquet(f"{self.root}/data").withColumn("batch_id", F.col("batch_id").cast("bigint"))
+        if below is not None:
+            rows, commits = rows.filter(F.col("batch_id") < below), commits.filter(F.col("batch_id") < below)
+        latest = commits.groupBy("batch_id").agg(F.max_by("attempt", "committed_at").alias("attempt"))
+        return rows.join(latest, ["batch_id", "attempt"], "left_semi").select(
+            *[c for c in rows.columns if c not in ("batch_id", "attempt")], "batch_id")
+
+
+class KeyedTable:
+    """The current row of every key, kept by numbered micro-batches.
+
+    Micro-batch ``n`` writes the rows that it changed; the row of the greatest
+    batch is the current one.  Every ``compact_every`` batches the current rows
+    are written to the folder of a new generation, so a micro-batch reads one
+    full copy and fewer than ``compact_every`` changes, however long the stream
+    has run.  ``before(n)`` never shows what an earlier attempt at batch ``n``
+    wrote, so a retried micro-batch computes the same rows and replaces them.
+    Write each batch once and in order.  Generations before the last two are
+    never read again and may be expired.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, keys: list[str], schema: str, compact_every: int = 50):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.keys = keys
+        self.schema = schema
+        self.compact_every = compact_every
+
+    @property
+    def columns(self) -> list[str]:
+        return StructType.fromDDL(self.schema).names
+
+    def _generation(self, number: int) -> BatchLog:
+        return BatchLog(self.spark, f"{self.root}/generation={number}", self.schema)
+
+    def _latest(self, rows: DataFrame) -> DataFrame:
+        columns = [c for c in rows.columns if c not in (*self.keys, "batch_id")]
+        newest = rows.groupBy(*self.keys).agg(F.max_by(F.struct(*columns), "batch_id").alias("_row"))
+        return newest.select(*self.keys, *[F.col("_row")[c].alias(c) for c in columns])
+
+    def before(self, batch: int, touched: DataFrame | None = None) -> DataFrame:
+        """The table as micro-batch ``batch`` finds it, for the keys in ``touched`` only if given."""
+        if batch == 0:
+            return self.spark.createDataFrame([], self.schema)
+        rows = self._generation(batch // self.compact_every).read(below=batch)
+        if touched is not None:
+            rows = rows.join(touched.select(*self.keys), self.keys, "left_semi")
+        return self._latest(rows)
+
+    def write(self, batch: int, changed: DataFrame) -> None:
+        """Store the rows that micro-batch ``batch`` changed, one per key."""
+        generation = self._generation(batch // self.compact_every)
+        generation.write(batch, changed)
+        if (batch + 1) % self.compact_every == 0:
+            current = self._latest(generation.read(below=batch + 1))
+            self._generation((batch + 1) // self.compact_every).write(batch, current)
+
+    def changed_by(self, batch: int) -> DataFrame:
+        """The rows that micro-batch ``batch`` wrote."""
+        rows = self._generation(batch // self.compact_every).read(below=batch + 1)
+        return rows.filter(F.col("batch_id") == batch).drop("batch_id")
+
+    def read(self) -> DataFrame:
+        """The current row of every key."""
+        commits = _read_or_none(self.spark, f"{self.root}/*/commits", COMMIT_SCHEMA)
+        if commits is None:
+            return self.spark.createDataFrame([], self.schema)
+        newest = commits.agg(F.max("batch_id")).first()[0]
+        return self._latest(self._generation(newest // self.compact_every).read())
 
 
 class Publisher(BatchLog):
@@ -186,13 +226,13 @@ class Publisher(BatchLog):
         """Published records of the committed batches (those numbered below ``below``)."""
         return self.read(below).drop("batch_id")
 
-    def publish(self, batch: int, records: DataFrame) -> str:
-        """Write batch number ``batch`` and commit it; returns its attempt folder."""
-        fresh = records.dropDuplicates([self.key])
-        bounds = fresh.agg(F.min(self.key), F.max(self.key)).first()
-        if bounds[0] is not None:
-            # Only earlier positions that can collide are read (pushed down to the scan).
-            earlier = (self.published(below=batch)
-                       .filter(F.col(self.key).between(bounds[0], bounds[1])).select(self.key))
-            fresh = fresh.join(earlier, self.key, "left_anti")
-        return self.write(batch, fresh)
+    def publish(self, batch: int, records: DataFrame, bounds: tuple[int, int] | None = None) -> None:
+        """Write batch number ``batch`` and commit it.
+
+        With ``bounds``, the range of the records' positions, only earlier
+        positions that can collide are read (the range reaches the scan).
+        """
+        earlier = self.published(below=batch).select(self.key)
+        if bounds is not None:
+            earlier = in_range(earlier, bounds, self.key)
+        self.write(batch, records.dropDuplicates([self.key]).join(earlier, self.key, "left_anti"))

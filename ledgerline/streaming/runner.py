@@ -1,12 +1,9 @@
-"""Run streaming jobs to completion over a log, the way a topic feeds them.
+"""Start the stages of a streaming job and run them over a log.
 
-The log is delivered into a source folder one contiguous ``seq`` segment at a
-time.  After each segment every stage of the job is started from its
-checkpoint with an ``availableNow`` trigger and runs until it has consumed
-everything delivered so far, then stops.  Each segment therefore exercises a
-restart from checkpoint, and keys see their records in log order across
-micro-batches.  On a cluster the same stages run with a processing-time
-trigger against Kafka or a landing folder instead.
+The log is read where it lies; a stage keeps its place in it in a checkpoint
+below ``run_dir``.  ``run_available`` consumes what the log holds now and
+stops; run again with the same ``run_dir``, it goes on with what was added
+since.  ``start_stages`` runs the same stages continuously.
 """
 
 from __future__ import annotations
@@ -16,83 +13,29 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from ledgerline.sources.logs import read_log_stream
-from ledgerline.sources.stored import in_range, seq_ranges
+# A stage turns the log's stream into a sink that writes below the given folder.
+Stage = Callable[[DataFrame, str], DataStreamWriter]
+# The stages of a step don't need each other's output and run side by side.
+Step = dict[str, Stage]
 
-Stage = Callable[[SparkSession, str], DataStreamWriter]
-# A step is one named stage, or a list of independent stages run side by side.
-Step = tuple[str, Stage] | list[tuple[str, Stage]]
-DEFAULT_SEGMENTS = 3
 
+def _checkpointed(log: DataFrame, run_dir: str, name: str, stage: Stage) -> DataStreamWriter:
+    return stage(log, run_dir).option("checkpointLocation", f"{run_dir}/checkpoints/{name}")
 
-def source_folder(run_dir: str) -> str:
-    return f"{run_dir}/source"
 
+def run_available(log: DataFrame, run_dir: str, steps: list[Step]) -> None:
+    """Resume every stage from its checkpoint, consume what is available, stop; one step after the other."""
+    for step in steps:
+        started = {name: _checkpointed(log, run_dir, name, stage).trigger(availableNow=True).start()
+                   for name, stage in step.items()}
+        for query in started.values():
+            query.awaitTermination()
 
-def source_stream(spark: SparkSession, run_dir: str, files_per_trigger: int | None = None) -> DataFrame:
-    """The delivered log as a stream, oldest files first."""
-    return read_log_stream(spark, source_folder(run_dir), files_per_trigger)
 
+def start_stages(log: DataFrame, run_dir: str, steps: list[Step], trigger: str = "10 seconds") -> list[StreamingQuery]:
+    """Run all stages continuously, each resuming from its checkpoint below ``run_dir``.
 
-def _start_available(spark: SparkSession, run_dir: str, name: str, stage: Stage) -> StreamingQuery:
-    return (stage(spark, run_dir).option("checkpointLocation", f"{run_dir}/checkpoints/{name}")
-            .trigger(availableNow=True).start())
-
-
-def _finish(name: str, query: StreamingQuery) -> None:
-    query.awaitTermination()
-    error = query.exception()
-    if error is not None:
-        raise RuntimeError(f"stage {name} failed: {error}")
-
-
-def run_stage(spark: SparkSession, run_dir: str, name: str, stage: Stage) -> None:
-    """Start one stage from its checkpoint, consume what is available, stop."""
-    _finish(name, _start_available(spark, run_dir, name, stage))
-
-
-def run_step(spark: SparkSession, run_dir: str, step: Step) -> None:
-    """Run one stage, or several independent stages concurrently, to the end of the input."""
-    group = step if isinstance(step, list) else [step]
-    started = [(name, _start_available(spark, run_dir, name, stage)) for name, stage in group]
-    for name, query in started:
-        _finish(name, query)
-
-
-def flatten(steps: list[Step]) -> list[tuple[str, Stage]]:
-    """All stages of a list of steps, in order."""
-    return [st for step in steps for st in (step if isinstance(step, list) else [step])]
-
-
-def start_stages(spark: SparkSession, run_dir: str, stages: list[Step],
-                 trigger: str = "10 seconds") -> list[StreamingQuery]:
-    """Run stages continuously on files landing in ``source_folder(run_dir)``.
-
-    Each stage keeps its checkpoint below ``run_dir`` and so resumes where it
-    stopped after a restart.  Stages that read another stage's output pick it
-    up on their next trigger.
-    """
-    queries = []
-    for name, stage in flatten(stages):
-        queries.append(stage(spark, run_dir)
-                       .option("checkpointLocation", f"{run_dir}/checkpoints/{name}")
-                       .trigger(processingTime=trigger)
-                       .start())
-    return queries
-
-
-def deliver_segment(log: DataFrame, run_dir: str, bounds: tuple[int, int] | None) -> None:
-    """Append one seq range of the log (all of it when ``bounds`` is None) to the source folder."""
-    (log if bounds is None else in_range(log, bounds)).write.mode("append").parquet(source_folder(run_dir))
-
-
-def run_over_log(spark: SparkSession, log: DataFrame, run_dir: str, stages: list[Step],
-                 segments: int = DEFAULT_SEGMENTS) -> None:
-    """Deliver ``log`` in ``segments`` seq ranges, running all steps after each.
-
-    An empty log is delivered as one empty segment, so every output exists.
+    A stage that reads another one's output picks it up on its next trigger.
     """
-    for bounds in seq_ranges(log, segments) or [None]:
-        deliver_segment(log, run_dir, bounds)
-        for step in stages:
-            run_step(spark, run_dir, step)
+    return [_checkpointed(log, run_dir, name, stage).trigger(processingTime=trigger).start()
+            for step in steps for name, stage in step.items()]

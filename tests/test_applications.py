@@ -1,4 +1,4 @@
-"""Streaming jobs against hand-worked results, restarted from their checkpoints half-way through the log."""
+"""Streaming jobs against hand-worked results."""
 
 from __future__ import annotations
 
@@ -6,7 +6,7 @@ import pytest
 
 from ledgerline.streaming import jobs
 from logs import at
-from test_streaming import _rows, _write_tables
+from streams import grow, rows, write_tables
 
 
 def _action(seq: int, seconds: int, user: str, book: str, rating: str) -> tuple:
@@ -26,13 +26,14 @@ ACTIONS = [
 
 @pytest.fixture(scope="module")
 def base(spark):
-    return _write_tables(spark, rating_actions=ACTIONS, colour_lines=[
+    return write_tables(spark, rating_actions=ACTIONS, colour_lines=[
         (0, 0, None, "ann,blue"), (1, 1, None, "bob,green"), (2, 2, None, "ann,red"), (3, 3, None, "cy,pink")],
         text_lines=[(0, 0, None, "A a b"), (1, 1, None, "b B"), (2, 2, None, None)])
 
 
 def test_rating_statistics(spark, base):
-    got = {(r.topic, r.key, r.window_start): r.value for r in jobs.rating_stats_app(spark, base, segments=2).collect()}
+    got = {(r.topic, r.key, r.window_start): r.value
+           for r in grow(spark, jobs.rating_stats_app, "rating_actions", ACTIONS, 2)[-1]}
     expected = {
         "all-ratings-distribution": {"4": "0", "2": "1", "5": "0", "3": "1"},
         "user-rating-counts": {"u1": "2", "u2": "0"},
@@ -49,35 +50,35 @@ def test_rating_statistics(spark, base):
 
 
 def test_user_and_book_statistics(spark, base):
-    assert _rows(jobs.user_rating_counts_stream(spark, base, 2), ["user_id", "count"]) == [("u1", 2), ("u2", 0)]
-    assert _rows(jobs.user_rating_sums_stream(spark, base, 2), ["user_id", "sum"]) == [("u1", 5), ("u2", 0)]
-    assert _rows(jobs.book_rating_counts_stream(spark, base, 2), ["book_id", "count"]) == [("b1", 1), ("b2", 1)]
-    assert _rows(jobs.book_rating_averages_stream(spark, base, 2), ["book_id", "average"]) == [("b1", 3.0), ("b2", 2.0)]
+    assert rows(jobs.user_rating_counts_stream(spark, base), ["user_id", "count"]) == [("u1", 2), ("u2", 0)]
+    assert rows(jobs.user_rating_sums_stream(spark, base), ["user_id", "sum"]) == [("u1", 5), ("u2", 0)]
+    assert rows(jobs.book_rating_counts_stream(spark, base), ["book_id", "count"]) == [("b1", 1), ("b2", 1)]
+    assert rows(jobs.book_rating_averages_stream(spark, base), ["book_id", "average"]) == [("b1", 3.0), ("b2", 2.0)]
 
 
 def test_book_scoreboard(spark, base):
-    assert _rows(jobs.book_scoreboard(spark, base, 2), ["book_id", "actions", "ratings", "average"]) == [
+    assert rows(jobs.book_scoreboard(spark, base), ["book_id", "actions", "ratings", "average"]) == [
         ("b1", 4, 1, 3.0), ("b2", 1, 1, 2.0)]
 
 
 def test_actions_per_book(spark, base):
-    assert _rows(jobs.book_action_counts_stream(spark, base, 2), ["book_id", "count"]) == [("b1", 4), ("b2", 1)]
-    assert _rows(jobs.most_read_books_app(spark, base, 2), ["key", "value"]) == [("b1", "4"), ("b2", "1")]
+    assert rows(jobs.book_action_counts_stream(spark, base), ["book_id", "count"]) == [("b1", 4), ("b2", 1)]
+    assert rows(jobs.most_read_books_app(spark, base), ["key", "value"]) == [("b1", "4"), ("b2", "1")]
 
 
 def test_rating_changelog(spark, base):
-    rows = jobs.user_ratings_stream(spark, base, 2).collect()
+    rows = jobs.user_ratings_stream(spark, base).collect()
     assert sorted((r.seq, r.key, r.rating) for r in rows) == [
         (0, "u1-b1", "4"), (1, "u1-b2", "2"), (2, "u2-b1", "5"), (3, "u1-b1", "3"), (4, "u2-b1", None)]
     assert [r.seq for r in rows if r.value is None] == [4]
 
 
 def test_favourite_colours(spark, base):
-    assert _rows(jobs.colour_updates_stream(spark, base, 2), ["seq", "user", "colour"]) == [
+    assert rows(jobs.colour_updates_stream(spark, base), ["seq", "user", "colour"]) == [
         (0, "ann", "blue"), (1, "bob", "green"), (2, "ann", "red")]
-    counts = {r.key: int.from_bytes(r.value, "big") for r in jobs.favourite_colour_app(spark, base, 2).collect()}
+    counts = {r.key: int.from_bytes(r.value, "big") for r in jobs.favourite_colour_app(spark, base).collect()}
     assert counts == {"blue": 0, "green": 1, "red": 1}
 
 
 def test_words(spark, base):
-    assert _rows(jobs.word_count_stream(spark, base, 2), ["word", "count"]) == [("a", 2), ("b", 3)]
+    assert rows(jobs.word_count_stream(spark, base), ["word", "count"]) == [("a", 2), ("b", 3)]

@@ -1,33 +1,23 @@
-"""Streaming forms equal their batch forms for any split, and survive restarts."""
+"""Streaming forms equal their batch forms for any split of the log, and survive restarts."""
 
 from __future__ import annotations
 
-import tempfile
+import random
 
-import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from ledgerline.plans import accounts, colours, ratings
 from ledgerline.session import new_run_dir
-from ledgerline.sources.stored import BatchLog, seq_ranges
+from ledgerline.sources.logs import kafka_records, read_log_stream
+from ledgerline.sources.stored import KeyedTable
 from ledgerline.streaming import jobs
-from ledgerline.streaming.runner import deliver_segment, run_stage, source_folder, source_stream, start_stages
-from ledgerline.streaming.state import _delta_function
+from ledgerline.streaming.retraction import add_to_totals, latest_rows, mark_applied, net_changes, not_applied
+from ledgerline.streaming.runner import run_available, start_stages
 from logs import at, make_log
+from streams import grow, rows, write_tables
 from test_golden import RATING_ROWS
 
-
-def _write_tables(spark, **tables) -> str:
-    base = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    for name, rows in tables.items():
-        make_log(spark, rows).write.parquet(f"{base}/{name}.parquet")
-    return base
-
-
-def _rows(df, cols):
-    return sorted(tuple(r[c] for c in cols) for r in df.collect())
-
-
 # Re-ratings, a delete, a re-insert after delete and a delete of nothing for one pair.
 CHURN_ROWS = RATING_ROWS + [
     (20, 70, None, '{"user_id":"u1","book_id":"b1","rating":null}'),
@@ -37,140 +27,172 @@ CHURN_ROWS = RATING_ROWS + [
 ]
 
 
-@pytest.mark.parametrize("segments", [1, 2, 5])
-def test_retracting_streams_equal_batch(spark, segments):
-    base = _write_tables(spark, rating_actions=CHURN_ROWS)
-    got = _rows(jobs.ratings_distribution_stream(spark, base, segments), ["rating", "count"])
-    assert got == _rows(ratings.ratings_distribution(spark, base), ["rating", "count"])
-    got = _rows(jobs.user_rating_averages_stream(spark, base, segments), ["user_id", "average"])
-    assert got == _rows(ratings.user_rating_averages(spark, base), ["user_id", "average"])
-    cols = ["seq", "sign", "user_id", "book_id", "rating", "rating_int"]
-    assert _rows(jobs.rating_deltas_stream(spark, base, segments), cols) == _rows(ratings.rating_deltas(spark, base), cols)
-
-
-@pytest.mark.parametrize("segments", [1, 3])
-def test_windowed_and_colour_streams_equal_batch(spark, segments):
-    base = _write_tables(spark, rating_actions=CHURN_ROWS, colour_lines=[
-        (0, 0, None, "ann,blue"), (1, 1, None, "bob,green"), (2, 2, None, "ann,red"), (3, 3, None, "bob,"),
-        (4, 4, None, "cy,red"), (5, 5, None, None), (6, 6, None, "cy,blue"), (7, 7, None, "ann,red")])
-    cols = ["rating", "window_start", "window_end", "label", "count"]
-    assert (_rows(jobs.rating_counts_windowed_stream(spark, base, segments), cols)
-            == _rows(ratings.rating_counts_windowed(spark, base), cols))
-    assert (_rows(jobs.colour_counts_stream(spark, base, segments), ["colour", "count"])
-            == _rows(colours.colour_counts(spark, base), ["colour", "count"]))
+def test_retracting_streams_equal_batch(spark):
+    base = write_tables(spark, rating_actions=CHURN_ROWS)
+    for stream, batch, columns in [
+            (jobs.ratings_distribution_stream, ratings.ratings_distribution, ["rating", "count"]),
+            (jobs.user_rating_averages_stream, ratings.user_rating_averages, ["user_id", "average"]),
+            (jobs.rating_deltas_stream, ratings.rating_deltas,
+             ["seq", "sign", "user_id", "book_id", "rating", "rating_int"])]:
+        assert rows(grow(spark, stream, ratings.TABLE, CHURN_ROWS, 3)[-1], columns) == rows(
+            batch(spark, base), columns)
+
+
+def test_windowed_and_colour_streams_equal_batch(spark):
+    lines = [(0, 0, None, "ann,blue"), (1, 1, None, "bob,green"), (2, 2, None, "ann,red"), (3, 3, None, "bob,"),
+             (4, 4, None, "cy,red"), (5, 5, None, None), (6, 6, None, "cy,blue"), (7, 7, None, "ann,red")]
+    base = write_tables(spark, rating_actions=CHURN_ROWS, colour_lines=lines)
+    columns = ["rating", "window_start", "window_end", "label", "count"]
+    got = grow(spark, jobs.rating_counts_windowed_stream, ratings.TABLE, CHURN_ROWS, 2)[-1]
+    assert rows(got, columns) == rows(ratings.rating_counts_windowed(spark, base), columns)
+    got = grow(spark, jobs.colour_counts_stream, colours.TABLE, lines, 2)[-1]
+    assert rows(got, ["colour", "count"]) == rows(colours.colour_counts(spark, base), ["colour", "count"])
+
+
+def test_history_has_every_interim_result_for_any_split(spark):
+    columns = ["seq", "sign", "topic", "key", "window_start", "value"]
+    whole = rows(grow(spark, jobs.rating_stats_app_history, ratings.TABLE, CHURN_ROWS, 1)[-1], columns)
+    assert rows(grow(spark, jobs.rating_stats_app_history, ratings.TABLE, CHURN_ROWS, 3)[-1], columns) == whole
+    # Taking back the rating 3 and giving it again: the book's count falls, then rises.
+    steps = [r for r in whole if r[0] == 22 and r[2] in ("book-rating-counts", "all-ratings-distribution")]
+    low, high = ([int(r[5]) for r in steps if r[1] == sign] for sign in (-1, 1))
+    assert len(steps) == 4 and [n + 1 for n in low] == high
+    last = {}
+    for r in sorted(whole, key=lambda r: r[:2]):
+        last[r[2:5]] = r[5]
+    final = jobs.rating_stats_app(spark, write_tables(spark, rating_actions=CHURN_ROWS)).collect()
+    assert {(r.topic, r.key, r.window_start): r.value for r in final} == last
+
+
+def test_scoreboard_is_revised_when_either_table_changes(spark):
+    # Made-up actions: a rating, then an unreadable rating (an action only), then a re-rating.
+    actions = [(0, 0, None, '{"user_id":"u","book_id":"b","rating":4}'),
+               (1, 1, None, '{"user_id":"v","book_id":"b","rating":"good"}'),
+               (2, 2, None, '{"user_id":"u","book_id":"b","rating":2}')]
+    seen = grow(spark, jobs.book_scoreboard, ratings.TABLE, actions, 3)
+    assert [tuple(r) for found in seen for r in found] == [("b", 1, 1, 4.0), ("b", 2, 1, 4.0), ("b", 3, 1, 2.0)]
 
 
 def test_balance_app_counts_replays_once(spark):
     # Made-up transactions: a replayed position, a quoted amount and a keyless record.
-    base = _write_tables(spark, account_transactions=[
+    log = [
         (0, 0, "ann", '{"name":"ann","amount":10,"time":1000}'),
         (1, 1, "ann", '{"name":"ann","amount":30,"time":3000}'),
         (0, 2, "ann", '{"name":"ann","amount":10,"time":1000}'),
         (2, 3, "bob", '{"amount":"5","time":7}'),
         (3, 4, "bob", '{"amount":5,"time":7}'),
         (4, 5, None, '{"amount":99,"time":1}'),
-    ])
-    got = {r.key: r.value for r in jobs.account_balance_app(spark, base, segments=3).collect()}
+    ]
+    got = {r.key: r.value for r in grow(spark, jobs.account_balance_app, accounts.TABLE, log, 3)[-1]}
     assert got == {"ann": '{"count":3,"balance":40,"time":3000}', "bob": '{"count":3,"balance":10,"time":7}'}
-    expected = {r.key: (r["count"], r.balance, r.time) for r in accounts.account_balances(spark, base).collect()}
-    assert expected == {"ann": (3, 40, 3000), "bob": (3, 10, 7)}
-
-
-def test_failure_between_write_and_commit_is_not_doubled(spark):
-    base = _write_tables(spark, rating_actions=CHURN_ROWS)
-    log = ratings.read_log(spark, base, ratings.TABLE)
-    run_dir = new_run_dir(spark, "recovery")
-    failed = {"done": False}
-
-    def flaky_counts(s, d):
-        counts = ratings.counted_book_actions(source_stream(s, d)).groupBy("book_id").count()
-        root = jobs.output_dir(d, "counts")
-
-        def write(batch, batch_id):
-            BatchLog(batch.sparkSession, root).write(batch_id, batch)
-            if not failed["done"]:
-                failed["done"] = True
-                raise RuntimeError("injected failure after the sink write")
-
-        return counts.writeStream.outputMode("update").foreachBatch(write)
-
-    first, second = seq_ranges(log, 2)
-    deliver_segment(log, run_dir, first)
-    with pytest.raises(Exception):
-        run_stage(spark, run_dir, "counts", flaky_counts)
-    # Restart from the checkpoint: the failed micro-batch is re-run and replaces its output.
-    run_stage(spark, run_dir, "counts", flaky_counts)
-    deliver_segment(log, run_dir, second)
-    run_stage(spark, run_dir, "counts", flaky_counts)
-    got = _rows(jobs.final_updates(spark, run_dir, "counts", ["book_id"]), ["book_id", "count"])
-    assert got == _rows(ratings.book_action_totals(log), ["book_id", "count"])
-
 
-class _State:
-    """Stand-in for a group state holding a tuple."""
 
-    def __init__(self):
-        self.value = None
+def test_applied_positions_are_kept_as_runs(spark):
+    applied = KeyedTable(spark, new_run_dir(spark, "applied"), ["block"], jobs.POSITIONS_SCHEMA)
+    batches = [[*range(0, 5000), 7], [*range(4990, 9000), 3], [*range(9001, 9005), 9000, 20_000]]
+    counted = 0
+    for n, positions in enumerate(batches):
+        new = not_applied(spark.createDataFrame([(p,) for p in positions], "seq BIGINT"), applied, n)
+        counted += new.count()
+        mark_applied(new, applied, n)
+    assert counted == 9006
+    runs = sorted((r.low, r.high) for r in applied.read().select(F.inline("runs")).collect())
+    assert runs == [(0, 4095), (4096, 8191), (8192, 9004), (20_000, 20_000)]
+
+
+def test_a_retried_micro_batch_adds_nothing(spark):
+    root = new_run_dir(spark, "retry")
+    latest = KeyedTable(spark, f"{root}/latest", ["user"], "user STRING, colour STRING, seq BIGINT", compact_every=2)
+    totals = KeyedTable(spark, f"{root}/totals", ["colour"], "colour STRING, count BIGINT", compact_every=2)
+    batches = [[("ann", "blue", 1), ("bob", "red", 2)], [("ann", "red", 3), ("ann", "blue", 4)],
+               [("bob", None, 5), ("ann", "green", 6)], [("ann", "blue", 4), ("cy", "red", 7)], [("cy", "red", 8)]]
+    for n, batch in enumerate(batches):
+        for _ in range(2):  # the second attempt follows one whose progress was lost
+            frame = spark.createDataFrame(batch, latest.schema)
+            changes = net_changes(frame, latest, n, "seq", ["colour"])
+            step = changes.filter("colour IS NOT NULL").select("colour", F.col("change").cast("bigint").alias("count"))
+            latest.write(n, latest_rows(changes))
+            add_to_totals(totals, n, step)
+    assert rows(totals.read(), ["colour", "count"]) == [("blue", 0), ("green", 1), ("red", 1)]
+    assert rows(latest.read(), ["user", "colour", "seq"]) == [("ann", "green", 6), ("bob", None, 5), ("cy", "red", 8)]
+
+
+def test_many_batches_are_one_scan(spark):
+    table = KeyedTable(spark, new_run_dir(spark, "scan"), ["k"], "k BIGINT, v BIGINT", compact_every=6)
+    for n in range(9):
+        table.write(n, spark.range(n, n + 2).select(F.col("id").alias("k"), F.lit(n).cast("bigint").alias("v")))
+    assert rows(table.read(), ["k", "v"]) == [(k, min(k, 8)) for k in range(10)]
+    plan = table.before(9)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Relation [k#") == 1
+    assert "generation=1/data" in "".join(table.before(9).inputFiles())
 
-    @property
-    def exists(self):
-        return self.value is not None
-
-    @property
-    def get(self):
-        return self.value
-
-    def update(self, value):
-        self.value = value
 
+def test_failure_between_write_and_commit_is_not_doubled(spark):
+    base, run_dir, failures = write_tables(spark, rating_actions=CHURN_ROWS), new_run_dir(spark, "recovery"), [1]
 
-def test_delta_state_ignores_replayed_records():
-    step = _delta_function(["user"], ["colour"], "colour", "seq")
-    state = _State()
-    first = pd.DataFrame({"seq": [2, 1], "user": ["u", "u"], "colour": ["red", "blue"]})
-    out = next(step(("u",), iter([first]), state))
-    assert list(zip(out.seq, out.sign, out.colour)) == [(1, 1, "blue"), (2, -1, "blue"), (2, 1, "red")]
-    replay = pd.DataFrame({"seq": [2, 3], "user": ["u", "u"], "colour": ["red", None]})
-    out = next(step(("u",), iter([replay]), state))
-    assert list(zip(out.seq, out.sign, out.colour)) == [(3, -1, "red")]
-    assert state.value == (3, None)
+    def flaky(log, d):
+        def write(batch, n):
+            jobs.BOOK_ACTIONS.at(batch.sparkSession, d).write(n, batch)
+            if failures:
+                failures.pop()
+                raise RuntimeError("injected failure after the sink write")
+        return ratings.book_action_totals(log).writeStream.outputMode("update").foreachBatch(write)
+
+    log = read_log_stream(spark, f"{base}/rating_actions.parquet")
+    with pytest.raises(Exception, match="injected failure"):
+        run_available(log, run_dir, [{"counts": flaky}])
+    run_available(log, run_dir, [{"counts": flaky}])
+    expected = rows(ratings.book_action_counts(spark, base), ["book_id", "count"])
+    assert rows(jobs.BOOK_ACTIONS.read(spark, run_dir), ["book_id", "count"]) == expected
+
+
+def test_topic_partitions_read_in_any_order_give_the_same_ratings(spark):
+    # Made-up actions of one topic: offsets repeat across partitions, and a pair's actions lie in both.
+    schema = "key BINARY, value BINARY, partition INT, offset BIGINT, timestamp TIMESTAMP"
+    body = lambda user, rating: f'{{"user_id":"{user}","book_id":"b","rating":{rating}}}'.encode()
+    topic = [(None, body("ann", 4), 0, 0, at(10)), (None, body("ann", 2), 1, 0, at(5)),
+             (None, body("bob", 3), 0, 1, at(1)), (None, body("bob", "null"), 1, 1, at(9)),
+             (None, body("bob", 5), 0, 2, at(8)), (None, body("cy", 1), 0, 3, at(7)), (None, body("cy", 2), 1, 3, at(7)),
+             (None, b"not json", 1, 2, at(3))]
+    for seed in range(2):
+        folder, run_dir = f"{new_run_dir(spark, 'topic')}/log", new_run_dir(spark, "topic-ratings")
+        order = random.Random(seed).sample(topic, len(topic))
+        for part in (order[:3], order[3:] + order[:1]):  # one record is delivered twice
+            spark.createDataFrame(part, schema).coalesce(1).write.mode("append").parquet(folder)
+            got = jobs.topic_ratings(kafka_records(spark.readStream.schema(schema).parquet(folder)), run_dir)
+        assert rows(got, got.columns) == [("ann", "b", "4", 4, at(10), 0, 0), ("cy", "b", "2", 2, at(7), 1, 3)]
+        assert {(r.partition, r.offset) for r in jobs.appended(spark, run_dir, "rejected").collect()} == {(1, 2)}
 
 
 def test_app_runs_continuously_on_a_landing_folder(spark):
     run_dir = new_run_dir(spark, "continuous")
-    make_log(spark, [(0, 0, None, "A a b"), (1, 1, None, None), (2, 2, None, "b  c")]).write.parquet(
-        source_folder(run_dir))
-    queries = start_stages(spark, run_dir, jobs.word_count_app_stages(), trigger="1 second")
+    make_log(spark, [(0, 0, None, "A a b"), (1, 1, None, None), (2, 2, None, "b  c")]).write.parquet(f"{run_dir}/lines")
+    queries = start_stages(read_log_stream(spark, f"{run_dir}/lines"), run_dir, jobs.word_count_app_steps(), "1 second")
     try:
         for q in queries:
             q.processAllAvailable()
     finally:
         for q in queries:
             q.stop()
-    got = {r.key: int.from_bytes(r.value, "big", signed=True)
-           for r in jobs.final_updates(spark, run_dir, "word-count-output", ["key"]).collect()}
+    got = {r.key: int.from_bytes(r.value, "big", signed=True) for r in jobs.BINARY_COUNTS.read(spark, run_dir).collect()}
     assert got == {"a": 2, "b": 2, "": 1, "c": 1}
     assert [r.seq for r in jobs.appended(spark, run_dir, "rejected").collect()] == [1]
 
 
 def test_empty_log_gives_empty_results(spark):
-    base = _write_tables(spark, rating_actions=[])
+    base = write_tables(spark, rating_actions=[])
     assert jobs.book_rating_counts_stream(spark, base).count() == 0
+    assert jobs.rating_stats_app_history(spark, base).count() == 0
 
 
 def test_watermark_drops_actions_older_than_a_day(spark):
     day = 86400
-    # Made-up actions: the second segment brings one action 2 days and one 12 hours behind.
-    base = _write_tables(spark, rating_actions=[
-        (0, 0, None, '{"user_id":"u1","book_id":"b1","rating":4}'),
-        (1, 2 * day, None, '{"user_id":"u2","book_id":"b1","rating":5}'),
-        (10, 0 + 10, None, '{"user_id":"u3","book_id":"b1","rating":4}'),
-        (11, 1.5 * day, None, '{"user_id":"u4","book_id":"b1","rating":3}'),
-    ])
-    got = {(r.rating, r.window_start): r["count"]
-           for r in jobs.rating_counts_windowed_watermarked(spark, base, segments=2).collect()}
-    unbounded = {(r.rating, r.window_start): r["count"]
-                 for r in jobs.rating_counts_windowed_stream(spark, base, segments=2).collect()}
-    assert sum(unbounded.values()) == 4
-    assert sum(got.values()) == 3
-    assert ("4", at(0)) in got and got[("4", at(0))] == 1 and unbounded[("4", at(0))] == 2
+    # Made-up actions: the second half brings one action 2 days and one 12 hours behind.
+    log = [(0, 0, None, '{"user_id":"u1","book_id":"b1","rating":4}'),
+           (1, 2 * day, None, '{"user_id":"u2","book_id":"b1","rating":5}'),
+           (10, 0 + 10, None, '{"user_id":"u3","book_id":"b1","rating":4}'),
+           (11, 1.5 * day, None, '{"user_id":"u4","book_id":"b1","rating":3}')]
+    got, unbounded = ({(r.rating, r.window_start): r["count"] for r in grow(spark, job, ratings.TABLE, log, 2)[-1]}
+                      for job in (jobs.rating_counts_windowed_watermarked, jobs.rating_counts_windowed_stream))
+    assert sum(unbounded.values()) == 4 and sum(got.values()) == 3
+    assert got[("4", at(0))] == 1 and unbounded[("4", at(0))] == 2
