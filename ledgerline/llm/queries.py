@@ -3,6 +3,8 @@
 
 from __future__ import annotations
 
+import string
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,8 +15,11 @@ from ledgerline.llm import (
     license_scan,
     line_chunk_dedup,
     line_quality,
+    merkle_manifest,
     ngram_join,
+    sequence_packing,
     source_mix,
+    vector_codes,
     warc_archive,
     window_dedup,
 )
@@ -93,3 +98,36 @@ def line_cleaning(spark: SparkSession, base_dir: str) -> DataFrame:
     return _table(spark, base_dir, "documents").select("doc_id", line_quality.line_quality("text").alias("q")).select(
         "doc_id", "q.n_words", "q.word_chars", "q.n_symbols", "q.n_dup_lines", "q.n_repeat_words", "q.base_failed",
         "q.kept", "q.lost")
+
+
+def packed_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The place of every document's tokens in sequences of 1024."""
+    return sequence_packing.placed_documents(_table(spark, base_dir, "documents"), "doc_id", "text")
+
+
+def dataset_manifest(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document's proof in the manifest of all, and what a change of its text does to the proof.
+
+    A third of the documents is altered for the check: their ASCII capitals become small letters.
+    """
+    docs = _table(spark, base_dir, "documents")
+    fields = ["doc_id", "source", "lang", "n_chars", "text"]
+    leaf = merkle_manifest.leaf_hash(*[F.col(c) for c in fields])
+    small = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
+    altered = F.when(F.crc32(F.col("doc_id").cast("string")) % 3 == 0,
+                     merkle_manifest.leaf_hash(*[F.col(c) for c in fields[:-1]], small)).otherwise(leaf)
+    proofs = merkle_manifest.manifest(docs, leaf, F.col("lang"), F.col("doc_id"),
+                                      {"doc_id": F.col("doc_id"), "altered": altered})
+    folded = merkle_manifest.fold(F.col("altered"), F.col("path"))
+    return proofs.select("doc_id", "leaf", "subroot", "root", merkle_manifest.proof_hash(F.col("path")).alias("proof_sha256"),
+                         folded.alias("folded_root")).withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def vector_compression(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every usable embedding as 16 codebook indexes, with its error and that of all vectors of its label."""
+    codes, books = vector_codes.compress(_table(spark, base_dir, "embeddings"), F.col("vec_id"), F.col("embedding"),
+                                         F.col("label"))
+    of_label = codes.groupBy("label").agg(F.sum("error").alias("label_error"))
+    return codes.alias("c").join(of_label.alias("l"), F.col("c.label").eqNullSafe(F.col("l.label"))).select(
+        F.col("key").alias("vec_id"), F.lower(F.hex("code")).alias("code"), "error", "label_error",
+        F.lit(vector_codes.books_hash(books)).alias("codebooks_sha256"))
