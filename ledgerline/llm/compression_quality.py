@@ -16,6 +16,8 @@ import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerline.llm.texts import stored
+
 LEVEL = 3
 
 
@@ -78,22 +80,26 @@ def _dictionary(parts: list[bytes], size: int) -> bytes:
         return b"\n".join(parts)[-size:].rjust(8)
 
 
-def fit(labelled: DataFrame, text: str = "text", label: str = "label", max_texts: int = 4000,
+def fit(docs: DataFrame, labels: DataFrame, key: str, text: str = "text", label: str = "label", max_texts: int = 4000,
         dictionary_bytes: int = 262_144, piece_bytes: int = 256, seed: int = 7) -> CompressionModel:
-    """Fit on a bounded sample of ``labelled``: ``max_texts`` distinct texts of each class, chosen by a seeded hash,
+    """Fit on a bounded sample of labelled texts: ``max_texts`` distinct texts of each class, chosen by a seeded hash,
     each in full length.  Half of them build the dictionaries, the rest calibrate the score.
 
-    Rows whose text or label is NULL are left out.  With fewer than eight texts of a class
-    every score is the share of good labels.
+    ``key`` names the column that ``docs`` and ``labels`` share.  The sample is
+    chosen by keys and hashes of the texts; only the texts of the chosen keys
+    are read then, so no text goes through a shuffle.  Rows whose text, key or label is
+    NULL are left out.  With fewer than eight texts of a class every score is the share of good labels.
     """
-    rows = labelled.select(F.col(text).alias("text"), F.col(label).cast("int").alias("label")).filter(
-        "text IS NOT NULL AND label IN (0, 1)")
-    samples = {}
-    for value in (0, 1):
-        hashed = rows.filter(F.col("label") == value).select("text", F.xxhash64("text", F.lit(seed)).alias("order"))
-        first = hashed.select("order").distinct().orderBy("order").limit(max_texts)
-        chosen = hashed.join(F.broadcast(first), "order").select("order", "text").distinct().orderBy("order", "text").select("text")
-        samples[value] = [r[0].encode() for r in chosen.collect()]
+    texts = docs.select(F.col(key).alias("key"), F.col(text).alias("text")).filter("text IS NOT NULL").withColumn(
+        "order", F.xxhash64("text", F.lit(seed)))
+    marks = labels.select(F.col(key).alias("key"), F.col(label).cast("int").alias("label")).filter("label IN (0, 1)")
+    # One key stands for all copies of a text under a label.
+    distinct = stored(texts.select("key", "order").join(marks, "key").groupBy("label", "order").agg(F.min("key").alias("key")),
+                      "labelled-texts")
+    first = [distinct.filter(F.col("label") == value).orderBy("order").limit(max_texts) for value in (0, 1)]
+    chosen = texts.join(F.broadcast(first[0].union(first[1]).select("key", "order", "label")), ["key", "order"])
+    rows = sorted(set(map(tuple, chosen.select("order", "text", "label").collect())))
+    samples = [[t.encode() for _, t, mark in rows if mark == value] for value in (0, 1)]
     bad, good = samples[0], samples[1]
     share = (len(good) + 1) / (len(good) + len(bad) + 2)
     if min(len(good), len(bad)) < 8:

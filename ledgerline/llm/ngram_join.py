@@ -10,13 +10,13 @@
 4. Classes that meet and are still apart go into signature trees: nodes hold
    the OR of their members' token bitmaps and their range of sizes.  A dual
    traversal drops node pairs whose largest possible overlap is too small or
-   whose members are linked already; pairs left over face bitmaps as wide as
-   their sets, and what remains is compared exactly.
+   whose members are linked already.  The sets left over are compared where
+   they meet, and members joined on the way aren't compared again.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -62,13 +62,15 @@ class SignatureTree:
         self.ids, self.sizes, self.labels, self.bitmaps = ids[order], sizes[order], labels[order], bitmaps[order]
         starts = np.arange(0, len(ids), LEAF)
         at = lambda f, x: f.reduceat(x, starts, axis=0)
+        # Elements of a member that share a bit with another one of its own.
+        hidden = self.sizes - np.bitwise_count(self.bitmaps).sum(axis=1, dtype=np.int64)
         level = (at(np.minimum, self.sizes), at(np.maximum, self.sizes), at(np.minimum, self.labels),
-                 at(np.maximum, self.labels), at(np.bitwise_or, self.bitmaps))
+                 at(np.maximum, self.labels), at(np.bitwise_or, self.bitmaps), at(np.maximum, hidden))
         self.levels = [level]
         while len(level[0]) > 1:
             starts = np.arange(0, len(level[0]), 2)
             level = tuple(f.reduceat(x, starts, axis=0) for f, x in zip(
-                (np.minimum, np.maximum, np.minimum, np.maximum, np.bitwise_or), level))
+                (np.minimum, np.maximum, np.minimum, np.maximum, np.bitwise_or, np.maximum), level))
             self.levels.append(level)
 
     def pairs(self, other: SignatureTree, percent: int) -> tuple[np.ndarray, np.ndarray]:
@@ -76,14 +78,17 @@ class SignatureTree:
         top, far = len(self.levels) - 1, len(other.levels) - 1
         a, b = np.zeros(1, int), np.zeros(1, int)
         while True:
-            low, high, first, last, bits = self.levels[top]
-            low2, high2, first2, last2, bits2 = other.levels[far]
+            low, high, first, last, bits, hidden = self.levels[top]
+            low2, high2, first2, last2, bits2, hidden2 = other.levels[far]
             # The smaller set needs `percent` of the larger one's size in common.
             keep = (100 * high[a] >= percent * low2[b]) & (100 * high2[b] >= percent * low[a])
             keep &= ~((first[a] == last[a]) & (first2[b] == last2[b]) & (first[a] == first2[b]))
             if self is other:
                 keep &= a <= b
             a, b = a[keep], b[keep]
+            most = np.bitwise_count(bits[a] & bits2[b]).sum(axis=1, dtype=np.int64) + np.minimum(hidden[a], hidden2[b])
+            keep = (100 + percent) * most >= percent * (low[a] + low2[b])
+            a, b = a[keep], b[keep]
             if top == far == 0:
                 break
             top_down, far_down = top >= far, far >= top
@@ -120,80 +125,119 @@ class SignatureTree:
         return (100 + percent) * most >= percent * (self.sizes[i] + size)
 
 
-def _tree_pairs(rows: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
-    """Rows sorted by cell; each cell holds one block of a group, or two to be compared."""
-    def tree(t: pa.Table) -> SignatureTree:
-        bits = np.frombuffer(b"".join(t.column("bitmap").to_pylist()), np.uint64).reshape(len(t), -1)
-        out = SignatureTree(t.column("id").to_numpy(), t.column("size").to_numpy(), t.column("label").to_numpy(), bits)
-        groups = np.empty(len(t), object)
-        groups[:] = [np.frombuffer(g, np.int64) for g in t.column("groups").to_pylist()]
-        out.groups = groups[out.order]
-        return out
+CELL = ("token", "row", "col")
 
-    def joined(parts: list[pa.RecordBatch]) -> pa.RecordBatch:
-        t = pa.Table.from_batches(parts)
-        side = t.column("side").to_numpy()
-        a = b = np.empty(0, np.int64)
-        if one_block := t.column("row")[0] == t.column("col")[0]:
-            left = right = tree(t)
-        elif 0 < side.sum() < len(side):
-            left, right = tree(t.filter(pa.array(side == 0))), tree(t.filter(pa.array(side == 1)))
-        if one_block or 0 < side.sum() < len(side):
-            i, j = left.pairs(right, percent)
-            # Two members may meet in many groups; only the first group they share names them.
-            here = t.column("token")[0].as_py()
-            first = [np.intersect1d(x, y, assume_unique=True)[0] == here for x, y in zip(left.groups[i], right.groups[j])]
-            i, j = i[np.array(first, bool)], j[np.array(first, bool)]
-            a, b = left.ids[i], right.ids[j]
-        return pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], ["a", "b"])
 
+def _cells(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """One table per cell from rows sorted by cell."""
     key, held = None, []
     for batch in rows:
-        cells = np.stack([batch.column(c).to_numpy() for c in ("token", "row", "col")])
+        cells = np.stack([batch.column(c).to_numpy() for c in CELL])
         edges = np.flatnonzero(np.r_[True, (cells[:, 1:] != cells[:, :-1]).any(axis=0)]) if len(batch) else []
         for start, end in zip(edges, [*edges[1:], len(batch)]):
             now = tuple(cells[:, start].tolist())
             if held and now != key:
-                yield joined(held)
+                yield pa.Table.from_batches(held)
                 held = []
             key = now
             held.append(batch.slice(start, end - start))
     if held:
-        yield joined(held)
+        yield pa.Table.from_batches(held)
+
+
+def _partners(rows: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
+    """Per cell, the members that may link with another one, each with the ids of those after it.
+
+    A cell holds one block of a group, or two to be compared.
+    """
+    def tree(t: pa.Table) -> SignatureTree:
+        bits = np.frombuffer(b"".join(t.column("bitmap").to_pylist()), np.uint64).reshape(len(t), -1)
+        out = SignatureTree(t.column("id").to_numpy(), t.column("size").to_numpy(), t.column("label").to_numpy(), bits)
+        groups = np.empty(len(t), object)
+        groups[:] = [np.frombuffer(g, np.int64) for g in t.column("groups").to_pylist()]
+        out.groups = groups[out.order]
+        return out
+
+    for t in _cells(rows):
+        here = [t.column(c)[0].as_py() for c in CELL]
+        side = t.column("side").to_numpy()
+        if here[1] == here[2]:
+            left = right = tree(t)
+        elif 0 < side.sum() < len(side):
+            left, right = tree(t.filter(pa.array(side == 0))), tree(t.filter(pa.array(side == 1)))
+        else:
+            continue
+        i, j = left.pairs(right, percent)
+        # Two members may meet in many groups; only the first group they share compares them.
+        first = [np.intersect1d(x, y, assume_unique=True)[0] == here[0] for x, y in zip(left.groups[i], right.groups[j])]
+        i, j = i[np.array(first, bool)], j[np.array(first, bool)]
+        partners: dict[int, list[int]] = {}
+        for a, b in zip(left.ids[i].tolist(), right.ids[j].tolist()):
+            partners.setdefault(a, []).append(b)
+            partners.setdefault(b, [])
+        yield pa.RecordBatch.from_arrays(
+            [pa.array([c] * len(partners), kind) for c, kind in zip(here, (pa.int64(), pa.int32(), pa.int32()))]
+            + [pa.array(list(partners), pa.int64()), pa.array([np.array(p, np.int64).tobytes() for p in partners.values()],
+                                                              pa.binary())], [*CELL, "id", "partners"])
+
+
+def _cell_links(rows: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
+    """Links that join the members of each cell: fewer than it has members.
+
+    Members that are joined already aren't compared again, so edited copies
+    of one text cost about one comparison each.
+    """
+    for t in _cells(rows):
+        ids = t.column("id").to_pylist()
+        own = dict(zip(ids, (np.frombuffer(x, np.uint64) for x in t.column("tokens").to_pylist())))
+        wide = {i: np.frombuffer(_wide_bitmap(x), np.uint64) for i, x in own.items()}
+        labels = dict(zip(ids, t.column("label").to_pylist()))
+        parent = {label: label for label in labels.values()}
+
+        def root(node: int) -> int:
+            while parent[node] != node:
+                parent[node] = node = parent[parent[node]]
+            return node
+
+        found = []
+        for a, partners in zip(ids, t.column("partners").to_pylist()):
+            for b in np.frombuffer(partners, np.int64).tolist():
+                x, y = root(labels[a]), root(labels[b])
+                if x != y and _may_link(wide[a], len(own[a]), wide[b], len(own[b]), percent) and _similar(
+                        own[a], len(own[a]), own[b], len(own[b]), percent):
+                    parent[max(x, y)] = min(x, y)
+                    found.append((min(a, b), max(a, b)))
+        a, b = zip(*found) if found else ((), ())
+        yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["a", "b"])
+
+
+def _may_link(x: np.ndarray, nx: int, y: np.ndarray, ny: int, percent: int) -> bool:
+    """Whether bitmaps as wide as their sets leave a link possible."""
+    width = min(len(x), len(y))
+    x, y = (np.bitwise_or.reduce(bits.reshape(-1, width)) for bits in (x, y))
+    most = min(nx - np.bitwise_count(x & ~y).sum(dtype=int), ny - np.bitwise_count(y & ~x).sum(dtype=int))
+    return bool((100 + percent) * most >= percent * (nx + ny))
+
+
+def _similar(x: np.ndarray, nx: int, y: np.ndarray, ny: int, percent: int) -> bool:
+    """Whether two sets link, by exact intersection."""
+    common = len(np.intersect1d(x, y, assume_unique=True))
+    return 100 * common >= percent * (nx + ny - common)
 
 
-def _compared(pairs: DataFrame, sets: DataFrame, value: str,
-              keep: Callable[[np.ndarray, int, np.ndarray, int], bool]) -> DataFrame:
-    """The pairs whose two ends pass ``keep(value, size, value, size)``, values read as 64-bit words."""
+def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs whose sets are similar enough."""
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ends = zip(*[batch.column(c).to_pylist() for c in ("x", "nx", "y", "ny")])
-            ok = [keep(np.frombuffer(x, np.uint64), nx, np.frombuffer(y, np.uint64), ny) for x, nx, y, ny in ends]
+            ok = [_similar(np.frombuffer(x, np.uint64), nx, np.frombuffer(y, np.uint64), ny, percent) for x, nx, y, ny in ends]
             yield batch.select(["a", "b"]).filter(pa.array(ok, pa.bool_()))
 
-    both = (pairs.join(sets.select(F.col("id").alias("a"), F.col(value).alias("x"), F.col("size").alias("nx")), "a")
-            .join(sets.select(F.col("id").alias("b"), F.col(value).alias("y"), F.col("size").alias("ny")), "b"))
+    both = (pairs.join(sets.select(F.col("id").alias("a"), F.col("tokens").alias("x"), F.col("size").alias("nx")), "a")
+            .join(sets.select(F.col("id").alias("b"), F.col("tokens").alias("y"), F.col("size").alias("ny")), "b"))
     return both.select("a", "b", "x", "nx", "y", "ny").mapInArrow(compare, "a LONG, b LONG")
 
 
-def _may_link(pairs: DataFrame, signatures: DataFrame, percent: int) -> DataFrame:
-    """The pairs that bitmaps as wide as their sets leave possible; they take an eighth of the sets' bytes."""
-    def keep(x: np.ndarray, nx: int, y: np.ndarray, ny: int) -> bool:
-        width = min(len(x), len(y))
-        x, y = (np.bitwise_or.reduce(bits.reshape(-1, width)) for bits in (x, y))
-        most = min(nx - np.bitwise_count(x & ~y).sum(dtype=int), ny - np.bitwise_count(y & ~x).sum(dtype=int))
-        return bool((100 + percent) * most >= percent * (nx + ny))
-    return _compared(pairs, signatures, "wide", keep)
-
-
-def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs whose sets are similar enough, by exact intersection."""
-    def keep(x: np.ndarray, nx: int, y: np.ndarray, ny: int) -> bool:
-        common = len(np.intersect1d(x, y, assume_unique=True))
-        return 100 * common >= percent * (nx + ny - common)
-    return _compared(pairs, sets, "tokens", keep)
-
-
 def components(edges: DataFrame) -> DataFrame:
     """``id, component``: the smallest id reachable over ``edges (a, b)``, for every id in them.
 
@@ -243,6 +287,7 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
 
     sets = stored(docs.mapInArrow(sets_of, "doc_id LONG, n_shingles LONG, tokens BINARY")
                   .withColumn("class", F.when(F.col("doc_id").isNotNull(), F.sha2("tokens", 256))), "sets")
+    sketch.destroy()  # the sets are stored
     classes = stored(sets.filter("class IS NOT NULL").groupBy("class")
                      .agg(F.min("doc_id").alias("id"), F.first("tokens").alias("tokens"))
                      .select(F.monotonically_increasing_id().alias("class_no"), "id", "tokens", "class"), "classes")
@@ -289,29 +334,32 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
         for batch in batches:
             own = [np.frombuffer(x, np.uint64) for x in batch.column("tokens").to_pylist()]
             yield pa.RecordBatch.from_arrays(
-                [batch.column("id"), batch.column("size"), pa.array([_bitmap(x) for x in own], pa.binary()),
-                 pa.array([_wide_bitmap(x) for x in own], pa.binary())], ["id", "size", "bitmap", "wide"])
+                [batch.column("id"), batch.column("size"), pa.array([_bitmap(x) for x in own], pa.binary())],
+                ["id", "size", "bitmap"])
 
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             groups = [np.sort(np.array(g, np.int64)).tobytes() for g in batch.column("groups").to_pylist()]
             yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(groups, pa.binary())], ["id", "groups"])
 
-    signatures = nodes.mapInArrow(bitmaps, "id LONG, size LONG, bitmap BINARY, wide BINARY")
+    signatures = nodes.mapInArrow(bitmaps, "id LONG, size LONG, bitmap BINARY")
     members = stored(labelled.join(apart, "token"), "apart")
     groups = (members.groupBy("id").agg(F.collect_list("token").alias("groups"))
               .mapInArrow(packed, "id LONG, groups BINARY"))
     # A group of several blocks is compared block by block: each member goes to its block's row and column of cells.
-    cells = (members.join(signatures.drop("wide").join(groups, "id"), "id")
+    cells = (members.join(signatures.join(groups, "id"), "id")
              .withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
              .select("token", F.least("block", "other").alias("row"), F.greatest("block", "other").alias("col"),
                      F.when(F.col("block") > F.col("other"), 1).otherwise(0).alias("side"),
                      "id", "size", "label", "bitmap", "groups"))
-    pairs = (cells.repartition("token", "row", "col").sortWithinPartitions("token", "row", "col")
-             .mapInArrow(lambda rows: _tree_pairs(rows, percent), "a LONG, b LONG").distinct())
-    possible = stored(_may_link(stored(pairs, "pairs"), signatures, percent), "possible-pairs")
-    links = star.union(_linked(possible, nodes, percent))
+    in_cells = lambda rows: rows.repartition(*CELL).sortWithinPartitions(*CELL)
+    partners = stored(in_cells(cells).mapInArrow(lambda rows: _partners(rows, percent),
+                                                 "token LONG, row INT, col INT, id LONG, partners BINARY"), "partners")
+    # Each set goes to the cells where it has a possible partner, not to every pair.
+    meeting = (partners.join(nodes.select("id", "tokens"), "id").join(labels.withColumnRenamed("b", "id"), "id", "left")
+               .select(*CELL, "id", "partners", "tokens", F.coalesce("component", "id").alias("label")))
+    links = star.union(in_cells(meeting).mapInArrow(lambda rows: _cell_links(rows, percent), "a LONG, b LONG"))
 
     name = classes.select(F.col("class_no"), "id")
     named = (links.join(name.select(F.col("class_no").alias("a"), F.col("id").alias("x")), "a")

@@ -55,8 +55,7 @@ def document_quality(spark: SparkSession, base_dir: str) -> DataFrame:
     """Quality score of every document, learnt from three quarters of the labels."""
     docs = _table(spark, base_dir, "documents").select(
         "doc_id", "text", F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False)).alias("held_out"))
-    labels = _table(spark, base_dir, "labels").select("doc_id", "quality")
-    model = compression_quality.fit(docs.filter("NOT held_out").join(labels, "doc_id"), "text", "quality")
+    model = compression_quality.fit(docs.filter("NOT held_out"), _table(spark, base_dir, "labels"), "doc_id", "text", "quality")
     return (docs.select("doc_id", "held_out", compression_quality.quality_score("text", model).alias("score"))
             .withColumn("predicted", (F.col("score") >= 0.7).cast("int")))
 

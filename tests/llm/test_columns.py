@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import random
 import re
+import zlib
 from collections import Counter
 
 import numpy as np
@@ -13,12 +14,17 @@ import tiktoken
 from pyspark.sql import functions as F
 from samples import SCHEMA, documents, prose
 
-from ledgerline.llm import byte_bpe, compression_quality
+from ledgerline.llm import byte_bpe, compression_quality, queries
 from ledgerline.llm.compression_quality import fit, quality_score
 from ledgerline.llm.license_scan import license_mentions, scan, signature_rules
 from ledgerline.llm.line_quality import clean_documents, line_quality
 
 
+def _fit(rows, **more):
+    """Fit on one table that holds texts and labels."""
+    return fit(rows.drop("label"), rows.drop("text"), "doc_id", **more)
+
+
 @pytest.fixture
 def fitted_on(monkeypatch):
     """The texts that dictionaries and calibration of later fits get."""
@@ -127,26 +133,42 @@ def test_compression_tells_held_out_texts_apart(spark):
         text = [rng.choice(words) for _ in range(rng.randrange(30, 120))]
         rows.append((i, " ".join(w + "***" if i % 3 == 0 else w for w in text), int(i % 3 > 0)))
     df = spark.createDataFrame(rows, "doc_id INT, text STRING, label INT")
-    model = fit(df.filter("doc_id < 300"))
+    model = _fit(df.filter("doc_id < 300"))
     scored = df.filter("doc_id >= 300").select("label", quality_score("text", model).alias("score")).collect()
     assert np.mean([(r.score >= 0.7) == r.label for r in scored]) > 0.95
     odd = spark.createDataFrame([(None,), ("",), ("x" * 100_000,)], "text STRING")
     assert all(0 <= r[0] <= 1 for r in odd.select(quality_score("text", model)).collect())
-    few = fit(df.limit(3))
+    few = _fit(df.limit(3))
     assert all(0 <= r[0] <= 1 for r in odd.select(quality_score(F.col("text"), few)).collect())
-    assert fit(df.limit(0)).scores == (0.5,)
+    assert _fit(df.limit(0)).scores == (0.5,)
 
 
 def test_quality_learns_from_whole_texts(spark, fitted_on):
     rows = [(f"t{i} " + "word " * 2000 + f"end{i}", i % 2) for i in range(40)]
-    fit(spark.createDataFrame(rows, "text STRING, label INT"))
+    _fit(spark.createDataFrame([(i, *r) for i, r in enumerate(rows)], "doc_id INT, text STRING, label INT"))
     ends = lambda parts: sum(len(re.findall(rb"end\d+$", x)) for x in parts)
     assert ends(fitted_on["dictionaries"]) == ends(fitted_on["calibration"]) == 20
 
 
 def test_quality_samples_distinct_texts(spark, fitted_on):
     rows = [(f"text {i}", i % 2) for i in range(60)] + [(f"text {i % 6}", i % 2) for i in range(300)] + [("text 8", 1)]
-    fit(spark.createDataFrame(rows, "text STRING, label INT"), max_texts=30)
+    _fit(spark.createDataFrame([(i, *r) for i, r in enumerate(rows)], "doc_id INT, text STRING, label INT"), max_texts=30)
     built, calibrated = fitted_on["dictionaries"], fitted_on["calibration"]
     assert len(built) == 30 and len(set(calibrated)) == len(calibrated) >= 25
     assert not set(built) & set(calibrated)
+
+
+def test_held_out_labels_change_no_score(spark, tmp_path):
+    rng, rows = random.Random(2), []
+    for i in range(200):
+        rows.append((i, " ".join(rng.choice(["good", "fine", "calm"] if i % 2 else ["buy", "now", "$$$"]) for _ in range(40))))
+    spark.createDataFrame(rows, "doc_id LONG, text STRING").write.parquet(f"{tmp_path}/a/documents.parquet")
+    spark.createDataFrame(rows, "doc_id LONG, text STRING").write.parquet(f"{tmp_path}/b/documents.parquet")
+    held_out = {i for i, _ in rows if zlib.crc32(str(i).encode()) % 4 == 2}
+    scores = []
+    for name, flip in (("a", False), ("b", True)):
+        labels = [(i, (i % 2) ^ (flip and i in held_out)) for i, _ in rows]
+        spark.createDataFrame(labels, "doc_id LONG, quality INT").write.parquet(f"{tmp_path}/{name}/labels.parquet")
+        scores.append({r.doc_id: r.score for r in queries.document_quality(spark, f"{tmp_path}/{name}").collect()})
+    assert scores[0] == scores[1] and held_out
+    assert np.mean([(scores[0][i] >= 0.5) == i % 2 for i in held_out]) > 0.9
