@@ -1,10 +1,13 @@
 """Exact top-k search by BM25 over an inverted index with block-max pruning.
 
 Every task turns its documents into shards: postings by term, over documents
-ordered so that similar ones share a block.  A query adds up, per block, the largest
-contribution of each of its terms; blocks are scored from the most promising one on,
-until no other can beat the k-th best score so far.  Scores use document counts and
-lengths of the whole corpus, so the shards' results merge exactly.
+ordered so that similar ones share a block.  The few most common terms of the
+queries touch most documents, so a shard adds up their part for many queries at
+once.  For all other terms it keeps the largest contribution per block; only blocks
+in which a document can still beat the k-th best score so far have their postings read.
+Scoring a small share of the shards first gives every query a score to beat from
+the start.  Scores use document counts and lengths of the whole corpus, so the
+shards' results merge exactly.
 """
 
 from __future__ import annotations
@@ -13,13 +16,18 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.llm.texts import stored, utf8, word_hashes
+from ledgerline.session import new_run_dir
 
 K1, B = 1.2, 0.75
 SHARD_DOCS, SHARD_POSTINGS, BLOCK = 4096, 2_000_000, 32
+# Terms whose contributions are added up for TOGETHER queries at once, and the share of shards (one in so many) scored first.
+COMMON, TOGETHER, FIRST_SHARE = 512, 256, 16
+RESULT = "query_id LONG, rank INT, doc_id LONG, score DOUBLE"
 _SHARD = {"ids": "BINARY", "lengths": "BINARY", "terms": "BINARY", "starts": "BINARY", "places": "BINARY",
           "counts": "BINARY", "n_docs": "LONG", "n_words": "LONG"}
 
@@ -64,8 +72,35 @@ def build_index(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") ->
     return stored(rows.mapInArrow(shards, ", ".join(f"{k} {v}" for k, v in _SHARD.items())), "index")
 
 
+class _Queries:
+    """A block of queries: their distinct terms, the most common ones first, and each query's weights."""
+
+    def __init__(self, ids: np.ndarray, ends: np.ndarray, terms: np.ndarray, weights: np.ndarray, found: np.ndarray):
+        self.ids, self.weights = ids, weights
+        unique, first, at = np.unique(terms, return_index=True, return_inverse=True)
+        order = np.argsort(-found[first], kind="stable")
+        self.terms = unique[order]
+        place = np.empty(len(order), np.int32)
+        place[order] = np.arange(len(order))
+        self.at, self.starts, self.ends = place[at], np.r_[0, ends[:-1]].astype(np.int64), ends
+
+    def common(self, first: int, last: int) -> np.ndarray:
+        """Weights of the common terms, one row per query."""
+        out = np.zeros((last - first, COMMON))
+        inside = slice(self.starts[first], self.ends[last - 1])
+        query = np.repeat(np.arange(last - first), (self.ends - self.starts)[first:last])
+        often = self.at[inside] < COMMON
+        out[query[often], self.at[inside][often]] = self.weights[inside][often]
+        return out
+
+    def rare(self, query: int) -> tuple[np.ndarray, np.ndarray]:
+        """The other terms of one query, with their weights."""
+        at, weights = (x[self.starts[query]:self.ends[query]] for x in (self.at, self.weights))
+        return at[at >= COMMON], weights[at >= COMMON]
+
+
 class _Shard:
-    """A shard prepared for one block of queries: contributions of their terms, whole and per block of documents."""
+    """A shard prepared for a block of queries: what each of their terms contributes to its documents."""
 
     def __init__(self, row: dict, terms: np.ndarray, mean_length: float):
         get = lambda name, kind: np.frombuffer(row[name], kind)
@@ -75,58 +110,100 @@ class _Shard:
         self.row = np.where(found, np.cumsum(found) - 1, -1)
         at = at[found]
         sizes = starts[at + 1] - starts[at]
-        self.starts = np.r_[0, np.cumsum(sizes)]
-        take = np.repeat(starts[at] - self.starts[:-1], sizes) + np.arange(self.starts[-1])
+        offsets = np.r_[0, np.cumsum(sizes)]
+        take = np.repeat(starts[at] - offsets[:-1], sizes) + np.arange(offsets[-1])
         self.places, counts = get("places", np.uint16)[take], get("counts", np.uint32)[take].astype(np.float64)
         norm = K1 * (1 - B + B * get("lengths", np.int64) / mean_length)
         self.values = counts * (K1 + 1) / (counts + norm[self.places])
         self.n_blocks = -(-len(self.ids) // BLOCK)
-        cell = np.repeat(np.arange(len(at)), sizes) * self.n_blocks + self.places // BLOCK
-        edges = np.flatnonzero(np.r_[True, cell[1:] != cell[:-1]]) if len(cell) else np.empty(0, int)
-        # Where each term's postings of each block begin, and their largest contribution.
-        self.largest = np.zeros(len(at) * self.n_blocks, np.float32)
+
+        # Common terms: one row of contributions to all documents each.
+        self.common = np.zeros((COMMON, len(self.ids)))
+        n_common = int(found[:COMMON].sum())
+        often = offsets[n_common]
+        self.common[np.repeat(np.flatnonzero(found[:COMMON]), sizes[:n_common]), self.places[:often]] = self.values[:often]
+
+        # Other terms: a cell is one term in one block, with its first posting and its largest contribution.
+        self.row[self.row >= 0] -= n_common
+        self.places, self.values, sizes = self.places[often:], self.values[often:], sizes[n_common:]
+        cell = np.repeat(np.arange(len(sizes)), sizes) * self.n_blocks + self.places // BLOCK
+        n_cells = len(sizes) * self.n_blocks
+        self.first = np.r_[0, np.cumsum(np.bincount(cell, minlength=n_cells))].astype(np.int32)
+        self.largest = np.zeros(n_cells, np.float32)
         if len(cell):
+            edges = np.flatnonzero(np.r_[True, cell[1:] != cell[:-1]])
             self.largest[cell[edges]] = np.nextafter(np.maximum.reduceat(self.values, edges).astype(np.float32), np.float32(9))
-        self.largest = self.largest.reshape(len(at), self.n_blocks)
+        self.largest = self.largest.reshape(len(sizes), self.n_blocks)
 
-    def top(self, terms: np.ndarray, weights: np.ndarray, k: int, floor: float) -> tuple[np.ndarray, np.ndarray]:
-        """Ids and scores that may belong to the best ``k``; none below ``floor`` matters."""
-        rows = self.row[terms]
-        rows, weights = rows[rows >= 0], weights[rows >= 0]
-        if not len(rows):
-            return np.empty(0, np.int64), np.empty(0)
-        most = weights @ self.largest[rows] * (1 + 1e-5)
-        sizes = self.starts[rows + 1] - self.starts[rows]
-        offsets = np.r_[0, np.cumsum(sizes)]
-        take = np.repeat(self.starts[rows] - offsets[:-1], sizes) + np.arange(offsets[-1])
-        places, share = self.places[take], np.repeat(weights, sizes)
-        open_blocks = most >= floor
-        scores = np.zeros(len(self.ids))
-        # First the most promising blocks, then all others that can still reach the k-th best score.
-        first = np.zeros(self.n_blocks, bool)
-        first[np.argsort(-most)[:max(1, -(-k // BLOCK))]] = True
-        for step in (first & open_blocks, None):
-            if step is None:
-                if len(scores) > k:
-                    floor = max(floor, np.partition(scores, -k)[-k])
-                step = open_blocks & ~first & (most >= floor)
-            if step.any():
-                inside = step[places // BLOCK]
-                scores += np.bincount(places[inside], share[inside] * self.values[take[inside]], len(scores))
-        best = np.flatnonzero((scores > 0) & (scores >= floor))
-        if len(best) > k:
-            cut = np.partition(scores[best], -k)[-k]
-            best = best[scores[best] >= cut]
-        return self.ids[best], scores[best]
+    def _scores(self, rows: np.ndarray, weights: np.ndarray, blocks: np.ndarray) -> np.ndarray:
+        """What terms add to the documents of ``blocks``, whose postings alone are read."""
+        cells = (rows[:, None] * self.n_blocks + blocks).ravel()
+        starts = self.first[cells]
+        sizes = self.first[cells + 1] - starts
+        some = np.flatnonzero(sizes)
+        starts, sizes = starts[some], sizes[some]
+        ends = np.cumsum(sizes)
+        take = np.repeat(starts - ends + sizes, sizes) + np.arange(ends[-1] if len(ends) else 0)
+        share = np.repeat(weights[some // len(blocks)], sizes)
+        return np.bincount(self.places[take], share * self.values[take], len(self.ids))
+
+    def top(self, queries: _Queries, k: int, floors: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """Per query, ids and scores that may belong to the best ``k``; none below its floor matters.
+
+        ``floors`` is read query by query, so the caller may raise it on the way.
+        """
+        for first in range(0, len(queries.ids) if len(self.ids) else 0, TOGETHER):
+            last = min(first + TOGETHER, len(queries.ids))
+            partial = queries.common(first, last) @ self.common
+            highest = np.maximum.reduceat(partial, np.arange(0, len(self.ids), BLOCK), axis=1)
+            for query in range(first, last):
+                terms, weights = queries.rare(query)
+                rows = self.row[terms]
+                rows, weights = rows[rows >= 0], weights[rows >= 0]
+                most = (highest[query - first] + weights.astype(np.float32) @ self.largest[rows]) * (1 + 1e-4)
+                blocks = np.flatnonzero((most >= floors[query]) & (most > 0))
+                if not len(blocks):
+                    continue
+                scores = partial[query - first] + self._scores(rows, weights, blocks)
+                best = np.flatnonzero((scores > 0) & (scores >= floors[query]))
+                if len(best) > k:
+                    best = best[scores[best] >= np.partition(scores[best], -k)[-k] - 1e-9]
+                if len(best):
+                    yield query, self.ids[best], scores[best]
+
+
+def _query_vectors(found: DataFrame, n_docs: int, queries: DataFrame, query_id: Column, text: Column,
+                   terms_at_once: int) -> tuple[str, int]:
+    """Store ``query, term, n, weight`` by blocks of queries; returns the folder and the number of blocks."""
+
+    def terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for query, value in zip(batch.column("query"), utf8(batch, "text")):
+                own, counts = term_counts(value)
+                yield pa.RecordBatch.from_arrays([pa.repeat(query, len(own)), pa.array(own.view(np.int64)), pa.array(counts)],
+                                                 ["query", "term", "count"])
+
+    asked = stored(queries.select(query_id.cast("long").alias("query"), text.alias("text")).filter("query IS NOT NULL")
+                   .mapInArrow(terms, "query LONG, term LONG, count LONG"), "query-terms")
+    n_blocks = -(-asked.count() // terms_at_once)
+    idf = F.log1p((F.lit(n_docs) - F.col("n") + 0.5) / (F.col("n") + 0.5))
+    path = new_run_dir(found.sparkSession, "query-vectors")
+    (asked.groupBy("query", "term").agg(F.max("count").alias("count")).join(found, "term")
+     .select("query", "term", "n", (F.col("count") * idf).alias("weight"),
+             F.pmod(F.xxhash64("query"), F.lit(max(n_blocks, 1))).alias("block"))
+     .repartition("block").write.partitionBy("block").parquet(path))
+    return path, n_blocks
 
 
 def search(index: DataFrame, queries: DataFrame, query_id: Column, text: Column, k: int = 10,
-           query_block: int = 4096) -> DataFrame:
+           terms_at_once: int = 1_000_000) -> DataFrame:
     """The ``k`` best documents of every query: ``query_id, rank, doc_id, score``.
 
     All words of a query count.  Equal scores rank by document id.  Documents
-    without a common word aren't results.  Queries run in blocks of
-    ``query_block``, which bounds what is broadcast.
+    without a common word aren't results.  Rows that share a query id make one
+    query, with each word as often as in the row that has it most; a document
+    id that occurs twice in the index can fill two places.  Queries run in blocks
+    of about ``terms_at_once`` distinct words, which bounds what is broadcast.
     """
     spark = index.sparkSession
     total = index.agg(F.sum("n_docs"), F.sum("n_words")).first()
@@ -141,54 +218,52 @@ def search(index: DataFrame, queries: DataFrame, query_id: Column, text: Column,
 
     found = stored(index.select("terms", "starts").mapInArrow(document_counts, "term LONG, n LONG")
                    .groupBy("term").agg(F.sum("n").alias("n")), "document-counts")
+    vectors, n_blocks = _query_vectors(found, n_docs, queries, query_id, text, terms_at_once)
 
-    def run(block: list[tuple[int, bytes]]) -> DataFrame:
-        vectors = [(q, *term_counts(t)) for q, t in block]
-        terms = np.unique(np.concatenate([v[1] for v in vectors]))
-        wanted = spark.createDataFrame(pa.table({"term": terms.view(np.int64)}))
-        known = found.join(wanted, "term").toArrow()
-        idf = np.zeros(len(terms))
-        n = known.column("n").to_numpy()
-        idf[np.searchsorted(terms, known.column("term").to_numpy().view(np.uint64))] = np.log1p((n_docs - n + 0.5) / (n + 0.5))
-        plan = []
-        for q, own, counts in vectors:
-            at = np.searchsorted(terms, own)
-            plan.append((q, at.astype(np.int32), counts * idf[at]))
-        shared = spark.sparkContext.broadcast((terms, plan))
+    def best_of(shards: DataFrame, shared: Broadcast) -> DataFrame:
+        """The best ``k`` of each query among ``shards``; ``shared`` holds the queries and the scores to beat."""
 
         def best(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            terms, plan = shared.value
-            tops: list = [(np.empty(0, np.int64), np.empty(0))] * len(plan)
+            block, least = shared.value
+            floors = least.copy()
+            tops: dict[int, tuple[np.ndarray, np.ndarray]] = {}
             for batch in batches:
                 for i in range(len(batch)):
-                    shard = _Shard(batch.slice(i, 1).to_pylist()[0], terms, mean)
-                    for j, (_, own, weights) in enumerate(plan):
-                        ids, scores = tops[j]
-                        floor = scores[-1] - 1e-9 if len(scores) == k else 0.0
-                        new, new_scores = shard.top(own, weights, k, floor)
-                        ids, scores = np.r_[ids, new], np.r_[scores, new_scores]
+                    shard = _Shard(batch.slice(i, 1).to_pylist()[0], block.terms, mean)
+                    for query, ids, scores in shard.top(block, k, floors):
+                        if query in tops:
+                            ids, scores = np.r_[tops[query][0], ids], np.r_[tops[query][1], scores]
                         order = np.lexsort((ids, -np.round(scores, 9)))[:k]
-                        tops[j] = ids[order], scores[order]
-            sizes = [len(ids) for ids, _ in tops]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.repeat([q for q, *_ in plan], sizes).astype(np.int64)),
-                 pa.array(np.concatenate([ids for ids, _ in tops])),
-                 pa.array(np.round(np.concatenate([s for _, s in tops]), 9))], ["query_id", "doc_id", "score"])
-
-        rows = index.drop("n_docs", "n_words").mapInArrow(best, "query_id LONG, doc_id LONG, score DOUBLE")
+                        tops[query] = ids[order], scores[order]
+                        if len(order) == k:
+                            floors[query] = max(floors[query], scores[order[-1]] - 1e-8)
+            if tops:
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.repeat(block.ids[list(tops)], [len(ids) for ids, _ in tops.values()])),
+                     pa.array(np.concatenate([ids for ids, _ in tops.values()])),
+                     pa.array(np.round(np.concatenate([s for _, s in tops.values()]), 9))], ["query_id", "doc_id", "score"])
+
         order = Window.partitionBy("query_id").orderBy(F.desc("score"), "doc_id")
-        return rows.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k)
-
-    results, block = [], []
-    asked = queries.select(query_id.cast("long").alias("q"), F.coalesce(text, F.lit("")).cast("binary").alias("t"))
-    for row in asked.filter("q IS NOT NULL").dropDuplicates(["q"]).toLocalIterator():
-        block.append((row.q, bytes(row.t)))
-        if len(block) == query_block:
-            results.append(stored(run(block), "results"))
-            block = []
-    if block or not results:
-        results.append(run(block or [(0, b"")]))
-    out = results[0]
-    for more in results[1:]:
-        out = out.union(more)
-    return out.select("query_id", "rank", "doc_id", "score")
+        return (shards.drop("n_docs", "n_words").mapInArrow(best, "query_id LONG, doc_id LONG, score DOUBLE")
+                .withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k)
+                .select("query_id", "rank", "doc_id", "score"))
+
+    results = new_run_dir(spark, "results")
+    spark.createDataFrame([], RESULT).write.parquet(results)
+    for number in range(n_blocks):
+        rows = (spark.read.schema("query LONG, term LONG, n LONG, weight DOUBLE, block LONG").parquet(vectors)
+                .filter(F.col("block") == number).drop("block").toArrow().sort_by("query"))
+        if not len(rows):
+            continue
+        query, term, n, weight = (rows.column(c).to_numpy() for c in ("query", "term", "n", "weight"))
+        ends = np.r_[np.flatnonzero(query[1:] != query[:-1]) + 1, len(query)]
+        block = _Queries(query[ends - 1], ends, term.view(np.uint64), weight, n)
+        floors = np.zeros(len(ends))
+        shared = spark.sparkContext.broadcast((block, floors))
+        first = best_of(index.filter(F.pmod(F.xxhash64("ids"), F.lit(FIRST_SHARE)) == 0), shared).filter(F.col("rank") == k).toArrow()
+        floors[np.searchsorted(block.ids, first.column("query_id").to_numpy())] = first.column("score").to_numpy() - 1e-8
+        shared.destroy()
+        shared = spark.sparkContext.broadcast((block, floors))
+        best_of(index, shared).write.mode("append").parquet(results)
+        shared.destroy()
+    return spark.read.schema(RESULT).parquet(results)

@@ -42,7 +42,7 @@ def test_search_equals_scoring_everything(spark):
     rows = [r[:2] for r in documents() if r[0] != 5][:-2]
     df = spark.createDataFrame(rows, "doc_id LONG, text STRING").repartition(3)
     got = bm25_search.search(bm25_search.build_index(df), df.filter("doc_id % 4 = 0"), F.col("doc_id"), F.col("text"),
-                             k=7, query_block=10).collect()
+                             k=7, terms_at_once=2000).collect()
     bags = {d: Counter(re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), t or ""))) for d, t in rows}
     n, mean = len(bags), sum(sum(b.values()) for b in bags.values()) / len(bags)
     df_of = Counter(w for b in bags.values() for w in b)
@@ -59,6 +59,29 @@ def test_search_equals_scoring_everything(spark):
         assert {r.doc_id for r in got if r.query_id == q} <= {d for s, d in scores if -s >= mine[-1][1] - 1e-5}
 
 
+def test_search_with_odd_rows(spark):
+    rows = [(1, "red fox", 5), (1, "red fox", 5), (2, None, 1), (3, "", None), (None, "red fox", 2), (4, "Red hen", 3)]
+    docs = spark.createDataFrame(rows, "doc_id LONG, text STRING, query INT")
+    index = bm25_search.build_index(docs)
+    found = lambda index, asked: [(r.query_id, r.rank, r.doc_id) for r in bm25_search.search(
+        index, asked, F.col("doc_id"), F.col("text"), k=3).orderBy("query_id", "rank").collect()]
+    # Both rows with id 1 are indexed; they ask one question.
+    assert found(index, docs) == [(1, 1, 1), (1, 2, 1), (1, 3, 4), (4, 1, 4), (4, 2, 1), (4, 3, 1)]
+    assert found(index, docs.filter("doc_id = 2")) == []
+    assert found(bm25_search.build_index(docs.filter("false")), docs) == []
+
+
+def test_a_score_to_beat_drops_no_result(spark, monkeypatch):
+    """With every shard scored first, each query starts with its final k-th score."""
+    docs = spark.createDataFrame([r[:2] for r in documents()[:90]], "doc_id LONG, text STRING").repartition(4)
+    index = bm25_search.build_index(docs)
+    found = lambda: sorted(map(tuple, bm25_search.search(index, docs, F.col("doc_id"), F.col("text"), k=5).collect()))
+    monkeypatch.setattr(bm25_search, "FIRST_SHARE", 1)
+    known = found()
+    monkeypatch.setattr(bm25_search, "FIRST_SHARE", 10**9)
+    assert found() == known and len(known) > 400
+
+
 def test_targets_stop_at_three_times_a_source():
     got = source_mix.targets({"a": 600, "b": 1000, "c": 10, None: 0})
     assert got["c"] == 30 and got[None] == 0
