@@ -99,6 +99,14 @@ class _Queries:
         return at[at >= COMMON], weights[at >= COMMON]
 
 
+def _ranges(starts: np.ndarray, which: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """All positions of some ranges, where range ``i`` ends at the start of the next, and the range's weight at each."""
+    begin = starts[which]
+    sizes = starts[which + 1] - begin
+    ends = np.cumsum(sizes)
+    return np.repeat(begin - ends + sizes, sizes) + np.arange(ends[-1] if len(ends) else 0), np.repeat(weights, sizes)
+
+
 class _Shard:
     """A shard prepared for a block of queries: what each of their terms contributes to its documents."""
 
@@ -123,29 +131,14 @@ class _Shard:
         often = offsets[n_common]
         self.common[np.repeat(np.flatnonzero(found[:COMMON]), sizes[:n_common]), self.places[:often]] = self.values[:often]
 
-        # Other terms: a cell is one term in one block, with its first posting and its largest contribution.
+        # Other terms: a cell is one term in one block that has it, with its postings and their largest contribution.
         self.row[self.row >= 0] -= n_common
         self.places, self.values, sizes = self.places[often:], self.values[often:], sizes[n_common:]
-        cell = np.repeat(np.arange(len(sizes)), sizes) * self.n_blocks + self.places // BLOCK
-        n_cells = len(sizes) * self.n_blocks
-        self.first = np.r_[0, np.cumsum(np.bincount(cell, minlength=n_cells))].astype(np.int32)
-        self.largest = np.zeros(n_cells, np.float32)
-        if len(cell):
-            edges = np.flatnonzero(np.r_[True, cell[1:] != cell[:-1]])
-            self.largest[cell[edges]] = np.nextafter(np.maximum.reduceat(self.values, edges).astype(np.float32), np.float32(9))
-        self.largest = self.largest.reshape(len(sizes), self.n_blocks)
-
-    def _scores(self, rows: np.ndarray, weights: np.ndarray, blocks: np.ndarray) -> np.ndarray:
-        """What terms add to the documents of ``blocks``, whose postings alone are read."""
-        cells = (rows[:, None] * self.n_blocks + blocks).ravel()
-        starts = self.first[cells]
-        sizes = self.first[cells + 1] - starts
-        some = np.flatnonzero(sizes)
-        starts, sizes = starts[some], sizes[some]
-        ends = np.cumsum(sizes)
-        take = np.repeat(starts - ends + sizes, sizes) + np.arange(ends[-1] if len(ends) else 0)
-        share = np.repeat(weights[some // len(blocks)], sizes)
-        return np.bincount(self.places[take], share * self.values[take], len(self.ids))
+        term, block = np.repeat(np.arange(len(sizes), dtype=np.int32), sizes), self.places // BLOCK
+        edges = np.flatnonzero(np.r_[True, (term[1:] != term[:-1]) | (block[1:] != block[:-1])]) if len(term) else np.empty(0, int)
+        self.cells = np.searchsorted(term[edges], np.arange(len(sizes) + 1))
+        self.block, self.first = block[edges], np.r_[edges, len(term)]
+        self.largest = np.maximum.reduceat(self.values, edges) if len(edges) else np.empty(0)
 
     def top(self, queries: _Queries, k: int, floors: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         """Per query, ids and scores that may belong to the best ``k``; none below its floor matters.
@@ -160,11 +153,15 @@ class _Shard:
                 terms, weights = queries.rare(query)
                 rows = self.row[terms]
                 rows, weights = rows[rows >= 0], weights[rows >= 0]
-                most = (highest[query - first] + weights.astype(np.float32) @ self.largest[rows]) * (1 + 1e-4)
-                blocks = np.flatnonzero((most >= floors[query]) & (most > 0))
-                if not len(blocks):
+                cells, share = _ranges(self.cells, rows, weights)
+                blocks = self.block[cells]
+                most = (highest[query - first] + np.bincount(blocks, share * self.largest[cells], self.n_blocks)) * (1 + 1e-9)
+                read = (most >= floors[query]) & (most > 0)
+                if not read.any():
                     continue
-                scores = partial[query - first] + self._scores(rows, weights, blocks)
+                inside = read[blocks]
+                postings, share = _ranges(self.first, cells[inside], share[inside])
+                scores = partial[query - first] + np.bincount(self.places[postings], share * self.values[postings], len(self.ids))
                 best = np.flatnonzero((scores > 0) & (scores >= floors[query]))
                 if len(best) > k:
                     best = best[scores[best] >= np.partition(scores[best], -k)[-k] - 1e-9]
