@@ -24,9 +24,9 @@ from ledgerline.llm.texts import stored, utf8, word_hashes
 from ledgerline.session import new_run_dir
 
 K1, B = 1.2, 0.75
-SHARD_DOCS, SHARD_POSTINGS, BLOCK = 4096, 2_000_000, 32
+SHARD_DOCS, SHARD_POSTINGS, BLOCK = 2048, 1_000_000, 32
 # Terms whose contributions are added up for TOGETHER queries at once, and the share of shards (one in so many) scored first.
-COMMON, TOGETHER, FIRST_SHARE = 512, 256, 16
+COMMON, TOGETHER, FIRST_SHARE = 512, 128, 16
 RESULT = "query_id LONG, rank INT, doc_id LONG, score DOUBLE"
 _SHARD = {"ids": "BINARY", "lengths": "BINARY", "terms": "BINARY", "starts": "BINARY", "places": "BINARY",
           "counts": "BINARY", "n_docs": "LONG", "n_words": "LONG"}
@@ -53,7 +53,7 @@ def _shard(docs: list[tuple[int, np.ndarray, np.ndarray]]) -> dict:
 
 
 def build_index(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """One row per shard of at most 4096 documents.  Rows whose id is NULL aren't indexed; a NULL text has no words."""
+    """One row per shard of at most 2048 documents.  Rows whose id is NULL aren't indexed; a NULL text has no words."""
     types = pa.schema([(k, pa.binary() if v == "BINARY" else pa.int64()) for k, v in _SHARD.items()])
 
     def shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -110,7 +110,7 @@ def _ranges(starts: np.ndarray, which: np.ndarray, weights: np.ndarray) -> tuple
 class _Shard:
     """A shard prepared for a block of queries: what each of their terms contributes to its documents."""
 
-    def __init__(self, row: dict, terms: np.ndarray, mean_length: float):
+    def __init__(self, row: dict[str, pa.Buffer], terms: np.ndarray, mean_length: float):
         get = lambda name, kind: np.frombuffer(row[name], kind)
         self.ids, own, starts = get("ids", np.int64), get("terms", np.uint64), get("starts", np.int32)
         at = np.minimum(np.searchsorted(own, terms), max(len(own) - 1, 0))
@@ -226,7 +226,7 @@ def search(index: DataFrame, queries: DataFrame, query_id: Column, text: Column,
             tops: dict[int, tuple[np.ndarray, np.ndarray]] = {}
             for batch in batches:
                 for i in range(len(batch)):
-                    shard = _Shard(batch.slice(i, 1).to_pylist()[0], block.terms, mean)
+                    shard = _Shard({c: batch.column(c)[i].as_buffer() for c in batch.schema.names}, block.terms, mean)
                     for query, ids, scores in shard.top(block, k, floors):
                         if query in tops:
                             ids, scores = np.r_[tops[query][0], ids], np.r_[tops[query][1], scores]
