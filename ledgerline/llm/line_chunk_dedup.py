@@ -54,9 +54,9 @@ def remove_repeated_chunks(docs: DataFrame, doc_id: str = "doc_id", text: str =
                            min_lines: int = 2, over_words: int = 50) -> DataFrame:
     """Remove passages that a document with a smaller id, or the same document further up, has too.
 
-    These are chunks of at least ``min_lines`` lines, and runs of lines with more than
-    ``over_words`` words in which every two neighbouring lines repeat.  The first
-    copy of a line always stays.
+    These are chunks of at least ``min_lines`` lines, and runs of lines in which every
+    two neighbouring lines repeat.  Both go only with more than ``over_words`` words, so
+    headings that many documents share stay.  The first copy of a line always stays.
 
     Returns ``row`` (all input columns as a struct), ``n_lines``, ``n_removed``
     and ``kept``, the remaining lines.  A NULL text stays NULL and has no lines; a
@@ -93,16 +93,16 @@ def remove_repeated_chunks(docs: DataFrame, doc_id: str = "doc_id", text: str =
     read = stored(read, "piece-bytes")
     first = (read.groupBy("pair", "bytes").agg(F.min(F.struct("id", "start")).alias("first"),
                                                F.count(F.lit(1)).alias("copies")).filter("copies > 1"))
-    n_words = lambda line: F.regexp_count(F.substring_index("bytes", "\n", line), F.lit(r"[^\x20\x09-\x0D]+"))
+    n_words = lambda lines: F.regexp_count(lines, F.lit(r"[^\x20\x09-\x0D]+"))
     repeated = stored(read.join(first, ["pair", "bytes"]).filter(F.struct("id", "start") != F.col("first")).select(
-        "id", "version", "pair", "start", "n", F.when(F.col("pair"), n_words(1)).alias("upper"),
-        F.when(F.col("pair"), n_words(-1)).alias("lower")), "repeated-pieces")
+        "id", "version", "pair", "start", "n", n_words(F.col("bytes")).alias("words"),
+        F.when(F.col("pair"), n_words(F.substring_index("bytes", "\n", -1))).alias("lower")), "repeated-pieces")
 
     # A run of n pairs has n + 1 lines: the upper line of each pair and the lower one of the last.
     long_runs = (_runs(repeated.filter("pair").distinct(), "start",
-                       (F.sum("upper") + F.max_by("lower", "start")).alias("words"))
+                       (F.sum(F.col("words") - F.col("lower")) + F.max_by("lower", "start")).alias("words"))
                  .filter(F.col("words") > over_words).select("id", "version", "start", (F.col("n") + 1).alias("n")))
-    lines_gone = (repeated.filter("NOT pair").select("id", "version", "start", "n").unionByName(long_runs)
+    lines_gone = (repeated.filter(~F.col("pair") & (F.col("words") > over_words)).select("id", "version", "start", "n").unionByName(long_runs)
                   .select("id", "version", F.explode(F.sequence("start", F.col("start") + F.col("n") - 1)).alias("line"))
                   .distinct())
     gone = _runs(lines_gone, "line").groupBy("id", "version").agg(F.collect_list(F.struct("start", "n")).alias("gone"))

@@ -138,6 +138,14 @@ def test_short_passages_go_wherever_they_stand(spark):
     assert sorted((r.row.doc_id, r.n_removed) for r in left.collect()) == [(i, 2 * (i > 0)) for i in range(9)]
 
 
+def test_shared_headings_stay(spark):
+    rng = random.Random(4)
+    line = lambda: " ".join(f"v{rng.randrange(99999)}" for _ in range(12))
+    rows = [(i, "\n".join([line(), "", "## Usage", "", line(), line()])) for i in range(12)]
+    got = remove_repeated_chunks(spark.createDataFrame(rows, "doc_id LONG, text STRING")).collect()
+    assert {r.row.doc_id: r.kept for r in got} == dict(rows)
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], SCHEMA)
     assert near_duplicates(none).collect() == []
