@@ -102,7 +102,8 @@ def remove_repeated_chunks(docs: DataFrame, doc_id: str = "doc_id", text: str =
     long_runs = (_runs(repeated.filter("pair").distinct(), "start",
                        (F.sum(F.col("words") - F.col("lower")) + F.max_by("lower", "start")).alias("words"))
                  .filter(F.col("words") > over_words).select("id", "version", "start", (F.col("n") + 1).alias("n")))
-    lines_gone = (repeated.filter(~F.col("pair") & (F.col("words") > over_words)).select("id", "version", "start", "n").unionByName(long_runs)
+    lines_gone = (repeated.filter(~F.col("pair") & (F.col("words") > over_words))
+                  .select("id", "version", "start", "n").unionByName(long_runs)
                   .select("id", "version", F.explode(F.sequence("start", F.col("start") + F.col("n") - 1)).alias("line"))
                   .distinct())
     gone = _runs(lines_gone, "line").groupBy("id", "version").agg(F.collect_list(F.struct("start", "n")).alias("gone"))
