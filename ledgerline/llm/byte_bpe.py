@@ -22,6 +22,8 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerline.llm.texts import slices
+
 # The split pattern published with the rank files.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 CACHED = 1_000_000
@@ -138,6 +140,12 @@ class ByteBPE:
         """The bytes that the ids stand for."""
         return b"".join(map(self.bytes_of.__getitem__, np.frombuffer(packed, "<u4").tolist()))
 
+    def encode_all(self, batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        """Ids and decoded bytes for batches of texts, a few rows at a time."""
+        for texts in slices(batches):
+            ids = [self.encode(t or "") for t in texts]
+            yield pd.DataFrame({"ids": ids, "decoded": [self.decode(i) for i in ids]})
+
 
 def _encoder(tables: dict) -> ByteBPE:
     """The encoder of a broadcast vocabulary; it lives as long as its worker, and so does its cache."""
@@ -161,10 +169,7 @@ def encode_texts(docs: DataFrame, text: str, ranks_path: str | None = None, patt
         {"ranks": read_ranks(ranks_path or default_ranks()), "pattern": pattern})
 
     @F.pandas_udf("ids BINARY, decoded BINARY")
-    def encoded(parts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        bpe = _encoder(tables.value)
-        for texts in parts:
-            ids = [bpe.encode(t or "") for t in texts]
-            yield pd.DataFrame({"ids": ids, "decoded": [bpe.decode(i) for i in ids]})
+    def encoded(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        yield from _encoder(tables.value).encode_all(batches)
 
     return encoded(text)

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
@@ -11,6 +14,8 @@ from ledgerline.session import new_run_dir
 
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 _FACTORS = (np.uint64(0xD6E8FEB86659FD93), np.uint64(0xA0761D6478BD642F))
+# Rows whose results a step holds at once.
+SLICE_ROWS = 256
 
 
 def utf8(batch: pa.RecordBatch, name: str) -> list[bytes]:
@@ -18,6 +23,17 @@ def utf8(batch: pa.RecordBatch, name: str) -> list[bytes]:
     return [b or b"" for b in batch.column(name).cast(pa.binary()).to_pylist()]
 
 
+def slices(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    """The batches in slices of a few rows.
+
+    A batch has 10,000 texts by default.  A step that returns new texts slice by
+    slice never holds a second copy of them all, nor does the executor that reads it.
+    """
+    for texts in batches:
+        for first in range(0, len(texts), SLICE_ROWS):
+            yield texts.iloc[first:first + SLICE_ROWS]
+
+
 def word_hashes(words: list[bytes]) -> np.ndarray:
     """A 64-bit hash per word."""
     return np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))

@@ -9,6 +9,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pandas as pd
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
@@ -17,7 +18,8 @@ from samples import SCHEMA, documents, prose
 from ledgerline.llm import byte_bpe, compression_quality, queries
 from ledgerline.llm.compression_quality import fit, quality_score
 from ledgerline.llm.license_scan import license_mentions, scan, signature_rules
-from ledgerline.llm.line_quality import clean_documents, line_quality
+from ledgerline.llm.line_quality import LineRules, clean_documents, judge_all, line_quality
+from ledgerline.llm.texts import SLICE_ROWS
 
 
 def _fit(rows, **more):
@@ -49,6 +51,15 @@ def test_tokens_equal_tiktoken(spark):
         assert bytes(r.t.decoded) == (r.text or "").encode()
 
 
+def test_steps_return_large_batches_in_slices():
+    texts = pd.Series([f"one two {i}" for i in range(3 * SLICE_ROWS + 1)])
+    bpe = byte_bpe.ByteBPE({bytes([i]): i for i in range(256)})
+    for results, column in ((bpe.encode_all(iter([texts])), "decoded"), (judge_all(iter([texts]), LineRules()), "clean_text")):
+        parts = [part[column] for part in results]
+        assert max(map(len, parts)) == SLICE_ROWS
+        assert [t if isinstance(t, str) else t.decode() for part in parts for t in part] == list(texts)
+
+
 def test_every_key_has_its_slot():
     keys = [str(i).encode() for i in range(5000)]
     table = byte_bpe.PerfectHash(keys)
