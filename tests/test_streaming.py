@@ -7,12 +7,20 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from ledgerline.operators.keyed_scan import SeqBlocks
 from ledgerline.plans import accounts, colours, ratings
 from ledgerline.session import new_run_dir
 from ledgerline.sources.logs import kafka_records, read_log_stream
 from ledgerline.sources.stored import KeyedTable
 from ledgerline.streaming import jobs
-from ledgerline.streaming.retraction import add_to_totals, latest_rows, mark_applied, net_changes, not_applied
+from ledgerline.streaming.retraction import (
+    add_to_totals,
+    latest_rows,
+    mark_applied,
+    net_changes,
+    not_applied,
+    running_results,
+)
 from ledgerline.streaming.runner import run_available, start_stages
 from logs import at, make_log
 from streams import grow, rows, write_tables
@@ -64,6 +72,20 @@ def test_history_has_every_interim_result_for_any_split(spark):
     assert {(r.topic, r.key, r.window_start): r.value for r in final} == last
 
 
+def test_running_results_need_one_scan(spark):
+    schema = "key STRING, seq BIGINT, n BIGINT"
+    table = KeyedTable(spark, new_run_dir(spark, "totals"), ["key"], "key STRING, n BIGINT")
+    log = [("a" if i % 3 else "b", i, i + 1) for i in range(20)]
+    upto = lambda rows: {r[1]: sum(n for key, seq, n in log if key == r[0] and seq <= r[1]) for r in rows}
+    for batch, part in enumerate((log[:12], log[12:])):
+        rows = spark.createDataFrame(part, schema)
+        got = running_results(rows, table, batch, ["seq"], ["n"], SeqBlocks.of(rows, min_block_rows=4))
+        if batch == 0:
+            assert "Join" not in got._jdf.queryExecution().executedPlan().toString()
+        assert {r.seq: r.n for r in got.collect()} == upto(part)
+        add_to_totals(table, batch, rows.drop("seq"))
+
+
 def test_scoreboard_is_revised_when_either_table_changes(spark):
     # Made-up actions: a rating, then an unreadable rating (an action only), then a re-rating.
     actions = [(0, 0, None, '{"user_id":"u","book_id":"b","rating":4}'),
