@@ -1,10 +1,11 @@
 """Exact top-k search by BM25 over an inverted index with block-max pruning.
 
 Every task turns its documents into shards: postings by term, over documents
-ordered so that similar ones share a block.  The few most common terms of the
-queries touch most documents, so a shard adds up their part for many queries at
-once.  For all other terms it keeps the largest contribution per block; only blocks
-in which a document can still beat the k-th best score so far have their postings read.
+ordered so that similar ones share a block.  A shard scores many queries at once.
+Their most common terms touch most documents, so one matrix product adds up their
+part.  The rare terms weigh most and have few postings, which are all read.  For the
+terms between them a shard keeps the largest contribution per block; only documents
+that can still beat the k-th best score with it have these terms looked up.
 Scoring a small share of the shards first gives every query a score to beat from
 the start.  Scores use document counts and lengths of the whole corpus, so the
 shards' results merge exactly.
@@ -13,6 +14,7 @@ shards' results merge exactly.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -20,13 +22,20 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerline.llm.texts import stored, utf8, word_hashes
+from ledgerline.llm.texts import SLICE_ROWS, stored, utf8, word_hashes
 from ledgerline.session import new_run_dir
 
 K1, B = 1.2, 0.75
-SHARD_DOCS, SHARD_POSTINGS, BLOCK = 2048, 1_000_000, 32
-# Terms whose contributions are added up for TOGETHER queries at once, and the share of shards (one in so many) scored first.
-COMMON, TOGETHER, FIRST_SHARE = 512, 128, 16
+SHARD_DOCS, SHARD_POSTINGS, BLOCK = 2048, 1_000_000, 8
+# Of the queries' terms, by number of matches: the first COMMON are multiplied out, those up to OFTEN have block maxima.
+COMMON, OFTEN = 512, 1024
+# Queries in one matrix product (a multiple of the next), queries whose rare terms are added up at once, and the share of
+# shards (one in so many) scored first.
+TOGETHER, AT_ONCE, FIRST_SHARE = 512, 32, 16
+# Documents whose middle terms are looked up at once.
+LOOKED_UP = 2048
+# More than single precision can lose in a sum of OFTEN products.
+SLACK = 1e-4
 RESULT = "query_id LONG, rank INT, doc_id LONG, score DOUBLE"
 _SHARD = {"ids": "BINARY", "lengths": "BINARY", "terms": "BINARY", "starts": "BINARY", "places": "BINARY",
           "counts": "BINARY", "n_docs": "LONG", "n_words": "LONG"}
@@ -38,8 +47,13 @@ def term_counts(text: bytes) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _shard(docs: list[tuple[int, np.ndarray, np.ndarray]]) -> dict:
-    """The inverted index of some documents; those with the same leading word lie side by side."""
+    """The inverted index of some documents; those with the same leading word share a block.
+
+    Place ``i`` belongs to block ``i % n_blocks``, so that arrays over places fold into rows of blocks.
+    """
     docs.sort(key=lambda d: (int(d[1][d[2].argmax()]) if len(d[1]) else 0, int(d[2].sum())))
+    by_block = np.argsort(np.arange(len(docs)) % -(-len(docs) // BLOCK), kind="stable")
+    docs = [docs[i] for i in np.argsort(by_block)]
     sizes = [len(d[1]) for d in docs]
     terms = np.concatenate([d[1] for d in docs])
     order = np.argsort(terms, kind="stable")
@@ -58,7 +72,7 @@ def build_index(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") ->
 
     def shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, postings = [], 0
-        for batch in batches:
+        for batch in (batch.slice(first, SLICE_ROWS) for batch in batches for first in range(0, len(batch), SLICE_ROWS)):
             for doc, value in zip(batch.column("id").to_pylist(), utf8(batch, "text")):
                 held.append((doc, *term_counts(value)))
                 postings += len(held[-1][1])
@@ -73,100 +87,146 @@ def build_index(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") ->
 
 
 class _Queries:
-    """A block of queries: their distinct terms, the most common ones first, and each query's weights."""
+    """A block of queries: their distinct terms, the most common ones apart, and each query's weights."""
 
     def __init__(self, ids: np.ndarray, ends: np.ndarray, terms: np.ndarray, weights: np.ndarray, found: np.ndarray):
-        self.ids, self.weights = ids, weights
+        self.ids = ids
         unique, first, at = np.unique(terms, return_index=True, return_inverse=True)
-        order = np.argsort(-found[first], kind="stable")
-        self.terms = unique[order]
+        order = np.argsort(-found[first] * np.bincount(at), kind="stable")
+        order[OFTEN:].sort()
+        self.often, self.rare = unique[order[:OFTEN]], unique[order[OFTEN:]]
         place = np.empty(len(order), np.int32)
         place[order] = np.arange(len(order))
-        self.at, self.starts, self.ends = place[at], np.r_[0, ends[:-1]].astype(np.int64), ends
-
-    def common(self, first: int, last: int) -> np.ndarray:
-        """Weights of the common terms, one row per query."""
-        out = np.zeros((last - first, COMMON))
-        inside = slice(self.starts[first], self.ends[last - 1])
-        query = np.repeat(np.arange(last - first), (self.ends - self.starts)[first:last])
-        often = self.at[inside] < COMMON
-        out[query[often], self.at[inside][often]] = self.weights[inside][often]
+        at, is_often = place[at], place[at] < OFTEN
+        before = np.r_[0, np.cumsum(is_often)]
+        edges = np.r_[0, ends]
+        # Where each query starts, and the places of its terms with their weights.
+        self.often_terms = before[edges], at[is_often], weights[is_often]
+        # Rare terms side by side for all queries that are added up at once: where these start, places, weights and queries.
+        query = np.repeat(np.arange(len(ids), dtype=np.int32), np.diff(edges))[~is_often]
+        at, weights = at[~is_often] - OFTEN, weights[~is_often]
+        order = np.lexsort((at, query // AT_ONCE))
+        starts = np.searchsorted(query, np.arange(0, len(ids) + AT_ONCE, AT_ONCE))
+        self.rare_terms = starts, at[order], weights[order], query[order] % AT_ONCE
+
+    @cached_property
+    def matrix(self) -> np.ndarray:
+        """Weights of the often used terms, one row per query."""
+        starts, at, weights = self.often_terms
+        out = np.zeros((len(self.ids), OFTEN), np.float32)
+        out[np.repeat(np.arange(len(self.ids)), np.diff(starts)), at] = weights
         return out
 
-    def rare(self, query: int) -> tuple[np.ndarray, np.ndarray]:
-        """The other terms of one query, with their weights."""
-        at, weights = (x[self.starts[query]:self.ends[query]] for x in (self.at, self.weights))
-        return at[at >= COMMON], weights[at >= COMMON]
 
-
-def _ranges(starts: np.ndarray, which: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """All positions of some ranges, where range ``i`` ends at the start of the next, and the range's weight at each."""
+def _ranges(starts: np.ndarray, which: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """All positions of some ranges, where range ``i`` ends at the start of the next, and the ranges' sizes."""
     begin = starts[which]
     sizes = starts[which + 1] - begin
     ends = np.cumsum(sizes)
-    return np.repeat(begin - ends + sizes, sizes) + np.arange(ends[-1] if len(ends) else 0), np.repeat(weights, sizes)
+    positions = np.repeat(begin - ends + sizes, sizes)
+    positions += np.arange(len(positions))
+    return positions, sizes
 
 
 class _Shard:
     """A shard prepared for a block of queries: what each of their terms contributes to its documents."""
 
-    def __init__(self, row: dict[str, pa.Buffer], terms: np.ndarray, mean_length: float):
+    def __init__(self, row: dict[str, pa.Buffer], queries: _Queries, mean_length: float):
         get = lambda name, kind: np.frombuffer(row[name], kind)
-        self.ids, own, starts = get("ids", np.int64), get("terms", np.uint64), get("starts", np.int32)
-        at = np.minimum(np.searchsorted(own, terms), max(len(own) - 1, 0))
-        found = own[at] == terms if len(own) else np.zeros(len(terms), bool)
-        self.row = np.where(found, np.cumsum(found) - 1, -1)
-        at = at[found]
-        sizes = starts[at + 1] - starts[at]
-        offsets = np.r_[0, np.cumsum(sizes)]
-        take = np.repeat(starts[at] - offsets[:-1], sizes) + np.arange(offsets[-1])
-        self.places, counts = get("places", np.uint16)[take], get("counts", np.uint32)[take].astype(np.float64)
+        self.ids, own, starts = get("ids", np.int64), get("terms", np.uint64), get("starts", np.int32).astype(np.int64)
+        places, counts = get("places", np.uint16), get("counts", np.uint32)
         norm = K1 * (1 - B + B * get("lengths", np.int64) / mean_length)
-        self.values = counts * (K1 + 1) / (counts + norm[self.places])
+        value = lambda places, counts: counts * (K1 + 1) / (counts + norm[places])
         self.n_blocks = -(-len(self.ids) // BLOCK)
 
-        # Common terms: one row of contributions to all documents each.
-        self.common = np.zeros((COMMON, len(self.ids)))
-        n_common = int(found[:COMMON].sum())
-        often = offsets[n_common]
-        self.common[np.repeat(np.flatnonzero(found[:COMMON]), sizes[:n_common]), self.places[:often]] = self.values[:often]
-
-        # Other terms: a cell is one term in one block that has it, with its postings and their largest contribution.
-        self.row[self.row >= 0] -= n_common
-        self.places, self.values, sizes = self.places[often:], self.values[often:], sizes[n_common:]
-        term, block = np.repeat(np.arange(len(sizes), dtype=np.int32), sizes), self.places // BLOCK
-        edges = np.flatnonzero(np.r_[True, (term[1:] != term[:-1]) | (block[1:] != block[:-1])]) if len(term) else np.empty(0, int)
-        self.cells = np.searchsorted(term[edges], np.arange(len(sizes) + 1))
-        self.block, self.first = block[edges], np.r_[edges, len(term)]
-        self.largest = np.maximum.reduceat(self.values, edges) if len(edges) else np.empty(0)
+        # Often used terms: one row per document with the contributions of all these terms.
+        self.often = np.zeros((self.n_blocks * BLOCK, OFTEN))
+        at = np.searchsorted(own, queries.often)
+        found = np.flatnonzero(np.r_[own, np.uint64(0)][at] == queries.often) if len(own) else np.empty(0, int)
+        found = found[at[found] < len(own)]
+        taken, sizes = _ranges(starts, at[found])
+        self.often[places[taken], np.repeat(found, sizes)] = value(places[taken], counts[taken])
+        self.common = self.often[:, :COMMON].astype(np.float32).T
+        self.middle = self.often[:, COMMON:].astype(np.float32)
+        self.largest = self.middle.reshape(BLOCK, self.n_blocks, -1).max(axis=0).T
+
+        # Rare terms: their postings, in the order of the queries' terms.
+        at = np.searchsorted(queries.rare, own)
+        found = np.r_[queries.rare, np.uint64(0)][at] == own
+        found &= at < len(queries.rare)
+        sizes = np.zeros(len(queries.rare) + 1, np.int64)
+        sizes[at[found] + 1] = np.diff(starts)[found]
+        self.starts = np.cumsum(sizes)
+        taken = np.repeat(found, np.diff(starts))
+        self.places = places[taken]
+        self.values = value(self.places, counts[taken])
+
+    def _rare_part(self, queries: _Queries, first: int) -> np.ndarray:
+        """What the rare terms of the ``AT_ONCE`` queries from ``first`` on add to every document, one row per query."""
+        width = len(self.often)
+        starts, terms, weights, query = queries.rare_terms
+        start, stop = starts[first // AT_ONCE:first // AT_ONCE + 2]
+        # Very long queries are added up in pieces of bounded size.
+        reached = np.cumsum(self.starts[terms[start:stop] + 1] - self.starts[terms[start:stop]])
+        cuts = start + np.searchsorted(reached, np.arange(SHARD_POSTINGS, reached[-1] if len(reached) else 0, SHARD_POSTINGS))
+        out = np.zeros(AT_ONCE * width)
+        for inside in map(slice, [start, *cuts], [*cuts, stop]):
+            postings, sizes = _ranges(self.starts, terms[inside])
+            # All positions are valid; "clip" only spares the check of each.
+            cells = np.repeat(query[inside].astype(np.int64) * width, sizes)
+            cells += self.places.take(postings, mode="clip")
+            shares = np.repeat(weights[inside], sizes)
+            shares *= self.values.take(postings, mode="clip")
+            out += np.bincount(cells, shares, len(out))
+        return out.reshape(AT_ONCE, width)
 
     def top(self, queries: _Queries, k: int, floors: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         """Per query, ids and scores that may belong to the best ``k``; none below its floor matters.
 
         ``floors`` is read query by query, so the caller may raise it on the way.
         """
-        for first in range(0, len(queries.ids) if len(self.ids) else 0, TOGETHER):
-            last = min(first + TOGETHER, len(queries.ids))
-            partial = queries.common(first, last) @ self.common
-            highest = np.maximum.reduceat(partial, np.arange(0, len(self.ids), BLOCK), axis=1)
-            for query in range(first, last):
-                terms, weights = queries.rare(query)
-                rows = self.row[terms]
-                rows, weights = rows[rows >= 0], weights[rows >= 0]
-                cells, share = _ranges(self.cells, rows, weights)
-                blocks = self.block[cells]
-                most = (highest[query - first] + np.bincount(blocks, share * self.largest[cells], self.n_blocks)) * (1 + 1e-9)
-                read = (most >= floors[query]) & (most > 0)
-                if not read.any():
-                    continue
-                inside = read[blocks]
-                postings, share = _ranges(self.first, cells[inside], share[inside])
-                scores = partial[query - first] + np.bincount(self.places[postings], share * self.values[postings], len(self.ids))
-                best = np.flatnonzero((scores > 0) & (scores >= floors[query]))
-                if len(best) > k:
-                    best = best[scores[best] >= np.partition(scores[best], -k)[-k] - 1e-9]
-                if len(best):
-                    yield query, self.ids[best], scores[best]
+        for start in range(0, len(queries.ids) if len(self.ids) else 0, TOGETHER):
+            weights = queries.matrix[start:start + TOGETHER]
+            common, most = weights[:, :COMMON] @ self.common, weights[:, COMMON:] @ self.largest
+            for first in range(0, len(weights), AT_ONCE):
+                some = slice(first, min(first + AT_ONCE, len(weights)))
+                rare = self._rare_part(queries, start + first)[:some.stop - first]
+                yield from self._best(queries, k, floors, start + first, rare, rare + common[some], weights[some, COMMON:],
+                                      most[some])
+
+    def _best(self, queries: _Queries, k: int, floors: np.ndarray, first: int, rare: np.ndarray, known: np.ndarray,
+              weights: np.ndarray, most: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """Results of the queries from ``first`` on.
+
+        ``known`` has each document's score without the terms between common and rare ones.  ``weights`` are those
+        of these terms, and ``most`` is what they can add in each block.
+        """
+        beat = floors[first:first + len(rare)].copy()
+        new = np.flatnonzero(beat <= 0)
+        if len(new) and known.shape[1] > k:
+            beat[new] = np.partition(known[new], -k, axis=1)[:, -k] - 1e-8
+        beat = np.maximum(beat * (1 - SLACK), np.finfo(float).tiny)
+        bounds = known.reshape(len(rare), BLOCK, self.n_blocks) + most[:, None]
+        open_places = np.flatnonzero(bounds >= beat[:, None, None])
+        left = [np.empty(0, int)]
+        for piece in range(0, len(open_places), LOOKED_UP):
+            at = open_places[piece:piece + LOOKED_UP]
+            query, docs = np.divmod(at, known.shape[1])
+            scores = known[query, docs] + np.einsum("ij,ij->i", weights[query], self.middle[docs])
+            left.append(at[scores >= beat[query]])
+        query, docs = np.divmod(np.concatenate(left), known.shape[1])
+
+        # What is left gets its score in double precision.
+        edges = np.searchsorted(query, np.arange(len(rare) + 1))
+        starts, terms, values = queries.often_terms
+        for i in np.flatnonzero(np.diff(edges)):
+            at, inside = docs[edges[i]:edges[i + 1]], slice(starts[first + i], starts[first + i + 1])
+            scores = rare[i, at] + self.often[at[:, None], terms[inside]] @ values[inside]
+            best = np.flatnonzero((scores > 0) & (scores >= floors[first + i]))
+            if len(best) > k:
+                best = best[scores[best] >= np.partition(scores[best], -k)[-k] - 1e-9]
+            if len(best):
+                yield first + i, self.ids[at[best]], scores[best]
 
 
 def _query_vectors(found: DataFrame, n_docs: int, queries: DataFrame, query_id: Column, text: Column,
@@ -226,7 +286,7 @@ def search(index: DataFrame, queries: DataFrame, query_id: Column, text: Column,
             tops: dict[int, tuple[np.ndarray, np.ndarray]] = {}
             for batch in batches:
                 for i in range(len(batch)):
-                    shard = _Shard({c: batch.column(c)[i].as_buffer() for c in batch.schema.names}, block.terms, mean)
+                    shard = _Shard({c: batch.column(c)[i].as_buffer() for c in batch.schema.names}, block, mean)
                     for query, ids, scores in shard.top(block, k, floors):
                         if query in tops:
                             ids, scores = np.r_[tops[query][0], ids], np.r_[tops[query][1], scores]

@@ -6,8 +6,11 @@ import base64
 import hashlib
 import math
 import re
+import sys
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from samples import SCHEMA, documents
@@ -82,6 +85,49 @@ def test_a_score_to_beat_drops_no_result(spark, monkeypatch):
     assert found() == known and len(known) > 400
 
 
+def _shard_and_queries(n_docs: int, n_queries: int):
+    """One shard of random documents, the first of which are the queries, and every query's score for every document."""
+    rng = np.random.default_rng(7)
+    counts = rng.poisson(np.minimum(3, 40 / np.arange(1, 401)), (n_docs, 400))
+    words = np.sort(rng.integers(1, 2**63, 400).astype(np.uint64))
+    docs = [(i, words[c > 0], c[c > 0]) for i, c in enumerate(counts)]
+    found, lengths = (counts > 0).sum(axis=0), counts.sum(axis=1)
+    weights = counts[:n_queries] * np.log1p((n_docs - found + 0.5) / (found + 0.5))
+    query, term = np.nonzero(weights)
+    queries = bm25_search._Queries(np.arange(n_queries), np.cumsum(np.bincount(query, minlength=n_queries)),
+                                   words[term], weights[query, term], found[term])
+    row = {k: pa.py_buffer(v) for k, v in bm25_search._shard(docs).items() if isinstance(v, bytes)}
+    norm = 1.2 * (0.25 + 0.75 * lengths / lengths.mean())
+    return bm25_search._Shard(row, queries, lengths.mean()), queries, weights @ (counts * 2.2 / (counts + norm[:, None])).T
+
+
+@pytest.mark.parametrize("common, often", [(4, 40), (40, 41), (200, 300), (512, 1024)])
+def test_every_group_of_terms_counts(monkeypatch, common, often):
+    monkeypatch.setattr(bm25_search, "COMMON", common)
+    monkeypatch.setattr(bm25_search, "OFTEN", often)
+    shard, queries, scores = _shard_and_queries(205, 70)
+    monkeypatch.setattr(bm25_search, "SHARD_POSTINGS", 5000)
+    best = -np.sort(-scores, axis=1)[:, :6]
+    for floors in (np.zeros(70), best[:, 5] - 1e-8):
+        got = {query: (ids, found) for query, ids, found in shard.top(queries, 6, floors)}
+        assert len(got) == 70
+        for query, (ids, found) in got.items():
+            assert -np.sort(-found)[:6] == pytest.approx(best[query])
+            assert found == pytest.approx(scores[query, ids])
+
+
+def test_queries_without_results_take_no_steps_of_their_own():
+    """Most queries find nothing in most shards, so their number must not multiply the steps."""
+    shard, queries, scores = _shard_and_queries(600, 512)
+    calls = []
+    sys.setprofile(lambda frame, event, arg: calls.append(event) if event in ("call", "c_call") else None)
+    try:
+        found = list(shard.top(queries, 10, scores.max(axis=1) * 1.5))
+    finally:
+        sys.setprofile(None)
+    assert found == [] and len(calls) < 4 * 512
+
+
 def test_targets_stop_at_three_times_a_source():
     got = source_mix.targets({"a": 600, "b": 1000, "c": 10, None: 0})
     assert got["c"] == 30 and got[None] == 0
